@@ -7,8 +7,9 @@ that, the rows of each hot key are dealt over several tasks and only their partn
 import functools
 import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,32 @@ def salt_hot_keys(
     return dealt.drop("_salts"), copied.drop("_salts")
 
 
+def apply_to_matches(
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    rows_per_task: int | None = ROWS_PER_SALT,
+) -> DataFrame:
+    """Call ``function`` with the rows and the partners of each key that has both.
+
+    The partners of a key must be few. Its rows need not be: they are shared out over several calls, unless
+    ``rows_per_task`` is None to say that they are known to be few too.
+    """
+    keys = list(on)
+    if rows_per_task is not None:
+        (rows, partners), keys = salt_hot_keys(rows, partners, on, rows_per_task), [*on, SALT]
+
+    def call(left: pa.Table, right: pa.Table) -> pa.Table:
+        return function(left, right) if left.num_rows and right.num_rows else pa.table({})
+
+    # Fresh aliases keep Spark from confusing the columns of two sides that stem from one table.
+    partners = partners.select(*[col(name).alias(name) for name in partners.columns])
+    first, second = (side.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys) for side in (rows, partners))
+    return first.cogroup(second).applyInArrow(call, schema)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Match skewed ``rows`` against a derived table with few rows per key, such as their own group totals.
 

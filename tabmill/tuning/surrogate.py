@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.arrow import to_matrix, to_vector
-from tabmill.operators.joins import SALT, lookup_join, salt_hot_keys
+from tabmill.operators.joins import apply_to_matches, lookup_join
 from tabmill.scratch import checkpoint
 
 ASSESSMENT = "mu double, sigma double, band_lo double, band_hi double, improvement double"
@@ -92,16 +92,13 @@ def assess_studies(trials: DataFrame, candidates: DataFrame, noise: float, lengt
         raise ValueError(f"An exact Gaussian process takes at most {MOST_TRIED_POINTS} distinct tried points.")
 
     def assess(asked: pa.Table, known: pa.Table) -> pa.Table:
-        if not (asked.num_rows and known.num_rows):
-            return pa.table({})
         points, scores = to_matrix(known["point"]), to_vector(known["score"])
         order, noises = np.lexsort(points.T), noise / to_vector(known["repeats"])
         fitted = Surrogate.condition(points[order], scores[order], noises[order], length, *known["summary"][0].as_py())
         return pa.table({"key": asked["key"], "study": asked["study"], **fitted.assess(to_matrix(asked["point"]))})
 
-    sides = salt_hot_keys(candidates, lookup_join(tried, studies, ["study"]), ["study"])
-    asking, answering = (side.groupBy("study", SALT) for side in sides)
-    return asking.cogroup(answering).applyInArrow(assess, f"key long, study long, {ASSESSMENT}")
+    known = lookup_join(tried, studies, ["study"])
+    return apply_to_matches(candidates, known, ["study"], assess, f"key long, study long, {ASSESSMENT}")
 
 
 def _matern(first: np.ndarray, second: np.ndarray, length: float) -> np.ndarray:
