@@ -1,8 +1,13 @@
 """What all feature stages share."""
 
+import json
+import time
+
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
+
+from tabmill.sources.tables import literal_table
 
 
 def param(name: str, doc: str) -> Param:
@@ -10,6 +15,22 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
+class StageWriter(DefaultParamsWriter):
+    """Saves the usual ``pyspark.ml`` metadata, without starting a Python task per core to write its one line."""
+
+    def saveImpl(self, path: str) -> None:
+        stage = self.instance
+        metadata = {
+            "class": f"{type(stage).__module__}.{type(stage).__name__}",
+            "timestamp": round(time.time() * 1000),
+            "sparkVersion": self.sparkSession.version,
+            "uid": stage.uid,
+            "paramMap": {setting.name: value for setting, value in stage.extractParamMap().items()},
+            "defaultParamMap": {},
+        }
+        literal_table(self.sparkSession, [(json.dumps(metadata),)], "value string").write.text(f"{path}/metadata")
+
+
 class ColumnStage(HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
     """A stage that is configured by keywords and works on ``inputCols``, in place unless ``outputCols`` is given."""
 
@@ -20,6 +41,9 @@ class ColumnStage(HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultPar
         self._setDefault(**self.defaults)
         self._set(**params)
 
+    def write(self) -> StageWriter:
+        return StageWriter(self)
+
     def output_names(self) -> list[str]:
         """The columns that the stage writes."""
         return self.getOutputCols() if self.isDefined(self.outputCols) else self.getInputCols()

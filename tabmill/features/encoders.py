@@ -7,11 +7,11 @@ have any number of categories; it is broadcast only when it is small.
 import itertools
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.features.base import ColumnStage, param
+from tabmill.features.base import ColumnStage, StageWriter, param
 from tabmill.functions.columns import col
 from tabmill.functions.logic import recode
 from tabmill.functions.text import joined
@@ -23,7 +23,7 @@ NULL_CATEGORY = "<null>"
 MAX_FLAG_COLUMNS = 1_000
 
 
-class _VocabularyWriter(DefaultParamsWriter):
+class _VocabularyWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         for index, vocabulary in enumerate(self.instance.vocabularies):

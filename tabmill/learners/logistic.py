@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.learners.linear import LOGISTIC, Fit, LinearModels, with_intercept
+from tabmill.learners.linear import LOGISTIC, Fit, LinearModels, fit_linear, with_intercept
 from tabmill.learners.shards import Shard, Shards
 from tabmill.operators.metrics import predicted_class
 from tabmill.operators.splits import with_folds
@@ -41,20 +41,20 @@ class TunedLogistic:
     def fit(self, examples: DataFrame) -> TunedLogisticModel:
         candidates, folds = sorted(self.candidates), self.folds
         fits = [Fit(c, held_out=fold) for fold in [*range(folds), None] for c in candidates]
-        models = LinearModels(fits, [with_intercept], LOGISTIC)
-
-        def count_hits(shard: Shard) -> list[np.ndarray]:
-            hits = np.zeros((folds, len(candidates)))
-            for fold in range(folds):
-                rows = shard["fold"] == fold
-                margins = models.outputs(shard["features"][rows], np.flatnonzero(models.held_out == fold))
-                hits[fold] = ((margins > 0) == shard["label"][rows, None]).sum(axis=0)
-            return [hits, np.bincount(shard["fold"], minlength=folds)]
-
         with Shards(with_folds(examples.select("key", "features", "label"), "key", folds, ["label"])) as shards:
-            models.fit(shards, folds, tolerance=1e-10)
-            hits, sizes = shards.sum(count_hits)
+            models = fit_linear(shards, fits, [with_intercept], LOGISTIC, folds, tolerance=1e-12)
+            hits, sizes = shards.sum(lambda shard: _held_out_hits(shard, models, folds))
         accuracy = (hits[sizes > 0] / sizes[sizes > 0, None]).mean(axis=0)
         best = int(accuracy.round(12).argmax())
         *weights, intercept = models.weights[folds * len(candidates) + best].tolist()
         return TunedLogisticModel(candidates[best], weights, intercept)
+
+
+def _held_out_hits(shard: Shard, models: LinearModels, folds: int) -> list[np.ndarray]:
+    """Per fold its row count, and how many of its rows each model that left it out gets right."""
+    hits = []
+    for fold in range(folds):
+        rows = shard["fold"] == fold
+        margins = models.only(models.held_out == fold).outputs(shard["features"][rows])
+        hits.append(((margins > 0) == shard["label"][rows, None]).sum(axis=0))
+    return [np.array(hits), np.bincount(shard["fold"], minlength=folds)]

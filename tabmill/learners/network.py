@@ -120,7 +120,7 @@ class Trainer:
                 trained = self._train(shard, weights, number) if number <= last else []
                 return [self._score(shard, weights, number > first), *trained]
 
-            tally, *trained = shards.sum(run) or [np.zeros((2, 2))]
+            tally, *trained = shards.sum(run, sum(array.size for array in weights)) or [np.zeros((2, 2))]
             (n_valid, n_train), (valid_errors, train_errors) = tally.tolist()
             if not n_train:
                 return

@@ -21,6 +21,7 @@ Arrays = Sequence[np.ndarray]
 
 _PARTIALS = "source int, arrays binary"
 _FAN_IN = 16
+_FETCHED_CELLS = 250_000
 _CELLS_PER_SHARD = 4_000_000
 
 
@@ -30,11 +31,12 @@ class Shards:
     The rows need a unique ``key`` and the list ``features``. Which rows share a shard, and in what order, depends
     on the keys alone, so results do not change with the cluster and a lost shard is rebuilt exactly. The shard
     count grows with the square root of the rows over ``grain``, and faster once shards reach their size limit.
+    Stating the features' ``width`` spares computing them just to measure it.
     """
 
-    def __init__(self, examples: DataFrame, grain: int = 500):
-        self.rows, width = examples.agg(F.count("*"), F.max(F.array_size("features"))).first()
-        self.width = width or 0
+    def __init__(self, examples: DataFrame, grain: int = 500, width: int | None = None):
+        widest = F.coalesce(F.max(F.array_size("features")), F.lit(0)) if width is None else F.lit(width)
+        self.rows, self.width = examples.agg(F.count("*"), widest).first()
         self.count = math.ceil(max(1, math.sqrt(self.rows / grain), self.rows * self.width / _CELLS_PER_SHARD))
         self.table = examples.repartition(self.count, "key").mapInArrow(_pack, "shard binary").persist()
 
@@ -44,9 +46,9 @@ class Shards:
     def __exit__(self, *_: object) -> None:
         self.table.unpersist()
 
-    def sum(self, reduce: Callable[[Shard], Arrays]) -> list[np.ndarray]:
-        """Add up, array by array, what ``reduce`` makes of each shard."""
-        return sum_over_partitions(self.table, lambda batches: map(reduce, unpack(batches)), self.count)
+    def sum(self, reduce: Callable[[Shard], Arrays], cells: int = 1) -> list[np.ndarray]:
+        """Add up, array by array, what ``reduce`` makes of each shard; see ``sum_over_partitions``."""
+        return sum_over_partitions(self.table, lambda batches: map(reduce, unpack(batches)), cells, self.count)
 
     def map(self, emit: Callable[[Shard], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that ``emit`` makes of each shard."""
@@ -61,19 +63,24 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
 
 
 def sum_over_partitions(
-    df: DataFrame, reduce: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]], partitions: int | None = None
+    df: DataFrame,
+    reduce: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]],
+    cells: int = 1,
+    partitions: int | None = None,
 ) -> list[np.ndarray]:
     """Add up all the array lists that ``reduce`` yields in any task; an empty list if there are none.
 
-    The sums are merged in a tree and in a fixed order, so no process receives more than a few of them.
+    The sums are merged in a tree and in a fixed order. The last few are fetched and added here, fewer the more
+    ``cells`` they are said to have.
     """
     partials = df.mapInArrow(lambda batches: _as_partial(reduce(batches)), _PARTIALS)
-    width = partitions or _FAN_IN * shuffle_width(df.sparkSession) // 4 + _FAN_IN
-    while width > _FAN_IN:
+    width = partitions or 2 * shuffle_width(df.sparkSession)
+    fetched = min(max(_FETCHED_CELLS // cells, 1), _FAN_IN) if partitions else 1
+    while width > fetched:
         width = math.ceil(width / _FAN_IN)
-        gathered = partials.repartition(width, "source").sortWithinPartitions("source")
+        gathered = partials.repartitionById(width, "source").sortWithinPartitions("source")
         partials = gathered.mapInArrow(_merge_partials, _PARTIALS)
-    return _add(pickle.loads(row["arrays"]) for row in sorted(partials.collect(), key=lambda row: row["source"]))
+    return _add(pickle.loads(packed.as_buffer()) for packed in partials.toArrow().sort_by("source")["arrays"])
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,9 +14,9 @@ from tabmill.features.scalers import ColumnScaler, ColumnScalerModel
 from tabmill.functions import arrays
 from tabmill.functions.draws import shuffle_key
 from tabmill.learners.base import class_counts
-from tabmill.learners.linear import SQUARED_HINGE, Basis, Fit, LinearModels, insensitive_loss, with_intercept
+from tabmill.learners.linear import SQUARED_HINGE, Fit, LinearModels, fit_linear, insensitive_loss, with_intercept
 from tabmill.learners.shards import Shard, Shards
-from tabmill.operators.metrics import roc_auc
+from tabmill.operators.metrics import roc_auc_of_lists
 
 LANDMARKS = 64
 
@@ -27,30 +27,34 @@ def pick_landmarks(examples: DataFrame, count: int = LANDMARKS, seed: int = 0) -
     return np.array([row["features"] for row in chosen.select("features").collect()], float)
 
 
-def radial_basis(landmarks: np.ndarray, gamma: float, size: int = LANDMARKS) -> Basis:
+class RadialBasis:
     """Nystrom features of the kernel ``exp(-gamma * squared distance)`` (Williams and Seeger, 2001).
 
     The kernel's constant part is left to the intercept. That keeps the features accurate for a tiny ``gamma``,
     where all kernel values are within rounding of 1.
     """
-    centre = landmarks.mean(axis=0)
-    anchors = landmarks - centre
-
-    def kernel_less_one(features: np.ndarray) -> np.ndarray:
-        points = features - centre
-        exponents = points @ (2 * gamma * anchors.T)
-        exponents -= gamma * (points * points).sum(axis=1, keepdims=True)
-        exponents -= gamma * (anchors * anchors).sum(axis=1)
-        return np.expm1(exponents, out=exponents)
-
-    among = kernel_less_one(landmarks)
-    typical = among.mean(axis=0)
-    strengths, axes = np.linalg.eigh(among - typical - typical[:, None] + typical.mean())
-    kept = strengths > max(1e-10 * strengths.max(), 1e-200)
-    projection = np.zeros((len(landmarks), size + 1))
-    projection[:, : kept.sum()] = axes[:, kept] / np.sqrt(strengths[kept])
-    shift = (np.arange(size + 1) == size) - typical @ projection
-    return lambda features: kernel_less_one(features) @ projection + shift
+
+    def __init__(self, landmarks: np.ndarray, gamma: float, size: int = LANDMARKS):
+        self.centre = landmarks.mean(axis=0)
+        anchors = landmarks - self.centre
+        self.exponents = gamma * np.vstack([2 * anchors.T, -np.ones(len(anchors)), -(anchors * anchors).sum(axis=1)])
+        among = self._kernel_less_one(landmarks)
+        typical = among.mean(axis=0)
+        strengths, axes = np.linalg.eigh(among - typical - typical[:, None] + typical.mean())
+        kept = strengths > max(1e-10 * strengths.max(), 1e-200)
+        self.projection = np.zeros((len(landmarks), size + 1))
+        self.projection[:, : kept.sum()] = axes[:, kept] / np.sqrt(strengths[kept])
+        self.shift = (np.arange(size + 1) == size) - typical @ self.projection
+
+    def __call__(self, features: np.ndarray) -> np.ndarray:
+        terms = self._kernel_less_one(features) @ self.projection
+        terms += self.shift
+        return terms
+
+    def _kernel_less_one(self, features: np.ndarray) -> np.ndarray:
+        points = features - self.centre
+        powers = with_intercept(np.column_stack([points, np.einsum("rf,rf->r", points, points)])) @ self.exponents
+        return np.expm1(powers, out=powers)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -77,10 +81,10 @@ class SupportVectorClassifier:
 
     def fit(self, examples: DataFrame) -> SupportVectorModel:
         classes = list(class_counts(examples))
-        basis = with_intercept if self.gamma is None else radial_basis(pick_landmarks(examples), self.gamma)
+        basis = with_intercept if self.gamma is None else RadialBasis(pick_landmarks(examples), self.gamma)
         fits = [Fit(self.c, positive=label) for label in (classes[1:] if len(classes) == 2 else classes)]
         with Shards(examples.select("key", "features", "label", F.lit(0).alias("fold"))) as shards:
-            return SupportVectorModel(classes, LinearModels(fits, [basis], SQUARED_HINGE).fit(shards))
+            return SupportVectorModel(classes, fit_linear(shards, fits, [basis], SQUARED_HINGE))
 
 
 def typical_gamma(examples: DataFrame) -> float:
@@ -117,9 +121,9 @@ class SupportVectorRegressor:
         rows = examples.withColumn("_target", F.col("label"))
         scaler = ColumnScaler(inputCols=[*names, "_target"]).fit(_as_columns(rows, names))
         terms = _standard_terms(rows, scaler, self.degree).select("key", "terms", "_target", F.lit(0))
-        line = LinearModels([Fit(self.c, positive=None)], [with_intercept], insensitive_loss(self.epsilon))
         with Shards(terms.toDF("key", "features", "label", "fold")) as shards:
-            return SupportVectorRegressorModel(scaler, self.degree, line.fit(shards))
+            line = fit_linear(shards, [Fit(self.c, positive=None)], [with_intercept], insensitive_loss(self.epsilon))
+        return SupportVectorRegressorModel(scaler, self.degree, line)
 
 
 class KernelCrossValidation:
@@ -143,31 +147,31 @@ class KernelCrossValidation:
         if not all(len(landmarks) for landmarks in self.landmarks):
             return [[None] * self.folds for _ in points]
         folds, widths = range(self.folds), sorted({point["log_gamma"] for point in points})
-        bases = [radial_basis(self.landmarks[fold], 10.0**width) for width in widths for fold in folds]
+        bases = [RadialBasis(self.landmarks[fold], 10.0**width) for width in widths for fold in folds]
         fits = [
             Fit(10.0 ** point["log_c"], widths.index(point["log_gamma"]) * self.folds + fold, fold)
             for point in points
             for fold in folds
         ]
-        models = LinearModels(fits, bases, SQUARED_HINGE).fit(self.shards, self.folds)
+        models = fit_linear(self.shards, fits, bases, SQUARED_HINGE, self.folds)
 
         def held_out_scores(shard: Shard) -> Iterator[pa.RecordBatch]:
-            for basis in range(len(bases)):
+            for basis in models.bases:
                 chosen = np.flatnonzero(models.basis == basis)
                 rows = shard["fold"] == models.held_out[chosen[0]]
-                scores = models.outputs(shard["features"][rows], chosen)
-                labels = np.tile(shard["label"][rows].astype(np.int8), len(chosen))
-                yield pa.record_batch({"fit": chosen.repeat(rows.sum()), "label": labels, "score": scores.T.ravel()})
+                scores = to_lists(models.only(chosen).outputs(shard["features"][rows]).T)
+                labels = to_lists(np.tile(shard["label"][rows].astype(np.int8), (len(chosen), 1)))
+                yield pa.record_batch({"fit": chosen, "labels": labels, "scores": scores})
 
-        scores = self.shards.map(held_out_scores, "fit long, label byte, score double")
-        areas = dict(roc_auc(scores, "label", "score", ["fit"]).select("fit", "auc").collect())
+        parcels = self.shards.map(held_out_scores, "fit long, labels array<byte>, scores array<double>")
+        areas = dict(roc_auc_of_lists(parcels, ["fit"], self.shards.rows).collect())
         return [[areas.get(index * self.folds + fold) for fold in folds] for index in range(len(points))]
 
 
 def _outputs(models: LinearModels, features: str) -> Column:
     @F.arrow_udf("array<double>")
     def linear_outputs(vectors: pa.Array) -> pa.Array:
-        return to_lists(models.outputs(to_matrix(vectors), np.arange(len(models.weights))))
+        return to_lists(models.outputs(to_matrix(vectors)))
 
     return linear_outputs(features)
 

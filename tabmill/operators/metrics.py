@@ -2,16 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tabmill.arrow import to_vector
 from tabmill.functions.columns import ColumnLike, col
 from tabmill.operators.aggregates import count_crosstab, with_band
 from tabmill.scratch import checkpoint
+from tabmill.session import shuffle_width
 
 SMALLEST_PROBABILITY = 1e-15
 CONSTANT_SCORE_AUC = 0.5
 BAND_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
+_SCORES_PER_TASK = 1_000_000
 _COUNTS = ("n_positive", "n_negative")
 
 
@@ -91,11 +97,33 @@ def roc_auc(
     """
     means, groups = means or {}, [col(name) for name in by]
     tallies = _tally(df, label, score, by, means)
-    ranges = tallies.repartitionByRange(*groups, "_score").withColumn("_range", F.spark_partition_id())
-    per_range = _count_wins(ranges, [*by, "_range"], "_score", list(means))
+    width = shuffle_width(df.sparkSession)
+    ranges = tallies.repartitionByRange(width, *groups, "_score").withColumn("_range", F.spark_partition_id())
+    per_range = _count_wins(ranges.repartitionById(width, "_range"), [*by, "_range"], "_score", list(means))
     return _areas(_count_wins(per_range, by, "_range", list(means)), by, list(means))
 
 
+def roc_auc_of_lists(parcels: DataFrame, by: Sequence[str], most_rows: int) -> DataFrame:
+    """The exact ``auc`` per group, for scores that come in parcels: rows with the lists ``labels`` and ``scores``.
+
+    Searches rate thousands of models this way. ``most_rows`` is a bound on the size of a group. Groups that fit a
+    task are sorted there; larger ones go through ``roc_auc``.
+    """
+    if most_rows > _SCORES_PER_TASK:
+        scores = parcels.select(*by, F.inline(F.arrays_zip("labels", "scores")))
+        return roc_auc(scores, "labels", "scores", by).select(*by, "auc")
+
+    def area(group: pa.Table) -> pa.Table:
+        labels, scores = (to_vector(group[name].combine_chunks().flatten()) for name in ("labels", "scores"))
+        positives, negatives = np.sort(scores[labels == 1]), np.sort(scores[labels == 0])
+        wins = sum(np.searchsorted(negatives, positives, side).sum() for side in ("left", "right")) / 2
+        pairs = len(positives) * len(negatives)
+        return group.select(by)[:1].append_column("auc", pa.array([wins / pairs if pairs else None], pa.float64()))
+
+    schema = StructType([*parcels.select(*by).schema, StructField("auc", DoubleType())])
+    return parcels.select(*by, "labels", "scores").groupBy(*by).applyInArrow(area, schema)
+
+
 def approximate_roc_auc(
     df: DataFrame, label: ColumnLike, probability: ColumnLike, by: Sequence[str], tolerance: float = 0.001
 ) -> DataFrame:

@@ -8,12 +8,13 @@ totals from block to block. The blocks are checkpointed, so both steps see the s
 import operator
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import ColumnLike, col
 from tabmill.operators.joins import lookup_join, merge
 from tabmill.scratch import checkpoint
+from tabmill.session import shuffle_width
 
 _WHOLE, _BLOCK, _SERIAL, _VALUE = "_whole", "_block", "_serial", "_value"
 
@@ -56,10 +57,11 @@ def _ordered_blocks(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str
     marks = {_BLOCK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
     if not by:
         marks[_WHOLE] = F.lit(True)
-    return checkpoint(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(marks)), [*by] or [_WHOLE]
+    ranges = df.repartitionByRange(shuffle_width(df.sparkSession), *keys)
+    return checkpoint(ranges.sortWithinPartitions(*keys).withColumns(marks)), [*by] or [_WHOLE]
 
 
-def _earlier_blocks(groups: Sequence[str]):
+def _earlier_blocks(groups: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*map(col, groups)).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 

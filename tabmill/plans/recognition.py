@@ -11,6 +11,7 @@ from tabmill.learners.network import DenseNetwork, EarlyStopping, Trainer, Weigh
 from tabmill.learners.shards import Shards
 from tabmill.learners.softmax import fit_softmax
 from tabmill.operators import images, metrics
+from tabmill.operators.joins import lookup_join
 from tabmill.operators.splits import flag_leading, flag_sample
 from tabmill.plans.inputs import DIGITS, SEED, digit_pictures
 from tabmill.scratch import materialize
@@ -53,7 +54,7 @@ def digit_augmented_training(spark: SparkSession, data_dir: str, out_dir: str |
     examples = _examples(pictures, _with_test_flag(pictures), 1)
     trainer = Trainer(PIXEL_NETWORK, SEED, rate=3e-3, decay=0.95, distort=images.distort_at_random)
     weights = PIXEL_NETWORK.initial_weights(SEED)
-    with _shards(examples.where(~F.col("tests")).withColumn("trains", F.lit(True))) as shards:
+    with _shards(examples, F.lit(True), 1) as shards:
         for epoch in trainer.epochs(shards, weights, EPOCHS):
             weights = epoch.weights
     outputs.save_weights("model", weights)
@@ -114,12 +115,14 @@ def _with_test_flag(pictures: DataFrame) -> DataFrame:
 
 def _examples(pictures: DataFrame, chosen: DataFrame, channels: int) -> DataFrame:
     brightest = images.brightest_pixel(pictures.where(images.is_whole() & _has_label()))
-    scaled = pictures.join(chosen, "image_id").withColumn("features", images.scaled_pixels(brightest, channels))
+    usable = lookup_join(pictures, chosen, ["image_id"], "inner")
+    scaled = usable.withColumn("features", images.scaled_pixels(brightest, channels))
     return scaled.withColumnsRenamed({"image_id": "key", "digit": "label"})
 
 
-def _shards(examples: DataFrame) -> Shards:
-    return Shards(examples.select("key", "features", "label", "trains"), grain=200)
+def _shards(examples: DataFrame, trains: Column, channels: int) -> Shards:
+    untested = examples.where(~F.col("tests")).select("key", "features", "label", trains.alias("trains"))
+    return Shards(untested, grain=100, width=images.PIXELS * channels)
 
 
 def _train_with_validation(
@@ -128,7 +131,7 @@ def _train_with_validation(
     flags = flag_leading(_with_test_flag(pictures), [F.desc("image_id")], HELD_OUT_SHARE, "up", "validates", ["tests"])
     split = first_match([(F.col("tests"), "test"), (F.col("validates"), "valid")], "train")
     examples, stopping = _examples(pictures, flags.withColumn("split", split), channels), EarlyStopping(PATIENCE)
-    with _shards(examples.where(~F.col("tests")).withColumn("trains", ~F.col("validates"))) as shards:
+    with _shards(examples, ~F.col("validates"), channels) as shards:
         for epoch in trainer.epochs(shards, weights, EPOCHS):
             if stopping.improves(epoch.valid_error):
                 weights = epoch.weights

@@ -1,10 +1,14 @@
 """Intermediate results in the cluster's shared folder, where they outlive the loss of any executor."""
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabmill.sources import filesystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -32,6 +36,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet, so that readers prune its columns and the planner knows its size."""
-    path = fresh_folder(df.sparkSession, "table")
+    return _stored(df, fresh_folder(df.sparkSession, "table"))
+
+
+@contextlib.contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large table that is needed only for a while: its files are removed on exit."""
+    with filesystem.temporary_folder(df.sparkSession, f"{shared_folder(df.sparkSession)}/tabmill") as folder:
+        yield _stored(df, f"{folder}/table")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,6 +1,9 @@
 """Listing and marking folders through Hadoop, so that any storage Spark can read works, with its credentials."""
 
+import contextlib
 import re
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +32,18 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new random name under ``parent``, and remove that folder alone afterwards."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    filesystem, created = _locate(spark, path)
+    filesystem.mkdirs(created)
+    try:
+        yield path
+    finally:
+        filesystem.delete(created, True)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that fit a glob pattern."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)

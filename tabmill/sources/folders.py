@@ -7,6 +7,7 @@ import gzip
 import io
 import itertools
 import lzma
+import re
 import urllib.parse
 import uuid
 import zipfile
@@ -30,10 +31,11 @@ _DAMAGE = (EOFError, OSError, RuntimeError, ValueError, lzma.LZMAError, zipfile.
 _LINES_PER_BATCH = 5_000
 
 
-def write_files(files: DataFrame, folder: str) -> None:
+def write_files(files: DataFrame, folder: str, plain_text: bool = False) -> None:
     """Store ``(file_name, file_bytes)`` rows as files in a folder, from the tasks that hold them.
 
     Characters that Spark or the storage would misread in a name are percent-encoded; the readers here decode them.
+    For ``plain_text`` that includes the dot of a suffix like ``.gz``, which would make Spark try to unpack the file.
     A file appears under its name only once it is whole, so a retried task cannot leave half of one.
     """
     address = filesystem.make_folder(files.sparkSession, folder)
@@ -45,7 +47,7 @@ def write_files(files: DataFrame, folder: str) -> None:
                 draft = f"{root}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
-                storage.move(draft, f"{root}/{_stored_name(name)}")
+                storage.move(draft, f"{root}/{_stored_name(name, plain_text)}")
             yield batch.select(["file_name"])
 
     files.select("file_name", "file_bytes").mapInArrow(store, "file_name string").count()
@@ -104,8 +106,10 @@ def read_zip_lines(spark: SparkSession, folder: str, suffix: str = ".csv") -> Da
     return _read_archives(spark, folder, members)
 
 
-def _stored_name(name: str) -> str:
+def _stored_name(name: str, plain_text: bool) -> str:
     quoted = urllib.parse.quote(name, safe="")
+    if plain_text:
+        quoted = re.sub(r"\.(?=(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$)", "%2E", quoted)
     hidden = quoted.startswith(("_", "."))
     return f"%{ord(quoted[0]):02X}{quoted[1:]}" if hidden else quoted
 

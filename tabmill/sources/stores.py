@@ -6,10 +6,11 @@ unmarked folders. Nothing is overwritten or deleted, so earlier versions stay re
 
 import contextlib
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.util import MLWritable
+from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,8 @@ from tabmill.scratch import checkpoint, fresh_folder
 from tabmill.sources import filesystem
 from tabmill.sources.tables import literal_table
 
+Stage = TypeVar("Stage", bound=MLReadable)
+
 _VERSION = "v" + "[0-9]" * 8 + "*"
 _MARKER = "_COMPLETE"
 _PART = "part"
@@ -96,11 +99,14 @@ class Outputs:
         """All rows that have been appended to a log."""
         return self.spark.read.parquet(*[f"{self.path(name)}/{version}" for version in self.versions(name).complete()])
 
-    def save_model(self, name: str, model: MLWritable) -> str:
-        """Store a fitted stage or pipeline and return the folder to load it from."""
+    def save_model(self, name: str, model: MLWritable) -> None:
+        """Store a fitted stage or pipeline."""
         with self.versions(name).new() as folder:
             model.save(folder)
-        return folder
+
+    def load_model(self, name: str, kind: type[Stage]) -> Stage:
+        """The stage or pipeline that was last stored under a name."""
+        return kind.load(self.versions(name).latest())
 
     def save_weights(self, name: str, weights: Sequence[np.ndarray]) -> None:
         """Store a model's arrays as a table with one row per array."""

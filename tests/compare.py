@@ -1,12 +1,16 @@
-"""Comparing tables regardless of row order, within rounding."""
+"""Fetching results and comparing them, regardless of row order and within rounding."""
 
 import pathlib
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tabmill.arrow import to_lists
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -41,3 +45,32 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str, toleran
         np.testing.assert_allclose(actual, expected.cast(actual.type), rtol=tolerance, atol=tolerance, err_msg=name)
     else:
         assert actual.to_pylist() == expected.to_pylist(), f"{name}: values differ"
+
+
+def rows(df: DataFrame) -> list[tuple]:
+    """A small result as plain tuples, sorted with nulls last."""
+    return sorted(map(tuple, df.collect()), key=lambda row: [(value is None, value) for value in row])
+
+
+def frame(df: DataFrame, *index: str) -> pd.DataFrame:
+    """A small result in pandas, sorted and indexed by some columns."""
+    result = df.toArrow().to_pandas()
+    return result.set_index(list(index)).sort_index() if index else result
+
+
+def given(data_dir: str, name: str) -> pd.DataFrame:
+    """An input table in pandas, indexed by its first column."""
+    result = pd.read_parquet(f"{data_dir}/{name}.parquet")
+    return result.set_index(result.columns[0]).sort_index()
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The ROC area by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def examples(spark: SparkSession, features, labels, **columns) -> DataFrame:
+    """Training rows whose ``key`` is their position."""
+    vectors = to_lists(np.asarray(features, float))
+    return spark.createDataFrame(pa.table({"key": range(len(labels)), "features": vectors, "label": labels, **columns}))
