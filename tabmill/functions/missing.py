@@ -13,7 +13,7 @@ from tabmill.functions.columns import ColumnLike, col
 
 def nan_to_null(value: ColumnLike) -> Column:
     """The number, or null where it is NaN."""
-    return F.when(~F.isnan(col(value)), col(value))
+    return F.nanvl(col(value), F.lit(None))
 
 
 def is_finite(*values: ColumnLike) -> Column:

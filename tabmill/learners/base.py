@@ -23,9 +23,16 @@ class Learner(Protocol):
         """Learn ``label`` from ``features``."""
 
 
+class Untrained:
+    """The model of a learner that had nothing to learn from: it predicts null."""
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict.fromkeys(("prediction", "score"), F.lit(None).cast("double")))
+
+
 def class_counts(examples: DataFrame) -> dict[float, int]:
     """The number of rows of each class, in rising order of the classes."""
     counts = examples.groupBy(F.col("label").cast("double")).count().limit(MAX_CLASSES + 1).collect()
-    if not 0 < len(counts) <= MAX_CLASSES:
-        raise ValueError(f"A classifier needs training rows of 1 to {MAX_CLASSES} classes.")
+    if len(counts) > MAX_CLASSES:
+        raise ValueError(f"A classifier takes at most {MAX_CLASSES} classes.")
     return dict(sorted(counts))

@@ -8,19 +8,17 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabmill.functions import arrays
-from tabmill.learners.base import MAX_CLASSES, NO_FOLD
+from tabmill.learners.base import MAX_CLASSES, NO_FOLD, Model, Untrained
 
 
 @dataclasses.dataclass(frozen=True)
 class GaussianBayesModel:
-    """Per class its row count and each feature's mean and variance. Without classes it predicts null."""
+    """Per class its row count and each feature's mean and variance."""
 
     classes: dict[float, tuple[int, np.ndarray, np.ndarray]]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``score`` is the posterior probability of class 1."""
-        if not self.classes:
-            return rows.withColumns(dict.fromkeys(("prediction", "score"), F.lit(None).cast("double")))
         labels, evidence = list(self.classes), F.col("_evidence")
         odds = {label: F.exp(evidence[index] - F.array_max(evidence)) for index, label in enumerate(labels)}
         decided = {
@@ -37,18 +35,18 @@ class GaussianBayes:
 
     smoothing: float = 1e-9
 
-    def fit(self, examples: DataFrame) -> GaussianBayesModel:
+    def fit(self, examples: DataFrame) -> Model:
         return self._model(_moments(examples.withColumn("fold", F.lit(NO_FOLD)), 1))
 
-    def fit_folds(self, examples: DataFrame, folds: int) -> list[GaussianBayesModel]:
+    def fit_folds(self, examples: DataFrame, folds: int) -> list[Model]:
         """For each fold a model of the other folds, all from one scan."""
         moments = _moments(examples, folds)
         return [self._model([part for part in moments if part["fold"] != fold]) for fold in range(folds)]
 
-    def _model(self, moments: list[Row]) -> GaussianBayesModel:
+    def _model(self, moments: list[Row]) -> Model:
         floor = self.smoothing * _pooled(moments)[2].max() if moments else 0.0
         if floor == 0:
-            return GaussianBayesModel({})
+            return Untrained()
         classes = {}
         for label in sorted({part["label"] for part in moments}):
             rows, means, variances = _pooled([part for part in moments if part["label"] == label])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.learners.linear import LOGISTIC, Fit, LinearModels, fit_linear, with_intercept
-from tabmill.learners.shards import Shard, Shards
+from tabmill.learners.shards import ExampleShards, Shard
 from tabmill.operators.metrics import predicted_class
 from tabmill.operators.splits import with_folds
 
@@ -23,7 +23,8 @@ class TunedLogisticModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``score`` is the probability of label 1."""
-        margin = sum((F.col("features")[index] * weight for index, weight in enumerate(self.weights)), self.intercept)
+        terms = [F.col("features")[index] * weight for index, weight in enumerate(self.weights)]
+        margin = sum(terms, F.lit(self.intercept))
         scored = rows.withColumn("score", 1 / (1 + F.exp(-margin)))
         return scored.withColumn("prediction", predicted_class("score").cast("double"))
 
@@ -41,7 +42,9 @@ class TunedLogistic:
     def fit(self, examples: DataFrame) -> TunedLogisticModel:
         candidates, folds = sorted(self.candidates), self.folds
         fits = [Fit(c, held_out=fold) for fold in [*range(folds), None] for c in candidates]
-        with Shards(with_folds(examples.select("key", "features", "label"), "key", folds, ["label"])) as shards:
+        with ExampleShards(with_folds(examples.select("key", "features", "label"), "key", folds, ["label"])) as shards:
+            if not shards.rows:
+                return TunedLogisticModel(candidates[0], [], 0.0)
             models = fit_linear(shards, fits, [with_intercept], LOGISTIC, folds, tolerance=1e-12)
             hits, sizes = shards.sum(lambda shard: _held_out_hits(shard, models, folds))
         accuracy = (hits[sizes > 0] / sizes[sizes > 0, None]).mean(axis=0)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions import arrays
-from tabmill.learners.base import class_counts
+from tabmill.learners.base import Untrained, class_counts
 from tabmill.scratch import shared_folder
 from tabmill.session import run_together
 
@@ -80,8 +80,10 @@ class Classifier:
     estimator: Callable[[int], Estimator]
     binary_only: bool = False
 
-    def fit(self, examples: DataFrame) -> ClassifierModel:
+    def fit(self, examples: DataFrame) -> ClassifierModel | Untrained:
         counts = class_counts(examples)
+        if not counts:
+            return Untrained()
         classes, estimator = list(counts), self.estimator(sum(counts.values()))
         index = arrays.position_of(F.lit(classes), F.col("label").cast("double"))
         if len(classes) == 1:

@@ -6,10 +6,11 @@ Only the sums, whose size is that of the model, ever leave the cluster.
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +27,22 @@ _CELLS_PER_SHARD = 4_000_000
 
 
 class Shards:
-    """Training rows dealt at random into cached shards of bounded size, each a dictionary of NumPy columns.
+    """Training rows dealt at random into ``count`` cached shards, each a dictionary of NumPy columns.
 
-    The rows need a unique ``key`` and the list ``features``. Which rows share a shard, and in what order, depends
-    on the keys alone, so results do not change with the cluster and a lost shard is rebuilt exactly. The shard
-    count grows with the square root of the rows over ``grain``, and faster once shards reach their size limit.
-    Stating the features' ``width`` spares computing them just to measure it.
+    Which rows share a shard, and in what order, depends on their unique ``key`` alone, so results do not change with
+    the cluster and a lost shard is rebuilt exactly. ``to_shard`` converts a shard's rows, which come in key order.
     """
 
-    def __init__(self, examples: DataFrame, grain: int = 500, width: int | None = None):
-        widest = F.coalesce(F.max(F.array_size("features")), F.lit(0)) if width is None else F.lit(width)
-        self.rows, self.width = examples.agg(F.count("*"), widest).first()
-        self.count = math.ceil(max(1, math.sqrt(self.rows / grain), self.rows * self.width / _CELLS_PER_SHARD))
-        self.table = examples.repartition(self.count, "key").mapInArrow(_pack, "shard binary").persist()
+    def __init__(self, rows: DataFrame, count: int, to_shard: Callable[[pa.RecordBatch], Shard]):
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                shard = to_shard(pa.concat_batches(batches).sort_by("key"))
+                yield pa.record_batch({"shard": [cloudpickle.dumps(shard)]})
+
+        self.count = count
+        self.table = rows.repartition(count, "key").mapInArrow(pack, "shard binary").persist()
 
-    def __enter__(self) -> "Shards":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -55,6 +57,23 @@ class Shards:
         return self.table.mapInArrow(lambda batches: (out for shard in unpack(batches) for out in emit(shard)), schema)
 
 
+class ExampleShards(Shards):
+    """Shards of plain examples: ``rows`` of them, whose ``features`` become a matrix that is ``width`` wide.
+
+    Stating the width spares computing the features just to measure it.
+    """
+
+    def __init__(self, examples: DataFrame, grain: int = 500, width: int | None = None):
+        widest = F.coalesce(F.max(F.array_size("features")), F.lit(0)) if width is None else F.lit(width)
+        self.rows, self.width = examples.agg(F.count("*"), widest).first()
+        super().__init__(examples, shard_count(self.rows, self.rows * self.width, grain), _as_arrays)
+
+
+def shard_count(examples: int, cells: int, grain: int) -> int:
+    """Grows with the square root of the examples over ``grain``, and faster once shards reach their size limit."""
+    return math.ceil(max(1, math.sqrt(examples / grain), cells / _CELLS_PER_SHARD))
+
+
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     """The shards in a task's part of ``Shards.table``."""
     for batch in batches:
@@ -83,15 +102,11 @@ def sum_over_partitions(
     return _add(pickle.loads(packed.as_buffer()) for packed in partials.toArrow().sort_by("source")["arrays"])
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        rows = pa.Table.from_batches(batches)
-        order = np.argsort(to_vector(rows["key"]))
-        shard = {
-            field.name: (to_matrix if pa.types.is_list(field.type) else to_vector)(rows[field.name])[order]
-            for field in rows.schema
-        }
-        yield pa.record_batch({"shard": [pickle.dumps(shard)]})
+def _as_arrays(rows: pa.RecordBatch) -> Shard:
+    return {
+        name: to_matrix(column) if pa.types.is_list(column.type) else to_vector(column)
+        for name, column in zip(rows.column_names, rows.columns)
+    }
 
 
 def _add(terms: Iterable[Arrays]) -> list[np.ndarray]:

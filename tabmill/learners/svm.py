@@ -13,9 +13,9 @@ from tabmill.features.polynomials import PolynomialTerms
 from tabmill.features.scalers import ColumnScaler, ColumnScalerModel
 from tabmill.functions import arrays
 from tabmill.functions.draws import shuffle_key
-from tabmill.learners.base import class_counts
+from tabmill.learners.base import Untrained, class_counts
 from tabmill.learners.linear import SQUARED_HINGE, Fit, LinearModels, fit_linear, insensitive_loss, with_intercept
-from tabmill.learners.shards import Shard, Shards
+from tabmill.learners.shards import ExampleShards, Shard
 from tabmill.operators.metrics import roc_auc_of_lists
 
 LANDMARKS = 64
@@ -79,11 +79,13 @@ class SupportVectorClassifier:
     c: float = 1.0
     gamma: float | None = None
 
-    def fit(self, examples: DataFrame) -> SupportVectorModel:
+    def fit(self, examples: DataFrame) -> SupportVectorModel | Untrained:
         classes = list(class_counts(examples))
+        if not classes:
+            return Untrained()
         basis = with_intercept if self.gamma is None else RadialBasis(pick_landmarks(examples), self.gamma)
         fits = [Fit(self.c, positive=label) for label in (classes[1:] if len(classes) == 2 else classes)]
-        with Shards(examples.select("key", "features", "label", F.lit(0).alias("fold"))) as shards:
+        with ExampleShards(examples.select("key", "features", "label", F.lit(0).alias("fold"))) as shards:
             return SupportVectorModel(classes, fit_linear(shards, fits, [basis], SQUARED_HINGE))
 
 
@@ -121,7 +123,7 @@ class SupportVectorRegressor:
         rows = examples.withColumn("_target", F.col("label"))
         scaler = ColumnScaler(inputCols=[*names, "_target"]).fit(_as_columns(rows, names))
         terms = _standard_terms(rows, scaler, self.degree).select("key", "terms", "_target", F.lit(0))
-        with Shards(terms.toDF("key", "features", "label", "fold")) as shards:
+        with ExampleShards(terms.toDF("key", "features", "label", "fold")) as shards:
             line = fit_linear(shards, [Fit(self.c, positive=None)], [with_intercept], insensitive_loss(self.epsilon))
         return SupportVectorRegressorModel(scaler, self.degree, line)
 
@@ -134,7 +136,7 @@ class KernelCrossValidation:
     """
 
     def __init__(self, examples: DataFrame, folds: int):
-        self.folds, self.shards = folds, Shards(examples)
+        self.folds, self.shards = folds, ExampleShards(examples)
         self.landmarks = [pick_landmarks(examples.where(F.col("fold") != fold)) for fold in range(folds)]
 
     def __enter__(self) -> "KernelCrossValidation":

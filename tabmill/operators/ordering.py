@@ -75,7 +75,11 @@ def _block_summary(blocks: DataFrame, groups: Sequence[str], *totals: Column) ->
 
 
 def _numbered(blocks: DataFrame, summary: DataFrame, groups: Sequence[str], name: str, size: str | None) -> DataFrame:
-    numbered = lookup_join(blocks, summary, [*groups, _BLOCK], "inner")
+    if _WHOLE in groups:
+        # Without groups the summary has one row per block, so its size is bounded by the number of partitions.
+        numbered = blocks.join(F.broadcast(summary), [_WHOLE, _BLOCK])
+    else:
+        numbered = lookup_join(blocks, summary, [*groups, _BLOCK], "inner")
     numbered = numbered.withColumn(name, F.col(_SERIAL) + F.col("_shift"))
     return (numbered.withColumn(size, F.col("_size")) if size else numbered).drop("_shift", "_size")
 
@@ -95,5 +99,5 @@ def _with_running(
     in_block = Window.partitionBy(*map(col, groups), _BLOCK).orderBy(_SERIAL)
     own = total(_VALUE).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     running = F.when(F.col(_VALUE).isNotNull(), F.coalesce(combine(F.col("_carried"), own), own))
-    numbered = _numbered(blocks, summary, groups, "pos", None)
+    numbered = _numbered(blocks, summary, groups, "pos", None).repartitionById(shuffle_width(df.sparkSession), _BLOCK)
     return numbered.withColumn(name, running).drop(_WHOLE, _BLOCK, _SERIAL, _VALUE, "_carried")

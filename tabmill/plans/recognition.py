@@ -8,7 +8,7 @@ from tabmill.functions.logic import first_match, holds
 from tabmill.learners.convolution import StoredNetwork, TunableBackbone
 from tabmill.learners.neighbours import NearestNeighbours, farthest, majority
 from tabmill.learners.network import DenseNetwork, EarlyStopping, Trainer, Weights, network_outputs
-from tabmill.learners.shards import Shards
+from tabmill.learners.shards import ExampleShards
 from tabmill.learners.softmax import fit_softmax
 from tabmill.operators import images, metrics
 from tabmill.operators.joins import lookup_join
@@ -120,9 +120,9 @@ def _examples(pictures: DataFrame, chosen: DataFrame, channels: int) -> DataFram
     return scaled.withColumnsRenamed({"image_id": "key", "digit": "label"})
 
 
-def _shards(examples: DataFrame, trains: Column, channels: int) -> Shards:
+def _shards(examples: DataFrame, trains: Column, channels: int) -> ExampleShards:
     untested = examples.where(~F.col("tests")).select("key", "features", "label", trains.alias("trains"))
-    return Shards(untested, grain=100, width=images.PIXELS * channels)
+    return ExampleShards(untested, grain=100, width=images.PIXELS * channels)
 
 
 def _train_with_validation(

@@ -9,7 +9,6 @@ from tabmill.functions.missing import finite_or_null
 from tabmill.operators import gaps, profiling
 from tabmill.operators.correlation import correlation_matrix
 from tabmill.plans.inputs import FAILED_READING, MEASURES
-from tabmill.session import use_all_cores
 from tabmill.sources.stores import Outputs
 from tabmill.sources.tables import read_table
 
@@ -54,5 +53,5 @@ def iterative_imputation(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _sound_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = use_all_cores(read_table(spark, data_dir, "weather_readings"))
+    readings = read_table(spark, data_dir, "weather_readings")
     return gaps.sentinels_as_nulls(readings, dict.fromkeys(MEASURES, FAILED_READING))

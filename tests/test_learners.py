@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from tabmill.learners import mllib
 from tabmill.learners.bayes import GaussianBayes
 from tabmill.learners.convolution import StoredNetwork, TunableBackbone
+from tabmill.learners.forecasters import linear_forecasts, window_moments
 from tabmill.learners.linear import LOGISTIC, SQUARED_HINGE, Fit, fit_linear, with_intercept
 from tabmill.learners.logistic import TunedLogistic
 from tabmill.learners.network import DenseNetwork, EarlyStopping, Trainer
-from tabmill.learners.ridge import fit_lines, split_moments
-from tabmill.learners.shards import Shards
+from tabmill.learners.ridge import fit_lines
+from tabmill.learners.shards import ExampleShards
 from tabmill.learners.softmax import fit_softmax
 from tabmill.learners.svm import RadialBasis, SupportVectorRegressor
+from tabmill.operators.sequences import WindowShape, cut_windows
 from tabmill.sources.tables import read_table
 from tests.compare import examples, frame, rows
 
@@ -24,7 +26,7 @@ FOLDS = np.arange(400) % 2
 
 
 def test_sums_cover_every_row_through_a_tree_of_merges(spark):
-    with Shards(examples(spark, FEATURES, LABELS), grain=1) as shards:
+    with ExampleShards(examples(spark, FEATURES, LABELS), grain=1) as shards:
         assert shards.count > 16
         count, total = shards.sum(lambda shard: [len(shard["key"]), shard["features"].sum(axis=0)], cells=10**9)
     assert count == 400
@@ -37,7 +39,7 @@ def test_sums_cover_every_row_through_a_tree_of_merges(spark):
 )
 def test_every_linear_model_reaches_its_own_optimum(spark, loss, formula):
     fits = [Fit(c, held_out=fold) for c in (0.01, 100) for fold in (0, 1, None)]
-    with Shards(examples(spark, FEATURES, LABELS, fold=FOLDS), grain=20) as shards:
+    with ExampleShards(examples(spark, FEATURES, LABELS, fold=FOLDS), grain=20) as shards:
         fitted = fit_linear(shards, fits, [with_intercept], loss, folds=2, tolerance=1e-12)
 
     def objective(fit, weights):
@@ -89,12 +91,19 @@ def test_bayes_has_no_opinion_on_constant_features(spark):
     assert GaussianBayes().fit(constant).transform(constant).agg(F.count("score")).first()[0] == 0
 
 
-def test_ridge_from_moments_matches_numpy(spark):
-    target, splits = FEATURES @ [1, 2, 0.003] + LABELS, np.where(FOLDS == 0, "train", "valid")
-    train, valid = split_moments(examples(spark, FEATURES, target, split=splits), "features", "label", ["train", "valid"])
-    (weights,), design = train.ridge([1e-12]), with_intercept(FEATURES)
-    np.testing.assert_allclose(weights, np.linalg.lstsq(design[::2], target[::2])[0], rtol=1e-6)
-    assert valid.mean_squared_error(weights) == pytest.approx(np.square(design @ weights - target)[1::2].mean())
+def test_ridge_on_compact_windows_matches_numpy_on_written_out_ones(table):
+    series = table([("s", pos, a, b) for pos, (a, b, _) in enumerate(FEATURES)], "name string, pos long, a double, b double")
+    split = F.when(F.col("start_pos") < 300, "train").otherwise("valid").alias("split")
+    columns = ["start_pos", split, F.col("targets")[0].alias("target")]
+    windows = cut_windows(series, ["name"], ["a", "b"], "a", WindowShape(3, 7, step=3), columns, stretch=50)
+    written = frame(windows.table().withColumn("history", F.flatten("history")), "start_pos")
+    design, target = with_intercept(np.stack(written["history"])), written["target"].to_numpy()
+
+    train, valid = window_moments(windows, ["train", "valid"])
+    (weights,) = train.ridge([1e-12])
+    np.testing.assert_allclose(weights, np.linalg.lstsq(design[:300], target[:300])[0], rtol=1e-6)
+    assert valid.mean_squared_error(weights) == pytest.approx(np.square(design @ weights - target)[300:].mean())
+    np.testing.assert_allclose(frame(linear_forecasts(windows, weights), "start_pos")["forecast"], design @ weights)
 
 
 def test_a_vertical_cloud_gets_a_flat_line(table):
@@ -129,9 +138,9 @@ def test_backbone_gradients(spark, data_dir):
 def test_training_goes_on_from_saved_weights_and_ignores_validation_labels(spark):
     network = DenseNetwork((2, 8, 2), classifies=True)
     trainer, start = Trainer(network, seed=0, batch=8, rate=0.05), network.initial_weights(0)
-    with Shards(examples(spark, FEATURES[:, :2], LABELS, trains=FOLDS == 0), grain=50) as shards:
+    with ExampleShards(examples(spark, FEATURES[:, :2], LABELS, trains=FOLDS == 0), grain=50) as shards:
         first, _, last = trainer.epochs(shards, start, 3)
-    with Shards(examples(spark, FEATURES[:, :2], LABELS * (FOLDS == 0), trains=FOLDS == 0), grain=50) as shards:
+    with ExampleShards(examples(spark, FEATURES[:, :2], LABELS * (FOLDS == 0), trains=FOLDS == 0), grain=50) as shards:
         _, resumed = trainer.epochs(shards, first.weights, 3, first=2)
     assert last.valid_error < 0.3 and (last.n_train, last.n_valid) == (200, 200)
     for uninterrupted, continued in zip(last.weights, resumed.weights):

@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType
 from tabmill.operators import aggregates, gaps, joins, ordering, profiling, selection, splits
 from tabmill.operators.correlation import correlation_matrix
 from tabmill.operators.quantiles import equal_width_edges, quantile_edges
-from tabmill.operators.sequences import WindowShape, sliding_windows
+from tabmill.operators.sequences import WindowShape, cut_windows
 from tests.compare import frame, rows
 
 
@@ -181,8 +181,8 @@ def test_windows_span_stretches_but_never_series(table, shape):
     lengths = {"long": 90, "short": 3}
     series = {name: [None if pos == 5 else 100.0 * size + pos for pos in range(size)] for name, size in lengths.items()}
     cells = [(name, pos, value) for name, values in series.items() for pos, value in enumerate(values)]
-    windows = sliding_windows(table(cells, "name string, pos long, x double"), ["name"], ["x"], "x", shape, stretch=7)
-    assert rows(windows) == [
+    windows = cut_windows(table(cells, "name string, pos long, x double"), ["name"], ["x"], "x", shape, stretch=7)
+    assert rows(windows.table().select("name", "start_pos", "history", "targets")) == [
         (
             name,
             start,
