@@ -140,7 +140,9 @@ def _atlas(
     empty = literal_table(outputs.spark, [], schema)
 
     def page(problem: str) -> DataFrame:
-        examples = materialize(_problem(outputs.spark, data_dir, problem, coordinates).where(is_finite("label")))
+        labelled = _problem(outputs.spark, data_dir, problem, coordinates).where(is_finite("label"))
+        # Hundreds of passes follow, so the partitions that the filter has thinned are evened out first.
+        examples = materialize(labelled.hint("rebalance"))
         if examples.isEmpty():
             return empty
         return charts[problem](examples).select(F.lit(problem), "*").toDF(*empty.columns).to(empty.schema)
