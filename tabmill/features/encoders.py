@@ -106,7 +106,7 @@ class OneHotEncoderModel(VocabularyModel):
     def flag_names(self) -> DataFrame:
         """Every flag's ``position`` and ``flag_name``."""
         tables = [
-            vocabulary.select((F.col("code") + start).alias("position"), _flag_name(name, "category").alias("flag_name"))
+            vocabulary.select(F.col("code") + start, _flag_name(name, "category")).toDF("position", "flag_name")
             for name, start, vocabulary in zip(self.getInputCols(), self._starts(), self.vocabularies)
         ]
         return stack(tables)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabmill.arrow import to_lists, to_matrix, to_vector
 from tabmill.features.base import ColumnStage, param
+from tabmill.functions.arithmetic import population_deviation
 from tabmill.functions.columns import col
 from tabmill.functions.missing import finite_or_null, row_count
 from tabmill.learners.shards import sum_over_partitions
@@ -63,8 +64,7 @@ class IterativeImputer(Estimator, ColumnStage):
 
     def _fit(self, dataset: DataFrame) -> IterativeImputerModel:
         values = [finite_or_null(col(name).cast("double")) for name in self.getInputCols()]
-        spreads = [F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(1.0) for value in values]
-        facts = [F.struct(F.count_if(value.isNull()), F.avg(value), spread) for value, spread in zip(values, spreads)]
+        facts = [F.struct(F.count_if(x.isNull()), F.avg(x), population_deviation(x, if_constant=1.0)) for x in values]
         columns = zip(self.getInputCols(), self.output_names(), dataset.agg(*facts).first())
         usable = [(name, output, *fact) for name, output, fact in columns if fact[1] is not None]
         names, outputs, gaps, means, deviations = map(list, zip(*usable)) if usable else ([],) * 5

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabmill.features.base import ColumnStage, param
 from tabmill.functions import arrays
+from tabmill.functions.arithmetic import population_deviation
 from tabmill.functions.columns import col
 from tabmill.functions.missing import nan_to_null
 from tabmill.operators.joins import lookup_join
@@ -35,8 +36,9 @@ class ColumnScaler(Estimator, ColumnStage):
     defaults = {"method": "standard", "outputRange": [0.0, 1.0]}
 
     def _fit(self, dataset: DataFrame) -> ColumnScalerModel:
-        method = self.getOrDefault(self.method)
-        fitted = dataset.agg(*[part for name in self.getInputCols() for part in _statistics(name, method)]).first()
+        method, names = self.getOrDefault(self.method), self.getInputCols()
+        statistics = fit_group_scaling(dataset, [], names, method)
+        fitted = statistics.select(*[part for name in names for part in _offset_and_spread(name, method)]).first()
         return ColumnScalerModel(
             offsets=list(fitted[0::2]),
             spreads=list(fitted[1::2]),
@@ -46,18 +48,16 @@ class ColumnScaler(Estimator, ColumnStage):
 
 
 def fit_group_scaling(df: DataFrame, by: Sequence[str], columns: Sequence[str], method: str) -> DataFrame:
-    """One row per group with each column's ``_offset`` and ``_spread``, by the methods of ``ColumnScaler``."""
-    statistics = [
-        statistic.alias(f"{name}_{role}")
-        for name in columns
-        for role, statistic in zip(("offset", "spread"), _statistics(name, method))
-    ]
-    return df.groupBy(*map(col, by)).agg(*statistics)
+    """One row per group with the statistics that a method needs, named like ``fare_mean`` or ``fare_max``."""
+    named = [value.alias(f"{name}_{role}") for name in columns for role, value in _statistics(name, method).items()]
+    return df.groupBy(*map(col, by)).agg(*named)
 
 
-def apply_group_scaling(df: DataFrame, fitted: DataFrame, by: Sequence[str], names: Mapping[str, str]) -> DataFrame:
+def apply_group_scaling(
+    df: DataFrame, fitted: DataFrame, by: Sequence[str], names: Mapping[str, str], method: str
+) -> DataFrame:
     """Scale each ``{column: new column}`` by its group's statistics. A group without any gives 0."""
-    scaled = {new: _scaled(name, col(f"{name}_offset"), col(f"{name}_spread")) for name, new in names.items()}
+    scaled = {new: _scaled(name, *_offset_and_spread(name, method)) for name, new in names.items()}
     return lookup_join(df, fitted, by).withColumns(scaled).drop(*set(fitted.columns) - set(by))
 
 
@@ -74,18 +74,26 @@ def _unit_vector(name: str) -> Column:
     return F.zip_with(vector, lengths, lambda value, length: F.coalesce(F.try_divide(value, length), value))
 
 
-def _statistics(name: str, method: str) -> tuple[Column, Column]:
+def _statistics(name: str, method: str) -> dict[str, Column]:
     value = nan_to_null(col(name).cast("double"))
     match method:
         case "standard":
-            return F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
+            return {"mean": F.avg(value), "std": population_deviation(value)}
         case "minmax":
-            return F.min(value), F.max(value) - F.min(value)
+            return {"min": F.min(value), "max": F.max(value)}
         case "maxabs":
-            return F.lit(0.0), F.max(F.abs(value))
+            return {"maxabs": F.max(F.abs(value))}
     raise ValueError(f"Unknown scaling method {method!r}.")
 
 
+def _offset_and_spread(name: str, method: str) -> tuple[Column, Column]:
+    if method == "standard":
+        return col(f"{name}_mean"), col(f"{name}_std")
+    if method == "minmax":
+        return col(f"{name}_min"), col(f"{name}_max") - col(f"{name}_min")
+    return F.lit(0.0), col(f"{name}_maxabs")
+
+
 def _scaled(name: str, offset: Column, spread: Column) -> Column:
     value = nan_to_null(col(name).cast("double"))
     return F.when(value.isNotNull(), F.coalesce(F.try_divide(value - offset, spread.cast("double")), F.lit(0.0)))

@@ -32,3 +32,8 @@ def round_half_even(value: ColumnLike, decimals: int = 0) -> Column:
 def discounted(amount: ColumnLike, period: ColumnLike, rate: float) -> Column:
     """What an amount due after ``period`` periods is worth now. Far periods fade to 0 instead of overflowing."""
     return col(amount) * F.pow(F.lit(1.0 + rate), -col(period))
+
+
+def population_deviation(value: ColumnLike, if_constant: float = 0.0) -> Column:
+    """Aggregate: the population standard deviation. Equal values give ``if_constant``, not rounding noise."""
+    return F.when(F.min(col(value)) < F.max(col(value)), F.stddev_pop(col(value))).otherwise(if_constant)

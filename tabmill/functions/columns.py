@@ -1,4 +1,4 @@
-"""Column references that survive dots, spaces and brackets in names."""
+"""Addressing columns whose names hold dots, spaces or brackets."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

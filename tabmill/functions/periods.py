@@ -23,11 +23,6 @@ _FRIDAY = 4
 _FIRST_BUSINESS_HOUR, _LAST_BUSINESS_HOUR = 9, 16
 
 
-def is_clock_frequency(freq: str) -> bool:
-    """Whether the frequency is finer than a day, and so labelled by a timestamp instead of a date."""
-    return SYNONYMS.get(freq, freq) in {*_MICROSECONDS, "BH"}
-
-
 def clock_bucket(moment: ColumnLike, freq: str) -> Column:
     """The start of the hour (H), minute (T), second (S), millisecond (L), microsecond (U) or business hour (BH)."""
     freq = SYNONYMS.get(freq, freq)

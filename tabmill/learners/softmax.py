@@ -25,7 +25,8 @@ class SoftmaxLayer:
             seen = {label: F.col("probabilities")[index] for index, label in enumerate(self.model.classes)}
             chances = F.array(*[seen.get(label, F.lit(0.0)) for label in range(self.size)])
             scored = self.model.transform(rows).withColumn("probabilities", chances).drop("prediction", "score")
-        return scored.withColumns({"confidence": F.array_max("probabilities"), "predicted": arrays.argmax("probabilities")})
+        decided = {"confidence": F.array_max("probabilities"), "predicted": arrays.argmax("probabilities")}
+        return scored.withColumns(decided)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per class seen in training, with its ``intercept`` and ``weights``."""

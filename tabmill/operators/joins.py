@@ -10,12 +10,12 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import col
 from tabmill.scratch import materialize
-from tabmill.session import shuffle_width
+from tabmill.session import Item, run_together, shuffle_width
 from tabmill.sources.tables import literal_table
 
 SALT = "_salt"
@@ -74,7 +74,8 @@ def apply_to_matches(
 
     # Fresh aliases keep Spark from confusing the columns of two sides that stem from one table.
     partners = partners.select(*[col(name).alias(name) for name in partners.columns])
-    first, second = (side.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys) for side in (rows, partners))
+    width = shuffle_width(rows.sparkSession)
+    first, second = (side.repartition(width, *keys).groupBy(*keys) for side in (rows, partners))
     return first.cogroup(second).applyInArrow(call, schema)
 
 
@@ -153,6 +154,13 @@ def stack(tables: Sequence[DataFrame] | Mapping[object, DataFrame], tag: str = "
     return functools.reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
 
 
+def stack_results(
+    spark: SparkSession, work: Callable[[Item], DataFrame], items: Mapping[object, Item], tag: str
+) -> DataFrame:
+    """Run ``work`` on the named items side by side and stack the results, with the names in the column ``tag``."""
+    return stack(dict(zip(items, run_together(spark, work, items.values()))), tag)
+
+
 def _key_pairs(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[str, str] | None) -> dict[str, str]:
     if on is None:
         on = [name for name in left.columns if name in right.columns]
@@ -161,7 +169,9 @@ def _key_pairs(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[st
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
-def _balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, nulls_match=True) -> DataFrame:
+def _balanced_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, nulls_match: bool = True
+) -> DataFrame:
     if fits_broadcast(other):
         return _join(rows, F.broadcast(other), on, how, nulls_match)
     return _join(*salt_hot_keys(rows, other, on), [*on, SALT], how, nulls_match).drop(SALT)

@@ -16,7 +16,7 @@ from tabmill.session import shuffle_width
 
 SMALLEST_PROBABILITY = 1e-15
 CONSTANT_SCORE_AUC = 0.5
-BAND_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
+TENTHS = tuple(tenth / 10 for tenth in range(11))
 _SCORES_PER_TASK = 1_000_000
 _COUNTS = ("n_positive", "n_negative")
 
@@ -72,10 +72,10 @@ def confusion_matrix(df: DataFrame, label: str, predicted: str, classes: int) ->
 
 
 def outcomes_by_band(
-    df: DataFrame, label: str, probability: ColumnLike, by: Sequence[str], edges: Sequence[float] = BAND_EDGES
+    df: DataFrame, label: str, probability: ColumnLike, by: Sequence[str], edges: Sequence[float] = TENTHS
 ) -> DataFrame:
     """The counts ``n_0`` and ``n_1`` of both labels per group and band of probability; scores outside are left out."""
-    banded = with_band(df, probability, edges)
+    banded = with_band(df, probability, edges, include_lowest=edges[0] == 0)
     return count_crosstab(banded, [*by, "band", "band_lo", "band_hi"], label, {0: "n_0", 1: "n_1"})
 
 

@@ -8,6 +8,7 @@ from tabmill.session import use_all_cores
 from tabmill.sources.tables import read_table
 
 SEED = 42
+ADULT_AGE = 18
 DIGITS = 10
 PREPARED_FEATURES = [f"f{number}" for number in range(1, 9)]
 

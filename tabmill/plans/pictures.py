@@ -49,7 +49,10 @@ def image_tensor_prepare(spark: SparkSession, data_dir: str, out_dir: str | None
     whole = pictures.where(images.is_whole())
     brightest = images.brightest_pixel(whole)
     tensors = images.with_tensor(whole, brightest, channels=3).select(
-        "image_id", F.lit(brightest).alias("max_pixel"), "tensor", arrays.class_flags("digit", DIGITS).alias("label_flags")
+        "image_id",
+        F.lit(brightest).alias("max_pixel"),
+        "tensor",
+        arrays.class_flags("digit", DIGITS).alias("label_flags"),
     )
     return outputs.write("tensors", tensors)
 
@@ -59,8 +62,8 @@ def image_augment(
 ) -> DataFrame:
     """Store one epoch of randomly rotated, zoomed and shifted pictures; the same seed and epoch give the same."""
     whole = digit_pictures(spark, data_dir).where(images.is_whole())
-    augmented = images.augment(whole, "image_id", seed, epoch).select("image_id", "digit", *images.DISTORTIONS, "pixels")
-    return Outputs(spark, out_dir).write("pictures", augmented)
+    columns = ("image_id", "digit", *images.DISTORTIONS, "pixels")
+    return Outputs(spark, out_dir).write("pictures", images.augment(whole, "image_id", seed, epoch).select(*columns))
 
 
 def image_conv_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tabmill.learners.ridge import fit_lines
 from tabmill.learners.softmax import fit_softmax
 from tabmill.learners.svm import SupportVectorClassifier, SupportVectorRegressor, typical_gamma
 from tabmill.operators import metrics
-from tabmill.operators.joins import stack
+from tabmill.operators.joins import stack, stack_results
 from tabmill.scratch import materialize
 from tabmill.session import run_together
 from tabmill.sources.stores import Outputs
@@ -28,7 +28,10 @@ CLASSES = (0, 1, 2)
 MESH_STEPS = 50
 CURVE_RANGE = (0.0, 120.0)
 
-_REGIONS = "problem string, model string, i int, j int, x1 double, x2 double, n_train long, predicted int, train_accuracy double"
+_REGIONS = (
+    "problem string, model string, i int, j int, x1 double, x2 double, "
+    "n_train long, predicted int, train_accuracy double"
+)
 _CURVES = "problem string, model string, i int, x1 double, n_train long, predicted double, train_r2 double"
 
 
@@ -126,7 +129,8 @@ def _neighbours(
         points = _problem(spark, data_dir, problem, coordinates)
         return NearestNeighbours(k).fit(points.where(labelled)).neighbours(points.where(F.col("label").isNull()))
 
-    return stack(dict(zip(problems, run_together(spark, search, problems))), "problem").withColumnRenamed("key", "point_id")
+    found = stack_results(spark, search, {problem: problem for problem in problems}, "problem")
+    return found.withColumnRenamed("key", "point_id")
 
 
 def _atlas(

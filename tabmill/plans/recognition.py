@@ -44,7 +44,8 @@ def digit_backbone_finetune(spark: SparkSession, data_dir: str, out_dir: str | N
     Splits, stopping and result are those of ``digit_recognition``, so the two can be compared row by row.
     """
     pretrained, channels = StoredNetwork.load(read_table(spark, data_dir, "digit_model")), 3
-    trainer, weights = Trainer(TunableBackbone(), SEED, decay=0.9), TunableBackbone.initial_weights(pretrained, channels)
+    weights = TunableBackbone.initial_weights(pretrained, channels)
+    trainer = Trainer(TunableBackbone(), SEED, decay=0.9)
     return _train_with_validation(digit_pictures(spark, data_dir), trainer, weights, channels, Outputs(spark, out_dir))
 
 
@@ -145,7 +146,8 @@ def _train_with_validation(
 
 def _predict(examples: DataFrame, trainer: Trainer, weights: Weights) -> DataFrame:
     scored = examples.withColumn("chances", network_outputs(trainer.network, weights, "features"))
-    return scored.select("key", "label", "split", arrays.argmax("chances")).toDF("image_id", "digit", "split", "predicted")
+    predicted = arrays.argmax("chances").alias("predicted")
+    return scored.select(F.col("key").alias("image_id"), F.col("label").alias("digit"), "split", predicted)
 
 
 def _confusion(predictions: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tabmill.streaming.model_metrics import ModelMetrics
 from tabmill.streaming.runner import replay
 
 MODELS = ("amber", "birch", "cedar", "dune")
+BAND_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 
 
 def model_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,10 @@ def approx_score_auc(spark: SparkSession, data_dir: str, tolerance: float = 0.00
     return metrics.approximate_roc_auc(scores, "survived", "probability", ["model_name", "stage"], tolerance)
 
 
-def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_bands(spark: SparkSession, data_dir: str, edges: tuple[float, ...] = BAND_EDGES) -> DataFrame:
     """Outcome counts per model, stage and band of probability, to check calibration."""
-    return metrics.outcomes_by_band(_usable_scores(spark, data_dir), "survived", "probability", ["model_name", "stage"])
+    scores = _usable_scores(spark, data_dir)
+    return metrics.outcomes_by_band(scores, "survived", "probability", ["model_name", "stage"], edges)
 
 
 def fold_ensemble_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import contextlib
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,9 @@ def svm_random_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, draws: int = 100, seed: int = SEED
 ) -> DataFrame:
     """Cross-validate uniformly drawn points. ``trials`` keeps each fold's score."""
+    points = random_points(BOUNDS, draws, seed)
     with _kernel_objective(spark, data_dir) as objective:
-        trials = Outputs(spark, out_dir).write("trials", run_trials(spark, objective, random_points(BOUNDS, draws, seed)))
+        trials = Outputs(spark, out_dir).write("trials", run_trials(spark, objective, points))
         rows = F.lit(objective.shards.rows).cast("long").alias("n_rows")
     return trials.select("trial", rows, *BOUNDS, F.col("mean_score").alias("mean_auc"), "is_best")
 
@@ -77,6 +79,14 @@ def svm_stepwise_search(
     return log.select("trial", "phase", "run_no", *STEPWISE_BOUNDS, F.col("mean_score").alias("mean_auc"))
 
 
+def svm_penalty_curve(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
+    """The true curve that the stepwise search feels its way along: evenly spaced penalties at its kernel width."""
+    axes = {name: np.unique(np.linspace(low, high, steps)).tolist() for name, (low, high) in STEPWISE_BOUNDS.items()}
+    with _kernel_objective(spark, data_dir) as objective:
+        trials = run_trials(spark, objective, grid_points(axes))
+    return trials.select("trial", *STEPWISE_BOUNDS, F.col("mean_score").alias("mean_auc"), "is_best")
+
+
 def candidate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every untried point of each study by what its trials suggest, and mark the one to try next."""
     points = read_table(spark, data_dir, "search_points").where(is_finite(*BOUNDS))

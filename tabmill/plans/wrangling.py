@@ -7,11 +7,11 @@ from tabmill.functions import arithmetic, text
 from tabmill.functions.logic import exactly_one, first_match, not_in
 from tabmill.functions.missing import finite_or_null, nan_to_null
 from tabmill.operators import joins, ordering, selection
+from tabmill.plans.inputs import ADULT_AGE
 from tabmill.scratch import materialize
 from tabmill.sources.stores import Outputs
 from tabmill.sources.tables import literal_table, read_table
 
-ADULT_AGE = 18
 PORT_NAMES = {"N": "Norhaven", "V": "Velmouth", "Z": "Zarport"}
 INCOME_REQUESTS = ("refused", "high", "refused", "none")
 
@@ -87,8 +87,8 @@ def profile_outer_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     has_passenger, has_profile = F.col("listed").isNotNull(), F.col("profile_id").isNotNull()
     kinds = F.array(F.when(has_passenger, "left"), F.when(has_profile, "right"), F.lit("outer"))
     found_in = first_match([(~has_profile, "passengers"), (~has_passenger, "profiles")], "both").alias("found_in")
-    rows = both.select(F.explode(kinds).alias("join_kind"), "passenger_id", "profile_id", "full_name", "income", found_in)
-    return rows.where(F.col("join_kind").isNotNull())
+    per_kind = both.withColumn("join_kind", F.explode(kinds)).where(F.col("join_kind").isNotNull())
+    return per_kind.select("join_kind", "passenger_id", "profile_id", "full_name", "income", found_in)
 
 
 def class_port_natural_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Folders of raw files, read as numbered lines.
+"""Folders of raw files, read as lines.
 
-Every reader returns ``file_name``, ``line_no`` (from 1) and ``line``, without its LF or CRLF ending.
+Every reader returns ``file_name`` and ``line``, without its LF or CRLF ending. Text is UTF-8.
 """
 
 import gzip
@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabmill.operators.joins import drop_keys, lookup_join
+from tabmill.scratch import checkpoint
 from tabmill.sources import filesystem
 
 Members = Iterator[tuple[str | None, IO[bytes]]]
 
-_ARCHIVE_LINES = "file_name string, member_name string, line_no long, line string, problem string"
-_ARCHIVE_TYPES = (pa.string(), pa.string(), pa.int64(), pa.string(), pa.string())
+_NO_SEPARATOR = "\ufdd0\ufdd1"
+_ARCHIVE_COLUMNS = ("file_name", "member_name", "line", "problem")
 _DAMAGE = (EOFError, OSError, RuntimeError, ValueError, lzma.LZMAError, zipfile.BadZipFile, zlib.error)
 _LINES_PER_BATCH = 5_000
 
@@ -58,19 +59,28 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select(_file_name())
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of UTF-8 text files.
+def read_lines(spark: SparkSession, folder: str, header: bool) -> DataFrame:
+    """The lines of text files, without blank ones and without each file's ``header``. Large files are split."""
+    # Spark's CSV reader knows which split holds a header. With a separator that cannot occur it reads whole lines.
+    lines = spark.read.csv(folder, "value string", sep=_NO_SEPARATOR, quote="", header=header, lineSep="\n")
+    return lines.select(_file_name(), _line())
 
-    A large file is read in several splits. A first scan counts the lines of each split, which tells the second at
-    what number each split starts; the lines themselves are not sorted.
+
+def read_lines_with_mirror(spark: SparkSession, primary: str, mirror: str, header: bool) -> DataFrame:
+    """The lines of the primary folder's files, and of those files that only the mirror has."""
+    only_mirrored = drop_keys(read_lines(spark, mirror, header), list_files(spark, primary))
+    return read_lines(spark, primary, header).unionByName(only_mirrored)
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of text files with their ``line_no`` from 1.
+
+    Counting the lines of each split of a file tells at what number the next starts, so nothing is sorted. The lines
+    are checkpointed first, because a second scan might cut the splits elsewhere if the cluster has changed size.
     """
     split = ["file_name", "_split"]
-    lines = spark.read.text(folder, lineSep="\n").select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_serial"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+    places = F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_serial")
+    lines = checkpoint(spark.read.text(folder, lineSep="\n").select(_file_name(), _line(), *places))
     earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("_serial").alias("first"))
@@ -79,18 +89,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_name", (F.col("_serial") + F.col("_shift")).alias("line_no"), "line")
 
 
-def read_lines_with_mirror(spark: SparkSession, primary: str, mirror: str) -> DataFrame:
-    """The lines of the primary folder's files, and of those files that only the mirror has."""
-    return read_lines(spark, primary).unionByName(drop_keys(read_lines(spark, mirror), list_files(spark, primary)))
-
-
 def read_gzip_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of gzip files; see ``read_zip_lines`` for what happens to a broken one."""
+    """The data lines of headered gzip files; see ``read_zip_lines``."""
     return _read_archives(spark, folder, _gzip_members).drop("member_name")
 
 
 def read_zip_lines(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
-    """The lines of those members of zip archives whose ``member_name`` has the suffix.
+    """The non-empty lines after the header of those members of zip archives whose ``member_name`` has the suffix.
 
     An archive that cannot be unpacked to its end gives none of its lines, but one row with a ``problem``. Archives
     cannot be split, so each is one task's work and must stay under Spark's limit of 2 GB for binary files.
@@ -122,6 +127,10 @@ def _file_name() -> Column:
     return name.alias("file_name")
 
 
+def _line() -> Column:
+    return F.regexp_replace("value", r"\r\z", "").alias("line")
+
+
 def _gzip_members(content: bytes) -> Members:
     with gzip.open(io.BytesIO(content)) as stream:
         yield None, stream
@@ -135,18 +144,18 @@ def _read_archives(spark: SparkSession, folder: str, members: Callable[[bytes],
                 while stream.read(1 << 20):
                     pass
         except _DAMAGE as error:
-            yield name, None, None, None, f"broken archive: {error}"
+            yield name, None, None, f"broken archive: {error}"
             return
         for member, stream in members(content):
-            for number, line in enumerate(stream, 1):
-                yield name, member, number, line.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace"), None
+            for ended in itertools.islice(stream, 1, None):
+                if line := ended.removesuffix(b"\n").removesuffix(b"\r"):
+                    yield name, member, line.decode(errors="replace"), None
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archives = (pair for batch in batches for pair in zip(*batch.columns))
         rows = (row for name, content in archives for row in rows_of(name.as_py(), content.as_py()))
         while chunk := list(itertools.islice(rows, _LINES_PER_BATCH)):
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), _ARCHIVE_TYPES)]
-            yield pa.record_batch(columns, names=["file_name", "member_name", "line_no", "line", "problem"])
+            yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*chunk)], names=_ARCHIVE_COLUMNS)
 
     archives = spark.read.format("binaryFile").load(folder).select(_file_name(), "content")
-    return archives.mapInArrow(unpack, _ARCHIVE_LINES)
+    return archives.mapInArrow(unpack, ", ".join(f"{name} string" for name in _ARCHIVE_COLUMNS))

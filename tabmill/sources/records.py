@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tabmill.functions import arrays, text
 from tabmill.functions.columns import col
-from tabmill.functions.logic import first_match
 from tabmill.sources.stores import Outputs
 
 _CORRUPT = "_corrupt_record"
@@ -36,12 +35,6 @@ class Field:
     parser: Callable[[Column], Column] | None = None
 
 
-def data_lines(lines: DataFrame, header: bool = True) -> DataFrame:
-    """Skip each file's header and the empty lines. Rows that stand for broken archives stay."""
-    is_data = (F.col("line") != "") & (F.col("line_no") > int(header))
-    return lines.where(is_data | F.col("line").isNull())
-
-
 def parse_delimited(lines: DataFrame, fields: Sequence[Field], quoted: bool = False) -> DataFrame:
     """Comma-separated fields, of which empty ones are null. ``quoted`` allows double quotes, doubled inside."""
     if quoted:
@@ -112,5 +105,6 @@ def store_checked(parsed: DataFrame, columns: Sequence[str], outputs: Outputs, n
 
 
 def _with_problem(parsed: DataFrame, checks: Sequence[tuple[Column, str]]) -> DataFrame:
-    found = first_match(checks)
+    # A list, not a chain of branches: with a check per field, the chain compiles to a method too long for the JIT.
+    found = F.get(F.array_compact(F.array(*[F.when(failed, problem) for failed, problem in checks])), 0)
     return parsed.withColumn("problem", F.coalesce("problem", found) if "problem" in parsed.columns else found)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.learners.base import Learner
-from tabmill.operators.joins import stack
-from tabmill.session import run_together
+from tabmill.operators.joins import stack_results
 
 
 def mesh(spark: SparkSession, ranges: Sequence[tuple[float, float]], steps: int) -> DataFrame:
@@ -18,7 +17,9 @@ def mesh(spark: SparkSession, ranges: Sequence[tuple[float, float]], steps: int)
     return points.toDF("key", "steps", "features")
 
 
-def predict_over_mesh(learners: Mapping[str, Learner], examples: DataFrame, points: DataFrame, fit: Column) -> DataFrame:
+def predict_over_mesh(
+    learners: Mapping[str, Learner], examples: DataFrame, points: DataFrame, fit: Column
+) -> DataFrame:
     """Train each ``model`` and add its ``prediction`` to every point.
 
     Every row also has ``n_train``, and the value of the aggregate ``fit`` over the model's training predictions.
@@ -30,4 +31,4 @@ def predict_over_mesh(learners: Mapping[str, Learner], examples: DataFrame, poin
         facts = F.lit(rows).cast("long").alias("n_train"), F.lit(quality).cast("double").alias("fit")
         return model.transform(points).select(*points.columns, "prediction", *facts)
 
-    return stack(dict(zip(learners, run_together(examples.sparkSession, chart, learners.values()))), "model")
+    return stack_results(examples.sparkSession, chart, learners, "model")

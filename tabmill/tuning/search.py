@@ -5,6 +5,7 @@ them in shared passes over the data.
 """
 
 import dataclasses
+import functools
 import itertools
 import statistics
 from collections.abc import Callable, Mapping, Sequence
@@ -14,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.draws import uniform
+from tabmill.learners.base import Learner
+from tabmill.operators.joins import stack_results
+from tabmill.operators.metrics import roc_auc
 from tabmill.sources.stores import Outputs
 from tabmill.sources.tables import literal_table
 from tabmill.tuning.surrogate import ASSESSMENT, Surrogate
+from tabmill.tuning.validation import cross_predict
 
 Point = Mapping[str, float]
 Bounds = Mapping[str, tuple[float, float]]
@@ -39,6 +44,20 @@ def random_points(bounds: Bounds, count: int, seed: int | Sequence[int]) -> list
     return [dict(zip(bounds, values)) for values in draws.tolist()]
 
 
+def cross_validated(make_learner: Callable[[Point], Learner], examples: DataFrame, folds: int) -> Objective:
+    """Any learner as an objective: the held-out ROC areas of the learner that is built from each point."""
+
+    def objective(points: Sequence[Point]) -> list[list[float | None]]:
+        learners = dict(enumerate(map(make_learner, points)))
+        predict = functools.partial(cross_predict, examples=examples, folds=folds)
+        scores = stack_results(examples.sparkSession, predict, learners, "trial")
+        rated = roc_auc(scores, "label", "score", ["trial", "fold"]).collect()
+        areas = {(row["trial"], row["fold"]): row["auc"] for row in rated}
+        return [[areas.get((trial, fold)) for fold in range(folds)] for trial in learners]
+
+    return objective
+
+
 def mean_score(fold_scores: Sequence[float | None]) -> float | None:
     """The mean over the folds that have a score."""
     known = [score for score in fold_scores if score is not None]
@@ -74,6 +93,10 @@ class AdaptiveSearch:
     candidates: int = 100_000
     maximise: bool = True
 
+    def __post_init__(self) -> None:
+        if not any(high - low > 1000 * _SAME_POINT for low, high in self.bounds.values()):
+            raise ValueError("The bounds leave no room to search in; give a tiny parameter as its logarithm.")
+
     def run(self, until: int) -> DataFrame:
         """Go on until the log holds ``until`` trials, and return it. ``run_no`` counts the calls that added any."""
         logged = self.outputs.read_log("trials").orderBy("trial").take(until) if self.outputs.has("trials") else []
@@ -93,12 +116,12 @@ class AdaptiveSearch:
         return self.outputs.read_log("trials")
 
     def beliefs(self, along: str, steps: int = 100) -> DataFrame:
-        """What the surrogate made of one parameter's range before each guided trial, the others at their chosen values."""
+        """What the surrogate made of one parameter's range at each guided trial, with the others as then chosen."""
         trials = [row.asDict() for row in self.outputs.read_log("trials").orderBy("trial").collect()]
         values, rows = np.linspace(*self.bounds[along], steps), []
         for trial in trials:
             if trial["phase"] == "guided" and (surrogate := self._surrogate(trials[: trial["trial"]])):
-                line = np.column_stack([values if name == along else np.full(steps, trial[name]) for name in self.bounds])
+                line = self._coordinates([trial | {along: value} for value in values])
                 curve = np.column_stack([values, *surrogate.assess(line).values()])
                 rows += [(trial["trial"], *cells) for cells in curve.tolist()]
         return literal_table(self.outputs.spark, rows, f"trial int, {along} double, {ASSESSMENT}")
@@ -107,9 +130,9 @@ class AdaptiveSearch:
         scored = [trial for trial in trials if trial["mean_score"] is not None]
         if not scored:
             return None
-        scores = np.array([trial["mean_score"] for trial in scored]) * (1 if self.maximise else -1)
-        extent = max(high - low for low, high in self.bounds.values())
-        return Surrogate.fit(self._coordinates(scored), scores, self.noise, extent * _LENGTH_SCALES)
+        scores = np.array([trial["mean_score"] for trial in scored])
+        lengths = _LENGTH_SCALES * max(high - low for low, high in self.bounds.values())
+        return Surrogate.fit(self._coordinates(scored), scores, self.noise, lengths, 1 if self.maximise else -1)
 
     def _propose(self, trials: list[dict]) -> Point:
         number = len(trials)
@@ -122,7 +145,8 @@ class AdaptiveSearch:
 
     def _most_promising(self, surrogate: Surrogate, number: int) -> Point:
         draws = [
-            uniform(f"{name}:{self.seed}", "id", low=low, high=high).alias(name) for name, (low, high) in self.bounds.items()
+            uniform(f"{name}:{self.seed}", "id", low=low, high=high).alias(name)
+            for name, (low, high) in self.bounds.items()
         ]
         first, tasks = number * self.candidates, max(self.candidates // _CANDIDATES_PER_TASK, 1)
         fresh = self.outputs.spark.range(first, first + self.candidates, numPartitions=tasks).select("id", *draws)

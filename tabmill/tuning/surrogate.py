@@ -1,8 +1,9 @@
-"""Judging untried parameter points by a Gaussian process that is fitted to the tried ones."""
+"""Rating untried parameter points by a Gaussian process that is fitted to the tried ones."""
 
 import dataclasses
 import math
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.arrow import to_matrix, to_vector
+from tabmill.functions.arithmetic import population_deviation
 from tabmill.operators.joins import apply_to_matches, lookup_join
 from tabmill.scratch import checkpoint
 
@@ -19,33 +21,40 @@ MOST_TRIED_POINTS = 10_000
 _KERNEL_CELLS_AT_ONCE = 1_000_000
 
 
+class ScoreSummary(NamedTuple):
+    """What scores are standardised by, the best of them, and whether higher (1) or lower (-1) is better."""
+
+    mean: float
+    spread: float
+    best: float
+    direction: int = 1
+
+
 @dataclasses.dataclass(frozen=True)
 class Surrogate:
-    """A zero-mean process with a Matern 3/2 kernel, over scores that were standardised by ``mean`` and ``spread``."""
+    """A zero-mean process with a Matern 3/2 kernel over standardised scores."""
 
     points: np.ndarray
     length: float
     whitener: np.ndarray
     whitened_scores: np.ndarray
-    mean: float
-    spread: float
-    best: float
+    summary: ScoreSummary
 
     @classmethod
-    def fit(cls, points: np.ndarray, scores: np.ndarray, noise: float, lengths: Sequence[float]) -> "Surrogate":
+    def fit(cls, points: np.ndarray, scores: np.ndarray, noise: float, lengths: np.ndarray, direction: int) -> Self:
         """Condition on trials, with the one of the kernel's length scales under which they are most likely."""
-        summary = scores.mean(), scores.std() if scores.min() < scores.max() else 1.0, scores.max()
-        fitted = [cls.condition(points, scores, np.full(len(scores), noise), length, *summary) for length in lengths]
+        spread = scores.std() if scores.min() < scores.max() else 1.0
+        summary = ScoreSummary(scores.mean(), spread, direction * (direction * scores).max(), direction)
+        fitted = [cls.condition(points, scores, np.full(len(scores), noise), length, summary) for length in lengths]
         return max(fitted, key=cls.log_likelihood)
 
     @classmethod
     def condition(
-        cls, points: np.ndarray, scores: np.ndarray, noise: np.ndarray, length: float, *summary: float
-    ) -> "Surrogate":
-        """Condition on scores that each have their own noise variance, given their mean, spread and best."""
-        mean, spread, _ = summary
+        cls, points: np.ndarray, scores: np.ndarray, noise: np.ndarray, length: float, summary: ScoreSummary
+    ) -> Self:
+        """Condition on scores that each have their own noise variance."""
         whitener = np.linalg.inv(np.linalg.cholesky(_matern(points, points, length) + np.diag(noise)))
-        return cls(points, length, whitener, whitener @ ((scores - mean) / spread), *summary)
+        return cls(points, length, whitener, whitener @ ((scores - summary.mean) / summary.spread), summary)
 
     def log_likelihood(self) -> float:
         """How well the kernel explains the trials, up to a constant."""
@@ -55,7 +64,7 @@ class Surrogate:
         """Posterior mean, deviation and 95% band in score units, and the expected improvement on the best score."""
         pieces = math.ceil(len(candidates) * len(self.points) / _KERNEL_CELLS_AT_ONCE)
         mu, sigma = np.concatenate([self._posterior(part) for part in np.array_split(candidates, pieces)], axis=1)
-        lead = mu - self.best
+        lead = self.summary.direction * (mu - self.summary.best)
         z = np.divide(lead, sigma, out=np.zeros_like(lead), where=sigma > 0)
         below = 0.5 * np.frompyfunc(math.erfc, 1, 1)(-z / math.sqrt(2)).astype(float)
         expected = lead * below + sigma * np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
@@ -70,12 +79,14 @@ class Surrogate:
         def assessed(points: pa.Array) -> pa.Array:
             return pa.record_batch(self.assess(to_matrix(points))).to_struct_array()
 
-        return candidates.withColumn("_verdict", assessed(F.array(*coordinates))).select(*candidates.columns, "_verdict.*")
+        rated = candidates.withColumn("_assessment", assessed(F.array(*coordinates)))
+        return rated.select(*candidates.columns, "_assessment.*")
 
     def _posterior(self, candidates: np.ndarray) -> np.ndarray:
         explained = _matern(candidates, self.points, self.length) @ self.whitener.T
         variance = np.maximum(1.0 - (explained * explained).sum(axis=1), 0.0)
-        return np.array([self.mean + self.spread * (explained @ self.whitened_scores), self.spread * np.sqrt(variance)])
+        mean, spread, *_ = self.summary
+        return np.array([mean + spread * (explained @ self.whitened_scores), spread * np.sqrt(variance)])
 
 
 def assess_studies(trials: DataFrame, candidates: DataFrame, noise: float, length: float = 1.0) -> DataFrame:
@@ -85,7 +96,7 @@ def assess_studies(trials: DataFrame, candidates: DataFrame, noise: float, lengt
     shared out over as many tasks as they need. Its tried points must meet in one matrix, so their number is checked.
     """
     score = F.col("score")
-    spread = F.when(F.min(score) < F.max(score), F.stddev_pop(score)).otherwise(1.0)
+    spread = population_deviation(score, if_constant=1.0)
     studies = trials.groupBy("study").agg(F.array(F.avg(score), spread, F.max(score)).alias("summary"))
     tried = checkpoint(trials.groupBy("study", "point").agg(F.avg(score).alias("score"), F.count("*").alias("repeats")))
     if not tried.groupBy("study").count().where(F.col("count") > MOST_TRIED_POINTS).isEmpty():
@@ -94,7 +105,8 @@ def assess_studies(trials: DataFrame, candidates: DataFrame, noise: float, lengt
     def assess(asked: pa.Table, known: pa.Table) -> pa.Table:
         points, scores = to_matrix(known["point"]), to_vector(known["score"])
         order, noises = np.lexsort(points.T), noise / to_vector(known["repeats"])
-        fitted = Surrogate.condition(points[order], scores[order], noises[order], length, *known["summary"][0].as_py())
+        summary = ScoreSummary(*known["summary"][0].as_py())
+        fitted = Surrogate.condition(points[order], scores[order], noises[order], length, summary)
         return pa.table({"key": asked["key"], "study": asked["study"], **fitted.assess(to_matrix(asked["point"]))})
 
     known = lookup_join(tried, studies, ["study"])

@@ -66,7 +66,8 @@ def test_a_saved_pipeline_treats_new_rows_like_the_original(people, table, tmp_p
     Pipeline(stages=stages).fit(people).save(str(tmp_path / "model"))
     new = table([(7, "F", None), (8, "X", "low")], people.schema)
     result = PipelineModel.load(str(tmp_path / "model")).transform(new)
-    assert rows(result.select("id", "income", "seen", "flag_names", "flags", "width", "hot_positions", "hot_names")) == [
+    columns = ["id", "income", "seen", "flag_names", "flags", "width", "hot_positions", "hot_names"]
+    assert rows(result.select(columns)) == [
         (7, None, 1, ["sex"], [False], 6, [0], ["sex_F"]),
         (8, 1, None, ["sex"], [False], 6, [4], ["income_low"]),
     ]

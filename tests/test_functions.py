@@ -67,7 +67,8 @@ def test_splitting_text(evaluate, table):
 
 
 def test_parsing_is_strict(evaluate):
-    assert evaluate(text.parse_whole("x", "int"), ["-3", "3.0", " 3", "3\n", "9999999999"], "string") == [-3, *[None] * 4]
+    wholes = ["-3", "3.0", " 3", "3\n", "9999999999"]
+    assert evaluate(text.parse_whole("x", "int"), wholes, "string") == [-3, None, None, None, None]
     assert evaluate(text.parse_decimal("x"), ["+.5e1", "5.", "NaN", "1d", "."], "string") == [5, 5, None, None, None]
     times = ["10.03.2024 02:30:00", "29.02.2023 00:00:00", "01.01.2024 23:59:60", "2024-01-01 00:00:00"]
     expected = [datetime.datetime(2024, 3, 10, 2, 30), None, None, None]
@@ -122,8 +123,8 @@ def test_map_overrides_win_even_when_null(evaluate):
 @pytest.mark.parametrize("include_lowest", [False, True])
 def test_bands_match_pandas(evaluate, include_lowest):
     values, edges = [-1.0, 0.0, 0.5, 10.0, 10.5, 20.0, 21.0, math.nan], [0, 10, 20]
-    codes = pd.cut(values, edges, include_lowest=include_lowest).codes
-    assert evaluate(band("x", edges, include_lowest)["band"], values, "double") == [c if c >= 0 else None for c in codes]
+    codes = [code if code >= 0 else None for code in pd.cut(values, edges, include_lowest=include_lowest).codes]
+    assert evaluate(band("x", edges, include_lowest)["band"], values, "double") == codes
 
 
 def test_draws_are_uniform_and_independent(spark):

@@ -35,7 +35,10 @@ def test_sums_cover_every_row_through_a_tree_of_merges(spark):
 
 @pytest.mark.parametrize(
     ("loss", "formula"),
-    [(LOGISTIC, lambda margin: np.logaddexp(0, -margin)), (SQUARED_HINGE, lambda margin: np.maximum(1 - margin, 0) ** 2)],
+    [
+        (LOGISTIC, lambda margin: np.logaddexp(0, -margin)),
+        (SQUARED_HINGE, lambda margin: np.maximum(1 - margin, 0) ** 2),
+    ],
 )
 def test_every_linear_model_reaches_its_own_optimum(spark, loss, formula):
     fits = [Fit(c, held_out=fold) for c in (0.01, 100) for fold in (0, 1, None)]
@@ -53,7 +56,8 @@ def test_every_linear_model_reaches_its_own_optimum(spark, loss, formula):
 
 def test_both_logistic_learners_agree(spark):
     data = examples(spark, FEATURES[:, :2], LABELS)
-    tuned, plain = (frame(learner.fit(data).transform(data), "key") for learner in (TunedLogistic([0.5]), mllib.logistic(0.5)))
+    learners = TunedLogistic([0.5]), mllib.logistic(0.5)
+    tuned, plain = (frame(learner.fit(data).transform(data), "key") for learner in learners)
     np.testing.assert_allclose(tuned["score"], plain["score"], atol=1e-5)
 
 
@@ -92,7 +96,8 @@ def test_bayes_has_no_opinion_on_constant_features(spark):
 
 
 def test_ridge_on_compact_windows_matches_numpy_on_written_out_ones(table):
-    series = table([("s", pos, a, b) for pos, (a, b, _) in enumerate(FEATURES)], "name string, pos long, a double, b double")
+    cells = [("s", pos, a, b) for pos, (a, b, _) in enumerate(FEATURES)]
+    series = table(cells, "name string, pos long, a double, b double")
     split = F.when(F.col("start_pos") < 300, "train").otherwise("valid").alias("split")
     columns = ["start_pos", split, F.col("targets")[0].alias("target")]
     windows = cut_windows(series, ["name"], ["a", "b"], "a", WindowShape(3, 7, step=3), columns, stretch=50)
@@ -114,8 +119,9 @@ def test_a_vertical_cloud_gets_a_flat_line(table):
 def assert_gradients_match_differences(network, weights, inputs, labels):
     def loss():
         outputs = network.outputs(weights, inputs)
-        misses = -np.log(outputs[range(len(labels)), labels]) if network.classifies else (outputs[:, 0] - labels) ** 2 / 2
-        return misses.mean()
+        if network.classifies:
+            return -np.log(outputs[range(len(labels)), labels]).mean()
+        return np.square(outputs[:, 0] - labels).mean() / 2
 
     rng = np.random.default_rng(1)
     weights = [array + rng.normal(0, 0.05, array.shape) for array in weights]
@@ -132,7 +138,8 @@ def test_dense_gradients(network):
 
 def test_backbone_gradients(spark, data_dir):
     weights = TunableBackbone.initial_weights(StoredNetwork.load(read_table(spark, data_dir, "digit_model")), 3)
-    assert_gradients_match_differences(TunableBackbone(), weights, np.random.default_rng(2).random((3, 2352)), LABELS[:3])
+    noise = np.random.default_rng(2).random((3, 28 * 28 * 3))
+    assert_gradients_match_differences(TunableBackbone(), weights, noise, LABELS[:3])
 
 
 def test_training_goes_on_from_saved_weights_and_ignores_validation_labels(spark):

@@ -24,7 +24,8 @@ def load(spark, data_dir, tmp_path):
     """Run a loader over files given as ``{name: bytes}``; returns its rows and its output folder."""
 
     def run(job, dataset, primary, mirror=None):
-        copies = [(site, *file) for site, files in (("primary", primary), ("mirror", mirror or {})) for file in files.items()]
+        sites = {"primary": primary, "mirror": mirror or {}}
+        copies = [(site, *file) for site, files in sites.items() for file in files.items()]
         write_table(tmp_path, "landing_files", data_dir, [(n, dataset, *copy) for n, copy in enumerate(copies)])
         return rows(job(spark, str(tmp_path), str(tmp_path / "out put"))), Outputs(spark, str(tmp_path / "out put"))
 
@@ -40,12 +41,12 @@ def zipped(members):
 
 
 def bad_lines(outputs):
-    return rows(outputs.read("quarantine").select("file_name", "line_no"))
+    return rows(outputs.read("quarantine").select("file_name", "line"))
 
 
 def test_csv_quoting_fallback_and_quarantine(load):
     lines = [
-        "﻿header",
+        "\ufeffheader",
         '1,1,3,"Doe, Mr. ""Jo""", male ,2e1,0,0,"",7.5,,N',
         "",
         "2,1,3,short",
@@ -64,7 +65,7 @@ def test_csv_quoting_fallback_and_quarantine(load):
             ("b.csv", 9, *[None] * 11),
             ("c.csv.gz", 9, *[None] * 11),
         ]
-    assert bad_lines(outputs) == [("_a b%20+é.csv", number) for number in (4, 5, 6, 7)]
+    assert bad_lines(outputs) == [("_a b%20+é.csv", line) for line in sorted(lines[3:])]
     assert rows(outputs.read("lost_files")) == [("lost.csv",)]
 
 
@@ -81,16 +82,18 @@ def test_json_records(load):
     ]
     result, outputs = load(loading.passenger_json_load, "passenger_json", {"a": "\n".join(lines).encode()})
     assert result == [("a", 1, None, None, "Aé\n", None, 3.0, None, None, None, None, "", None)]
-    assert bad_lines(outputs) == [("a", number) for number in range(2, 8)]
+    assert bad_lines(outputs) == [("a", line) for line in sorted(lines[1:-1])]
 
 
 def test_a_broken_gzip_file_gives_no_rows_and_spares_the_others(load):
     good = "2024-03-10 02:30:00,1,2,,1.5,10,1.2,3\r\n"
-    whole = gzip.compress(f"h\n{good}{good}2024-02-30 10:00:00,1,2,1,1,1,1,1\n,1,2,1,1,1,1,1\n".encode())
+    bad = [",1,2,1,1,1,1,1", "2024-02-30 10:00:00,1,2,1,1,1,1,1"]
+    whole = gzip.compress("\n".join(["h", good, good, *bad]).encode())
     files = {"AB.1.csv.gz": whole, "CUT.2.csv.gz": whole[:-4], "RAW.3.csv.gz": b"plain", "NONE.4.csv.gz": None}
     result, outputs = load(loading.bar_gzip_load, "bar_gzip", files)
     assert result == [("AB.1.csv.gz", "AB", datetime(2024, 3, 10, 2, 30), 1, 2, None, 1.5, 10, 1.2, 3)] * 2
-    assert bad_lines(outputs) == [("AB.1.csv.gz", 4), ("AB.1.csv.gz", 5), ("CUT.2.csv.gz", None), ("RAW.3.csv.gz", None)]
+    broken = [("CUT.2.csv.gz", None), ("RAW.3.csv.gz", None)]
+    assert bad_lines(outputs) == [("AB.1.csv.gz", line) for line in bad] + broken
 
 
 def test_zipped_weather(load):
@@ -99,7 +102,7 @@ def test_zipped_weather(load):
     files = {"ok.zip": archive, "checksum.zip": archive.replace(b"damage here", b"damage HERE")}
     result, outputs = load(loading.weather_zip_load, "weather_zip", files)
     assert result == [("ok.zip", "x/a.csv", datetime(2024, 1, 2, 10), None, None, *[1.5] * 12)]
-    assert bad_lines(outputs) == [("checksum.zip", None), ("ok.zip", 3)]
+    assert bad_lines(outputs) == [("checksum.zip", None), ("ok.zip", f"{line},1")]
 
 
 def test_zipped_pictures(load):
@@ -114,17 +117,18 @@ def test_numeric_text(load):
     content = b"# title\r\n\r\n 1\t-2.5e1  # note\r\n1 n/a\n \t\n.5\n.5"
     result, outputs = load(loading.numeric_text_load, "matrix_text", {"m.txt": content})
     assert result == [("m.txt", 3, [1, -25]), ("m.txt", 6, [0.5]), ("m.txt", 7, [0.5])]
-    assert bad_lines(outputs) == [("m.txt", 4)]
+    assert bad_lines(outputs) == [("m.txt", "1 n/a")]
 
 
 def test_no_files_at_all(load):
     assert load(loading.bar_gzip_load, "bar_gzip", {})[0] == load(loading.numeric_text_load, "matrix_text", {})[0] == []
 
 
-def test_line_numbers_continue_across_splits(spark, setting, tmp_path):
+def test_headers_and_line_numbers_are_per_file_not_per_split(spark, setting, tmp_path):
     (tmp_path / "long.txt").write_text("".join(f"{number}\n" for number in range(1, 3001)))
     setting("spark.sql.files.maxPartitionBytes", "1000")
-    lines = folders.read_lines(spark, str(tmp_path))
+    assert rows(folders.read_lines(spark, str(tmp_path), header=True).selectExpr("int(line)")) == [*zip(range(2, 3001))]
+    lines = folders.read_numbered_lines(spark, str(tmp_path))
     assert lines.rdd.getNumPartitions() > 5
     assert rows(lines) == [("long.txt", number, str(number)) for number in range(1, 3001)]
 

@@ -50,7 +50,8 @@ def test_approximate_areas_of_the_score_log(spark, odd_dir):
     groups = run_sql(sql_definition("_usable_scores"), odd_dir).to_pandas().groupby(["model_name", "stage"])
     assert result["n_positive"].tolist() == groups["survived"].sum().tolist()
     for key, scores in groups:
-        exact = pairwise_auc(scores["survived"], scores["probability"]) if scores["survived"].nunique() > 1 else math.nan
+        labels = scores["survived"]
+        exact = pairwise_auc(labels, scores["probability"]) if labels.nunique() > 1 else math.nan
         assert result.loc[key, "auc"] == pytest.approx(exact, abs=0.002, nan_ok=True)
 
 
@@ -74,7 +75,7 @@ def test_confusion_matrix_lists_empty_cells(table):
 
 @pytest.mark.parametrize("most_rows", [len(LABELS), 10**12])
 def test_areas_of_parcelled_scores_are_exact_at_any_size(table, most_rows):
-    parcels = [(name, LABELS[part::3].tolist(), scores[part::3].tolist()) for name, scores in SCORES.items() for part in range(3)]
+    parcels = [(name, list(LABELS[part::3]), list(SCORES[name][part::3])) for name in SCORES for part in range(3)]
     listed = table([*parcels, ("lonely", [1], [0.5])], "model string, labels array<int>, scores array<double>")
     areas = dict(metrics.roc_auc_of_lists(listed, ["model"], most_rows).collect())
     assert areas.pop("lonely") is None

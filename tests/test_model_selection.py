@@ -25,7 +25,8 @@ def optimal_probabilities(features, labels, classes):
         p, x = chances[known][:, free], design[known]
         gradient = (p - (labels[known, None] == free)).T @ x + penalty * weights[free]
         bend = p[:, :, None] * (np.eye(len(free)) - p[:, None])
-        hessian = np.einsum("rab,ri,rj->aibj", bend, x, x).reshape(gradient.size, -1) + np.diag(np.tile(penalty, len(free)))
+        hessian = np.einsum("rab,ri,rj->aibj", bend, x, x).reshape(gradient.size, -1)
+        hessian += np.diag(np.tile(penalty, len(free)))
         weights[free] -= np.linalg.solve(hessian, gradient.ravel()).reshape(gradient.shape)
     return chances
 
@@ -45,14 +46,16 @@ def test_the_saved_survival_model_is_optimal_and_scores_a_lone_passenger_alike(s
     labels = prepared["survived"].where(prepared["survived"] < 2).to_numpy()
     expected = optimal_probabilities(prepared[SCALED_FEATURES].to_numpy(), labels, 2)
     np.testing.assert_allclose(scores, expected[prepared["survived"].isna(), 1], atol=1e-6)
-    alone = read_table(spark, odd_dir, "passengers").where(F.col("passenger_id") == int(scores.index[0])).drop("survived")
+    raw = read_table(spark, odd_dir, "passengers").drop("survived")
+    alone = raw.where(F.col("passenger_id") == int(scores.index[0]))
     assert survival.score_passengers(str(tmp_path), alone).first()["probability"] == scores.iloc[0]
 
 
 def test_three_survival_models(spark, data_dir):
     result = frame(survival.survival_model_comparison(spark, data_dir), "model")
     labelled = given(data_dir, "passengers")["survived"].count()
-    assert set(result["n_valid"]) == {math.ceil(labelled / 5)} and set(result["n_train"] + result["n_valid"]) == {labelled}
+    assert set(result["n_valid"]) == {math.ceil(labelled / 5)}
+    assert set(result["n_train"] + result["n_valid"]) == {labelled}
     assert (result["valid_accuracy"][["knn", "logistic", "tree"]] > [0.7, 0.7, 0.65]).all()
     assert list(result.index[result["is_best"]]) == [result["valid_accuracy"].idxmax()]
     assert result["train_accuracy"].idxmax() == "tree"
@@ -65,7 +68,14 @@ def test_engineered_features_beat_raw_numbers(spark, data_dir, tmp_path):
     assert stored.loc["numeric"].index.equals(stored.loc["engineered"].index)
     for name, tests in stored.groupby("feature_set"):
         areas = [pairwise_auc(tests["survived"], tests[score]) for score in ("prediction", "probability")]
-        assert result.loc[name, ["n_test", "label_auc", "probability_auc"]].tolist() == pytest.approx([len(tests), *areas])
+        assert result.loc[name, ["label_auc", "probability_auc"]].tolist() == pytest.approx(areas)
+        assert result.loc[name, "n_test"] == len(tests)
+
+
+def test_each_feature_idea_changes_the_model_and_none_spoils_it(spark, data_dir):
+    result = frame(survival.feature_idea_scores(spark, data_dir), "feature_set")
+    assert len(result) == 6 and result["log_loss"].is_unique and result["n_test"].nunique() == 1
+    assert (result["probability_auc"] > 0.78).all()
 
 
 def test_deep_forests_overfit(spark, data_dir):

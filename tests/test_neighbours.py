@@ -30,12 +30,14 @@ def lattice():
 
 
 def test_exact_neighbours_with_ties_copies_outliers_and_a_crowded_cell(spark, lattice):
-    np.testing.assert_array_equal(search(spark, *lattice, NearestNeighbours(5, rows_per_task=100)), brute_force(*lattice, 5))
+    found = search(spark, *lattice, NearestNeighbours(5, rows_per_task=100))
+    np.testing.assert_array_equal(found, brute_force(*lattice, 5))
 
 
 def test_exact_neighbours_when_boxes_outgrow_a_task(spark, lattice, monkeypatch):
     monkeypatch.setattr(neighbours, "_LARGEST_SAMPLE_CELLS", 200)
-    np.testing.assert_array_equal(search(spark, *lattice, NearestNeighbours(3, rows_per_task=200)), brute_force(*lattice, 3))
+    found = search(spark, *lattice, NearestNeighbours(3, rows_per_task=200))
+    np.testing.assert_array_equal(found, brute_force(*lattice, 3))
 
 
 def test_fewer_points_than_neighbours(spark):

@@ -15,12 +15,12 @@ from tests.compare import frame, given
 
 def whole_pictures(folder):
     pixels = given(folder, "digit_images")["pixels"].dropna()
-    return {key: values.reshape(28, 28) for key, values in pixels.items() if len(values) == np.isfinite(values).sum() == 784}
+    return {key: flat.reshape(28, 28) for key, flat in pixels.items() if len(flat) == np.isfinite(flat).sum() == 784}
 
 
 def pooled_map(picture, unit):
     response = unit.bias + sum(
-        unit.weights[3 * i + j] * picture[i : i + 26, j : j + 26] / 255 for i, j in itertools.product(range(3), repeat=2)
+        unit.weights[3 * i + j] * picture[i : i + 26, j : j + 26] / 255 for i in range(3) for j in range(3)
     )
     return np.maximum(response, 0).reshape(13, 2, 13, 2).max(axis=(1, 3)).ravel()
 
@@ -41,7 +41,8 @@ def test_feature_maps_and_predictions(spark, odd_dir):
 
 def test_absent_units_and_weights_count_as_zero(table):
     units = [(1, "conv", 3, 0.5, [None, 1.0]), (2, "dense", 4, 0.0, [0.0, 0.0, 0.0, 2.0]), (3, "conv", 32, 9.0, [1.0])]
-    network = StoredNetwork.load(table(units, "unit_id long, layer string, unit_no int, bias double, weights array<double>"))
+    schema = "unit_id long, layer string, unit_no int, bias double, weights array<double>"
+    network = StoredNetwork.load(table(units, schema))
     white = table([(1, [255] * 784)], "image_id long, pixels array<int>")
     assert network.feature_maps(white, "image_id").collect() == [(1, 3, [1.5] * 169)]
     assert network.transform(white).first()[2:] == (4, pytest.approx(math.exp(3) / (9 + math.exp(3))))
@@ -62,7 +63,8 @@ def test_augmented_pixels_follow_their_draws(spark, odd_dir):
 
 
 def test_draws_change_with_the_epoch_and_with_nothing_else(spark, odd_dir):
-    first, again, later = (frame(pictures.image_augment(spark, odd_dir, epoch=e), "image_id")["angle"] for e in (0, 0, 1))
+    runs = [pictures.image_augment(spark, odd_dir, epoch=epoch) for epoch in (0, 0, 1)]
+    first, again, later = (frame(run, "image_id")["angle"] for run in runs)
     assert first.equals(again) and (first != later).all()
 
 
@@ -71,7 +73,7 @@ def test_networks_recognise_held_out_digits(spark, data_dir, tmp_path, job):
     result = frame(job(spark, data_dir, str(tmp_path)), "image_id")
     tests, others = result[result["split"] == "test"], result[result["split"] != "test"]
     assert len(tests) == len(result) // 10
-    assert (others["split"] == "valid").tolist() == [rank < math.ceil(len(others) / 10) for rank in range(len(others))][::-1]
+    assert others[others["split"] == "valid"].equals(others.tail(math.ceil(len(others) / 10)))
     assert (tests["digit"] == tests["predicted"]).mean() > 0.8
     assert frame(Outputs(spark, str(tmp_path)).read("confusion"))["n_images"].sum() == len(tests)
 

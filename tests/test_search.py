@@ -6,10 +6,11 @@ import statistics
 import numpy as np
 import pytest
 
+from tabmill.learners import mllib
 from tabmill.plans import searches
 from tabmill.sources.stores import Outputs
-from tabmill.tuning.search import AdaptiveSearch, run_trials
-from tests.compare import frame, given
+from tabmill.tuning.search import AdaptiveSearch, cross_validated, grid_points, run_trials
+from tests.compare import examples, frame, given, pairwise_auc
 
 
 def bowl(points):
@@ -43,6 +44,21 @@ def test_the_first_of_the_best_trials_wins(spark):
     assert [(row.mean_score, row.is_best) for row in trials.collect()] == [(None, False), (0.6, True), (0.6, False)]
 
 
+def test_any_learner_can_be_searched(spark):
+    rng = np.random.default_rng(0)
+    x, folds = rng.normal(size=(200, 1)), np.arange(200) % 2
+    labels = (x[:, 0] + rng.normal(size=200) > 0).astype(int)
+    objective = cross_validated(lambda point: mllib.logistic(point["c"]), examples(spark, x, labels, fold=folds), 2)
+    areas = [pairwise_auc(labels[folds == fold], x[folds == fold, 0]) for fold in (0, 1)]
+    assert objective(grid_points({"c": [0.1, 1.0]})) == [pytest.approx(areas)] * 2
+
+
+def test_a_weak_penalty_lets_a_wide_kernel_fit_better(spark, data_dir):
+    curve = frame(searches.svm_penalty_curve(spark, data_dir), "log_c")["mean_auc"]
+    np.testing.assert_allclose(curve.index, np.linspace(-4, 10, 20))
+    assert 0.72 < curve[-4] < curve[10] < 0.9
+
+
 def test_a_resumed_search_equals_an_uninterrupted_one_and_finds_the_minimum(spark, tmp_path):
     calls = []
 
