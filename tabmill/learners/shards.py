@@ -93,7 +93,7 @@ def sum_over_partitions(
     ``cells`` they are said to have.
     """
     partials = df.mapInArrow(lambda batches: _as_partial(reduce(batches)), _PARTIALS)
-    width = partitions or 2 * shuffle_width(df.sparkSession)
+    width = partitions or 2 * shuffle_width(df)
     fetched = min(max(_FETCHED_CELLS // cells, 1), _FAN_IN) if partitions else 1
     while width > fetched:
         width = math.ceil(width / _FAN_IN)

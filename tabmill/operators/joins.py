@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.columns import col
 from tabmill.scratch import materialize
-from tabmill.session import Item, run_together, shuffle_width
+from tabmill.session import Item, fits_broadcast, run_together, shuffle_width, widest_shuffle
 from tabmill.sources.tables import literal_table
 
 SALT = "_salt"
@@ -23,12 +23,6 @@ ROWS_PER_SALT = 100_000
 _MAX_SALTED_KEYS = 2_000
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size bound for ``df`` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def salt_hot_keys(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
 ) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +36,7 @@ def salt_hot_keys(
     commonest = counts.where(F.col("_salts") > rows_per_salt).orderBy(F.desc("_salts")).take(_MAX_SALTED_KEYS)
     if not commonest:
         return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
-    widest = 4 * shuffle_width(spark)
+    widest = 4 * widest_shuffle(spark)
     salts = [(*row[:-1], min(math.ceil(row[-1] / rows_per_salt), widest)) for row in commonest]
     hot = F.broadcast(literal_table(spark, salts, counts.schema))
     count = F.coalesce("_salts", F.lit(1))
@@ -74,7 +68,7 @@ def apply_to_matches(
 
     # Fresh aliases keep Spark from confusing the columns of two sides that stem from one table.
     partners = partners.select(*[col(name).alias(name) for name in partners.columns])
-    width = shuffle_width(rows.sparkSession)
+    width = max(shuffle_width(rows), shuffle_width(partners))
     first, second = (side.repartition(width, *keys).groupBy(*keys) for side in (rows, partners))
     return first.cogroup(second).applyInArrow(call, schema)
 

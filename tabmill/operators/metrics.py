@@ -97,7 +97,7 @@ def roc_auc(
     """
     means, groups = means or {}, [col(name) for name in by]
     tallies = _tally(df, label, score, by, means)
-    width = shuffle_width(df.sparkSession)
+    width = shuffle_width(df)
     ranges = tallies.repartitionByRange(width, *groups, "_score").withColumn("_range", F.spark_partition_id())
     per_range = _count_wins(ranges.repartitionById(width, "_range"), [*by, "_range"], "_score", list(means))
     return _areas(_count_wins(per_range, by, "_range", list(means)), by, list(means))

@@ -57,7 +57,7 @@ def _ordered_blocks(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str
     marks = {_BLOCK: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
     if not by:
         marks[_WHOLE] = F.lit(True)
-    ranges = df.repartitionByRange(shuffle_width(df.sparkSession), *keys)
+    ranges = df.repartitionByRange(shuffle_width(df), *keys)
     return checkpoint(ranges.sortWithinPartitions(*keys).withColumns(marks)), [*by] or [_WHOLE]
 
 
@@ -99,5 +99,5 @@ def _with_running(
     in_block = Window.partitionBy(*map(col, groups), _BLOCK).orderBy(_SERIAL)
     own = total(_VALUE).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     running = F.when(F.col(_VALUE).isNotNull(), F.coalesce(combine(F.col("_carried"), own), own))
-    numbered = _numbered(blocks, summary, groups, "pos", None).repartitionById(shuffle_width(df.sparkSession), _BLOCK)
+    numbered = _numbered(blocks, summary, groups, "pos", None).repartitionById(shuffle_width(df), _BLOCK)
     return numbered.withColumn(name, running).drop(_WHOLE, _BLOCK, _SERIAL, _VALUE, "_carried")

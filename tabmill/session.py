@@ -1,4 +1,4 @@
-"""Creating a session, and reading the settings that size a job."""
+"""Creating a session, and sizing work to its cluster and settings."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 Item, Result = TypeVar("Item"), TypeVar("Result")
 
 _CONCURRENT_JOBS = 12
+_INPUT_BYTES_PER_PARTITION = 4 << 20
 
 
 def open_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -23,9 +24,25 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for a shuffle that feeds heavy work and so must not be coalesced by its byte size."""
-    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+def widest_shuffle(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or its cores if they are more."""
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def shuffle_width(df: DataFrame) -> int:
+    """Partitions for a shuffle that feeds heavy work: at least one per core, and more as the inputs grow.
+
+    Left to itself, Spark would merge such partitions by their bytes alone.
+    """
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return min(max(size // _INPUT_BYTES_PER_PARTITION, core_count(df.sparkSession)), widest_shuffle(df.sparkSession))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the planner's size bound for ``df`` is within the session's broadcast threshold."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.functions.logic import holds
-from tabmill.session import shuffle_width, use_all_cores
+from tabmill.session import core_count, use_all_cores
 from tabmill.sources import filesystem
 from tabmill.sources.stores import Outputs
 
@@ -56,7 +56,7 @@ def replay(table: DataFrame, arrival: str, outputs: Outputs, consume: Callable[[
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Keep state on disk and in as many partitions as suit the cluster, unless the session has chosen otherwise."""
     defaults = {
-        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+        "spark.sql.shuffle.partitions": str(core_count(spark)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
