@@ -14,10 +14,11 @@ from tests import odd_rows
 def spark():
     """A session that keeps small shuffles in several partitions, in a zone with daylight saving time."""
     session = open_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

@@ -120,6 +120,12 @@ def test_numeric_text(load):
     assert bad_lines(outputs) == [("m.txt", "1 n/a")]
 
 
+def test_a_folder_can_be_loaded_without_the_landing_table(spark, tmp_path):
+    (tmp_path / "primary").mkdir()
+    (tmp_path / "primary" / "100% + more.txt").write_text("1 2")
+    assert rows(loading.numeric_text_load(spark, "unused", landing=str(tmp_path))) == [("100% + more.txt", 1, [1, 2])]
+
+
 def test_no_files_at_all(load):
     assert load(loading.bar_gzip_load, "bar_gzip", {})[0] == load(loading.numeric_text_load, "matrix_text", {})[0] == []
 
@@ -176,5 +182,5 @@ def test_a_database_read_is_whole_however_it_is_divided(spark, table):
     source = table([(-(2**62), " a "), (1, None), (2, ""), (2**62, "é"), (None, "x")], "id long, word string")
     with embedded_database(spark) as database:
         database.write(source, "words")
-        for options in ({}, {"partitions": 3, "bounds": (0, 9)}):
-            assert rows(database.read(spark, "words", "id", **options)) == rows(source)
+        assert rows(loading.extract_database_table(spark, database, "words", "id")) == rows(source)
+        assert rows(database.read(spark, "words", "id", partitions=3, bounds=(0, 9))) == rows(source)
