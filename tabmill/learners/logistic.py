@@ -42,7 +42,7 @@ class TunedLogistic:
     def fit(self, examples: DataFrame) -> TunedLogisticModel:
         candidates, folds = sorted(self.candidates), self.folds
         fits = [Fit(c, held_out=fold) for fold in [*range(folds), None] for c in candidates]
-        with ExampleShards(with_folds(examples.select("key", "features", "label"), "key", folds, ["label"])) as shards:
+        with ExampleShards(with_folds(examples.select("key", "features", "label"), "key", folds, "label")) as shards:
             if not shards.rows:
                 return TunedLogisticModel(candidates[0], [], 0.0)
             models = fit_linear(shards, fits, [with_intercept], LOGISTIC, folds, tolerance=1e-12)

@@ -30,11 +30,13 @@ class SoftmaxLayer:
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per class seen in training, with its ``intercept`` and ``weights``."""
-        rows = [(int(label), 0.0, []) for label in self.model.classes] if self.model else []
-        for fitted in self.model.fitted if self.model else []:
-            intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
-            rows = zip(map(int, self.model.classes), intercepts.tolist(), weights.tolist())
-        return literal_table(spark, rows, "label int, intercept double, weights array<double>")
+        classes = [int(label) for label in self.model.classes] if self.model else []
+        intercepts, weights = [0.0], [[]]
+        if len(classes) > 1:
+            (fitted,) = self.model.fitted
+            intercepts, weights = fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist()
+        schema = "label int, intercept double, weights array<double>"
+        return literal_table(spark, zip(classes, intercepts, weights), schema)
 
 
 def fit_softmax(examples: DataFrame, size: int, c: float = 1.0) -> SoftmaxLayer:

@@ -4,17 +4,31 @@ Spark's ``percentile`` gathers all distinct values of a group in one task. Here
 are summed along a distributed sort, and only the values that sit at a wanted rank are kept.
 """
 
-from collections.abc import Sequence
+import functools
+import operator
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.functions.arithmetic import floor_divide
 from tabmill.functions.columns import ColumnLike, col
+from tabmill.functions.logic import first_match
 from tabmill.functions.missing import finite_or_null, nan_to_null
 from tabmill.operators.joins import lookup_join
 from tabmill.operators.ordering import with_running_sum
 
+_HISTOGRAM_BITS = 10
+
+
+class _Span(NamedTuple):
+    """A range of values that occur, and how many rows lie below it."""
+
+    low: int
+    high: int
+    below: int
+
 
 def quantiles_of_counts(counts: DataFrame, parts: int, by: Sequence[str]) -> DataFrame:
     """Cut each group's values into equally frequent parts.
@@ -55,3 +69,32 @@ def equal_width_edges(df: DataFrame, value: ColumnLike, bands: int) -> list[floa
     if low is None:
         return []
     return [low + index * (high - low) / bands for index in range(bands)] + [float(high)]
+
+
+def order_statistics(df: DataFrame, value: ColumnLike, ranks_of: Callable[[int], Sequence[int]]) -> list[int | None]:
+    """The whole numbers at a few ranks from 0, which ``ranks_of(row count)`` names; None beyond the last row.
+
+    Each scan counts a histogram of fixed size over the ranges that hold the ranks, which narrows them a
+    thousandfold. No row is shuffled, and no column takes more than seven such scans.
+    """
+    values = df.select(col(value).alias("value")).dropna()
+    rows, low, high = values.agg(F.count("*"), F.min("value"), F.max("value")).first()
+    ranks = ranks_of(rows)
+    spans = {rank: _Span(low, high, 0) for rank in ranks if rank < rows}
+    while wide := sorted({span for span in spans.values() if span.low < span.high}):
+        finer = [*_subdivided(values, wide), *set(spans.values()).difference(wide)]
+        spans = {rank: max(span for span in finer if span.below <= rank) for rank in spans}
+    return [spans[rank].low if rank in spans else None for rank in ranks]
+
+
+def _subdivided(values: DataFrame, spans: list[_Span]) -> list[_Span]:
+    inside = [F.col("value").between(span.low, span.high) for span in spans]
+    shifts = [max((span.high - span.low).bit_length() - _HISTOGRAM_BITS, 0) for span in spans]
+    span_no = first_match(list(zip(inside, range(len(spans)))))
+    bucket = first_match([(test, F.shiftright("value", shift)) for test, shift in zip(inside, shifts)])
+    histogram = values.where(functools.reduce(operator.or_, inside)).groupBy(span_no, bucket)
+    below, finer = [span.below for span in spans], []
+    for index, _, low, high, count in sorted(histogram.agg(F.min("value"), F.max("value"), F.count("*")).collect()):
+        finer.append(_Span(low, high, below[index]))
+        below[index] += count
+    return finer

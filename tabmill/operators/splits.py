@@ -1,9 +1,13 @@
 """Test sets, samples and folds of exact size.
 
-Random choices order the rows by a seeded hash of their key, so they are the same for any row order and cluster size.
+Rows are not sorted or moved for these. A few scans of the key column find the keys at which one part ends and the
+next begins, and each row then compares itself with those. Random choices use a seeded hash of the key in place of
+the key, so they are the same for any row order and cluster size. Keys must be unique.
 """
 
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -11,31 +15,42 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.columns import ColumnLike, col
 from tabmill.functions.draws import shuffle_key, uniform
+from tabmill.functions.logic import first_match
 from tabmill.operators.ordering import with_position
+from tabmill.operators.quantiles import order_statistics
+from tabmill.session import run_together
 
-_PLACE, _ROWS = "_place", "_rows"
+MAX_STRATA = 100
 
 
-def share_of(rows: ColumnLike, share: float, rounding: str) -> Column:
-    """``share * rows`` rounded ``up``, ``down`` or to the ``nearest`` (halves to even), free of binary rounding."""
+def share_of(rows: int, share: float) -> Fraction:
+    """``share * rows`` without binary rounding, so that 7% of 100 does not round up to 8."""
     if not 0 <= share <= 1:
         raise ValueError(f"A share lies between 0 and 1, not at {share}.")
-    fraction = Fraction(share).limit_denominator(1_000_000)
-    exact = col(rows).cast("decimal(19, 0)") * fraction.numerator / fraction.denominator
-    return {"up": F.ceil, "down": F.floor, "nearest": F.bround}[rounding](exact).cast("long")
+    return rows * Fraction(share).limit_denominator(1_000_000)
 
 
-def flag_leading(
-    df: DataFrame, order: Sequence[ColumnLike], share: float, rounding: str, name: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Flag a share of each group's rows, taken from the start of an order."""
-    numbered = with_position(df, order, by, _PLACE, _ROWS)
-    return numbered.withColumn(name, F.col(_PLACE) < share_of(_ROWS, share, rounding)).drop(_PLACE, _ROWS)
+def fold_sizes(rows: int, folds: int) -> list[int]:
+    """Near-equal sizes, the first ``rows mod folds`` of them one larger."""
+    return [rows // folds + (fold < rows % folds) for fold in range(folds)]
+
+
+def part_number(df: DataFrame, order: ColumnLike, sizes_of: Callable[[int], Sequence[int]]) -> Column:
+    """Cut the rows, by a rising whole number, into consecutive parts of ``sizes_of(row count)`` and a rest."""
+    starts = order_statistics(df, order, lambda rows: list(itertools.accumulate(sizes_of(rows))))
+    return sum([(col(order) >= start).cast("int") for start in starts if start is not None], F.lit(0))
+
+
+def in_sample(
+    df: DataFrame, key: str, share: float, seed: int | str, rounding: Callable[[Fraction], int] = math.floor
+) -> Column:
+    """Whether a row is among an exact share of the rows, drawn without replacement."""
+    return part_number(df, shuffle_key(seed, key), lambda rows: [rounding(share_of(rows, share))]) == 0
 
 
-def flag_sample(df: DataFrame, key: str, share: float, seed: int | str, name: str, rounding: str = "down") -> DataFrame:
-    """Flag an exact share of the rows, drawn without replacement."""
-    return flag_leading(df, [shuffle_key(f"{name}:{seed}", key), key], share, rounding, name)
+def among_newest(df: DataFrame, key: str, share: float) -> Column:
+    """Whether a row is among the ``ceil(share * rows)`` with the highest whole-number keys."""
+    return part_number(df, key, lambda rows: [rows - math.ceil(share_of(rows, share))]) == 1
 
 
 def with_holdout(
@@ -43,35 +58,42 @@ def with_holdout(
 ) -> DataFrame:
     """Add ``split``: ``held`` for a random ``ceil(share * rows)`` rows and ``train`` for the rest.
 
-    With ``exact=False`` every row decides for itself, which needs no shuffle and meets the share only on average.
+    With ``exact=False`` every row decides for itself, which needs no scan and meets the share only on average.
     """
-    if exact:
-        flagged = flag_sample(df, key, share, seed, "split", "up")
-    else:
-        flagged = df.withColumn("split", uniform(f"split:{seed}", key) < share)
-    return flagged.withColumn("split", F.when(F.col("split"), held).otherwise("train"))
-
-
-def with_time_split(
-    df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], share: float, rounding: str
-) -> DataFrame:
-    """Let the leading share of each series train. Adds ``pos``, ``n_rows``, ``n_train`` and ``split``."""
-    numbered = with_position(df, order, by, "pos", "n_rows").withColumn("n_train", share_of("n_rows", share, rounding))
-    return numbered.withColumn("split", F.when(F.col("pos") < F.col("n_train"), "train").otherwise("valid"))
+    seed = f"split:{seed}"
+    is_held = in_sample(df, key, share, seed, math.ceil) if exact else uniform(seed, key) < share
+    return df.withColumn("split", F.when(is_held, held).otherwise("train"))
 
 
 def with_folds(
-    df: DataFrame, key: str, folds: int, within: Sequence[str] = (), seed: int | str | None = None, name: str = "fold"
+    df: DataFrame, key: str, folds: int, stratify: str | None = None, seed: int | str | None = None, name: str = "fold"
 ) -> DataFrame:
-    """Cut the rows into contiguous folds numbered from 0, the first ``rows mod folds`` of them one row larger.
+    """Cut the rows into contiguous folds numbered from 0, the larger ones first.
 
-    The order is that of ``key``, or a random one given a ``seed``. ``within`` cuts each group separately: name the
-    label there for stratified folds.
+    The order is that of a whole-number ``key``, or a random one given a ``seed``. With ``stratify`` the rows of
+    each value of that column are cut separately.
     """
-    order = [key] if seed is None else [shuffle_key(f"fold:{seed}", key), key]
-    place, rows = F.col(_PLACE), F.col(_ROWS)
-    small, large_folds = F.call_function("div", rows, F.lit(folds)), rows % folds
-    fold = F.when(place < large_folds * (small + 1), F.call_function("div", place, small + 1)).otherwise(
-        F.call_function("div", place - large_folds, F.greatest(small, F.lit(1)))
-    )
-    return with_position(df, order, within, _PLACE, _ROWS).withColumn(name, fold.cast("int")).drop(_PLACE, _ROWS)
+    order = key if seed is None else shuffle_key(f"fold:{seed}", key)
+
+    def fold_among(chosen: Column) -> tuple[Column, Column]:
+        return chosen, part_number(df.where(chosen), order, lambda rows: fold_sizes(rows, folds))
+
+    values = df.select(col(stratify)).distinct().take(MAX_STRATA + 1) if stratify else []
+    if len(values) > MAX_STRATA:
+        raise ValueError(f"Folds can be stratified by at most {MAX_STRATA} values.")
+    strata = [col(stratify).eqNullSafe(value) for (value,) in values] or [F.lit(True)]
+    return df.withColumn(name, first_match(run_together(df.sparkSession, fold_among, strata)))
+
+
+def with_time_split(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnLike],
+    share: float,
+    rounding: Callable[[Column], Column] = F.floor,
+) -> DataFrame:
+    """Number each of many series and let its leading share train. Adds ``pos``, ``n_rows``, ``n_train``, ``split``."""
+    fraction = share_of(1, share)
+    n_train = rounding(F.col("n_rows") * fraction.numerator / fraction.denominator)
+    numbered = with_position(df, order, by, "pos", "n_rows").withColumn("n_train", n_train.cast("long"))
+    return numbered.withColumn("split", F.when(F.col("pos") < F.col("n_train"), "train").otherwise("valid"))

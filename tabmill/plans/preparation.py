@@ -137,16 +137,16 @@ def holdout_split(
 ) -> DataFrame:
     """Draw a test set and, independently, a sample, both of exact size. Each split is stored in its own folder."""
     prepared = read_table(spark, data_dir, "prepared_passengers")
-    held_out = splits.with_holdout(prepared, "passenger_id", test_share, seed)
-    drawn = splits.flag_sample(held_out, "passenger_id", sample_share, seed, "in_sample")
-    stored, rows = Outputs(spark, out_dir).write("passengers", drawn, split_by="split"), F.lit(prepared.count())
+    sampled = splits.in_sample(prepared, "passenger_id", sample_share, f"in_sample:{seed}")
+    drawn = splits.with_holdout(prepared, "passenger_id", test_share, seed).withColumn("in_sample", sampled)
+    stored, rows = Outputs(spark, out_dir).write("passengers", drawn, split_by="split"), prepared.count()
     return stored.select(
         "passenger_id",
         "survived",
         "split",
         "in_sample",
-        splits.share_of(rows, test_share, "up").alias("n_test"),
-        splits.share_of(rows, sample_share, "down").alias("n_sample"),
+        F.lit(math.ceil(splits.share_of(rows, test_share))).cast("long").alias("n_test"),
+        F.lit(math.floor(splits.share_of(rows, sample_share))).cast("long").alias("n_sample"),
     )
 
 
@@ -154,7 +154,7 @@ def fold_assignment(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     """Each row's place among five contiguous, three stratified and five shuffled cross-validation folds."""
     rows = read_table(spark, data_dir, "prepared_passengers").select("passenger_id", "survived")
     rows = splits.with_folds(rows, "passenger_id", 5, name="plain_fold")
-    rows = splits.with_folds(rows, "passenger_id", 3, within=["survived"], name="stratified_fold")
+    rows = splits.with_folds(rows, "passenger_id", 3, stratify="survived", name="stratified_fold")
     return splits.with_folds(rows.drop("survived"), "passenger_id", 5, seed=seed, name="shuffled_fold")
 
 

@@ -11,8 +11,7 @@ from tabmill.learners.network import DenseNetwork, EarlyStopping, Trainer, Weigh
 from tabmill.learners.shards import ExampleShards
 from tabmill.learners.softmax import fit_softmax
 from tabmill.operators import images, metrics
-from tabmill.operators.joins import lookup_join
-from tabmill.operators.splits import flag_leading, flag_sample
+from tabmill.operators.splits import among_newest, in_sample
 from tabmill.plans.inputs import DIGITS, SEED, digit_pictures
 from tabmill.scratch import materialize
 from tabmill.sources.stores import Outputs
@@ -51,15 +50,14 @@ def digit_backbone_finetune(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def digit_augmented_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the dense network on pictures that are distorted afresh in each epoch; return its test confusion matrix."""
-    outputs, pictures = Outputs(spark, out_dir), digit_pictures(spark, data_dir)
-    examples = _examples(pictures, _with_test_flag(pictures), 1)
+    outputs, examples = Outputs(spark, out_dir), _examples(digit_pictures(spark, data_dir), 1, valid_share=0)
     trainer = Trainer(PIXEL_NETWORK, SEED, rate=3e-3, decay=0.95, distort=images.distort_at_random)
     weights = PIXEL_NETWORK.initial_weights(SEED)
-    with _shards(examples, F.lit(True), 1) as shards:
+    with _shards(examples, 1) as shards:
         for epoch in trainer.epochs(shards, weights, EPOCHS):
             weights = epoch.weights
     outputs.save_weights("model", weights)
-    test = examples.where(F.col("tests")).withColumn("split", F.lit("test"))
+    test = examples.where(F.col("split") == "test")
     predictions = outputs.write("test_predictions", _predict(test, trainer, weights))
     return _confusion(predictions).withColumn("n_test", F.lit(predictions.count()).cast("long"))
 
@@ -70,10 +68,8 @@ def digit_embedding_classify(spark: SparkSession, data_dir: str, out_dir: str |
     The newest tenth of the labelled pictures is kept back. Stores the ``layer`` and its ``validation`` scores.
     """
     outputs, embedded = Outputs(spark, out_dir), _embedded(spark, data_dir)
-    ids = embedded.where(_has_label()).select("key")
-    newest = flag_leading(ids, [F.desc("key")], HELD_OUT_SHARE, "up", "validates")
-    split = first_match([(F.col("validates"), "valid"), (~F.col("validates"), "train")], "unlabelled")
-    examples = materialize(embedded.join(newest, "key", "left").withColumn("split", split))
+    newest = among_newest(embedded.where(_has_label()), "key", HELD_OUT_SHARE)
+    examples = embedded.withColumn("split", first_match([(~_has_label(), "unlabelled"), (newest, "valid")], "train"))
     layer = fit_softmax(examples.where(F.col("split") == "train"), DIGITS)
     outputs.write("layer", layer.as_table(spark))
 
@@ -108,31 +104,30 @@ def _embedded(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.select("image_id", "embedding", "digit", "digit").toDF("key", "features", "label", "digit")
 
 
-def _with_test_flag(pictures: DataFrame) -> DataFrame:
-    """The usable pictures' ids. Splits are drawn on these alone, so that no pixel is sorted."""
-    ids = pictures.where(images.is_whole() & _has_label()).select("image_id")
-    return flag_sample(ids, "image_id", HELD_OUT_SHARE, SEED, "tests")
-
-
-def _examples(pictures: DataFrame, chosen: DataFrame, channels: int) -> DataFrame:
-    brightest = images.brightest_pixel(pictures.where(images.is_whole() & _has_label()))
-    usable = lookup_join(pictures, chosen, ["image_id"], "inner")
-    scaled = usable.withColumn("features", images.scaled_pixels(brightest, channels))
-    return scaled.withColumnsRenamed({"image_id": "key", "digit": "label"})
+def _examples(pictures: DataFrame, channels: int, valid_share: float) -> DataFrame:
+    """The usable pictures with scaled ``features`` and their ``split``: a random tenth tests, the newest validate."""
+    usable = pictures.where(images.is_whole() & _has_label())
+    facts = materialize(usable.select("image_id", F.array_max("pixels").alias("brightest")))
+    tests = in_sample(facts, "image_id", HELD_OUT_SHARE, f"tests:{SEED}")
+    validates = among_newest(facts.where(~tests), "image_id", valid_share)
+    return usable.select(
+        F.col("image_id").alias("key"),
+        images.scaled_pixels(facts.agg(F.max("brightest")).first()[0], channels).alias("features"),
+        F.col("digit").alias("label"),
+        first_match([(tests, "test"), (validates, "valid")], "train").alias("split"),
+    )
 
 
-def _shards(examples: DataFrame, trains: Column, channels: int) -> ExampleShards:
-    untested = examples.where(~F.col("tests")).select("key", "features", "label", trains.alias("trains"))
-    return ExampleShards(untested, grain=100, width=images.PIXELS * channels)
+def _shards(examples: DataFrame, channels: int) -> ExampleShards:
+    untested = examples.where(F.col("split") != "test").withColumn("trains", F.col("split") == "train")
+    return ExampleShards(untested.drop("split"), grain=100, width=images.PIXELS * channels)
 
 
 def _train_with_validation(
     pictures: DataFrame, trainer: Trainer, weights: Weights, channels: int, outputs: Outputs
 ) -> DataFrame:
-    flags = flag_leading(_with_test_flag(pictures), [F.desc("image_id")], HELD_OUT_SHARE, "up", "validates", ["tests"])
-    split = first_match([(F.col("tests"), "test"), (F.col("validates"), "valid")], "train")
-    examples, stopping = _examples(pictures, flags.withColumn("split", split), channels), EarlyStopping(PATIENCE)
-    with _shards(examples, ~F.col("validates"), channels) as shards:
+    examples, stopping = _examples(pictures, channels, HELD_OUT_SHARE), EarlyStopping(PATIENCE)
+    with _shards(examples, channels) as shards:
         for epoch in trainer.epochs(shards, weights, EPOCHS):
             if stopping.improves(epoch.valid_error):
                 weights = epoch.weights

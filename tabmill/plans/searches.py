@@ -99,5 +99,5 @@ def candidate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kernel_objective(spark: SparkSession, data_dir: str) -> KernelCrossValidation:
-    stratified = with_folds(prepared_examples(spark, data_dir), "key", FOLDS, within=["label"])
-    return KernelCrossValidation(materialize(stratified), FOLDS)
+    stratified = with_folds(prepared_examples(spark, data_dir), "key", FOLDS, stratify="label")
+    return KernelCrossValidation(stratified, FOLDS)

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tabmill.learners.base import Learner
 from tabmill.operators.joins import stack_results
 
+_POINTS_PER_TASK = 100_000
+
 
 def mesh(spark: SparkSession, ranges: Sequence[tuple[float, float]], steps: int) -> DataFrame:
     """Evenly spaced points with a ``key``, their ``steps`` along each axis from 0, and coordinates as ``features``."""
     indices = [(F.floor(F.col("id") / steps**axis) % steps).cast("int") for axis in range(len(ranges))]
     coordinates = [low + (high - low) * index / (steps - 1) for (low, high), index in zip(ranges, indices)]
-    points = spark.range(steps ** len(ranges)).select("id", F.array(*indices), F.array(*coordinates))
-    return points.toDF("key", "steps", "features")
+    count = steps ** len(ranges)
+    points = spark.range(count, numPartitions=1 + count // _POINTS_PER_TASK)
+    return points.select("id", F.array(*indices), F.array(*coordinates)).toDF("key", "steps", "features")
 
 
 def predict_over_mesh(

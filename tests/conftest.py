@@ -14,7 +14,7 @@ from tests import odd_rows
 def spark():
     """A session that keeps small shuffles in several partitions, in a zone with daylight saving time."""
     session = open_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "6g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from tabmill.operators import aggregates, gaps, joins, ordering, profiling, selection, splits
 from tabmill.operators.correlation import correlation_matrix
-from tabmill.operators.quantiles import equal_width_edges, quantile_edges
+from tabmill.operators.quantiles import equal_width_edges, order_statistics, quantile_edges
 from tabmill.operators.sequences import WindowShape, cut_windows
 from tests.compare import frame, rows
 
@@ -162,8 +162,18 @@ def test_folds_are_contiguous_with_the_larger_first(spark, count, sizes):
 
 
 def test_shares_are_free_of_binary_rounding(spark):
-    sizes = [splits.share_of(F.lit(n), share, how) for n, share, how in [(100, 0.07, "up"), (100, 0.29, "down")]]
-    assert spark.range(1).select(*sizes, splits.share_of(F.lit(5), 0.5, "nearest")).first() == (7, 29, 2)
+    ids = spark.range(100)
+    assert ids.where(splits.in_sample(ids, "id", 0.29, seed=1)).count() == 29
+    assert rows(ids.where(splits.among_newest(ids, "id", 0.07))) == [(key,) for key in range(93, 100)]
+    assert splits.with_time_split(ids, [], ["id"], 0.29).first()["n_train"] == 29
+    assert splits.with_time_split(spark.range(5), [], ["id"], 0.5, F.bround).first()["n_train"] == 2
+
+
+def test_order_statistics_of_clustered_repeated_and_extreme_values(table):
+    values = sorted([-(2**63), 2**63 - 1, *[7] * 500, *range(-50, 50), *[2**40 + 3**power for power in range(30)]])
+    ranks = [0, 1, 300, len(values) - 20, len(values) - 1]
+    column = table([(value,) for value in [None, *values]], "x long")
+    assert order_statistics(column, "x", lambda count: [*ranks, count]) == [*[values[rank] for rank in ranks], None]
 
 
 def test_a_holdout_depends_on_the_seed_alone(spark):

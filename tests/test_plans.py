@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabmill.operators import bars, metrics, ordering, profiling, splits
 from tabmill.plans import wrangling
@@ -23,7 +22,7 @@ def whole_plans(setting):
     "operator",
     [
         lambda df: ordering.with_running_sum(df, "age", "total", ["passenger_id"]),
-        lambda df: splits.with_folds(df, "passenger_id", 3, within=["survived"]),
+        lambda df: splits.with_time_split(df, ["sex"], ["passenger_id"], 0.8),
         lambda df: metrics.roc_auc(df, "survived", "fare", ["sex"]),
         lambda df: profiling.describe(df.select("age", "sex")),
     ],
@@ -45,5 +44,6 @@ def test_all_frequencies_share_one_scan_and_aggregate_before_each_shuffle(spark,
     assert len(re.findall(r"Exchange .*\n.*Aggregate", text)) == text.count("Exchange") == 3
 
 
-def test_an_inexact_holdout_needs_no_shuffle(spark):
-    assert "Exchange" not in plan(splits.with_holdout(spark.range(9), "id", 0.2, 1, exact=False).select(F.col("split")))
+def test_exact_splits_and_folds_move_no_rows(spark):
+    held_out = splits.with_holdout(spark.range(99), "id", 0.2, seed=1)
+    assert "Exchange" not in plan(splits.with_folds(held_out, "id", 3, stratify="split", seed=1))
