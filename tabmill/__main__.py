@@ -17,8 +17,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(sorted(jobs))
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
 
     if args.command == "run":
