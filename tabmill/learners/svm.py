@@ -118,8 +118,11 @@ class SupportVectorRegressor:
     epsilon: float = 0.1
     degree: int = 1
 
-    def fit(self, examples: DataFrame) -> SupportVectorRegressorModel:
-        names = [f"_x{index}" for index in range(len(examples.first()["features"]))]
+    def fit(self, examples: DataFrame) -> SupportVectorRegressorModel | Untrained:
+        example = examples.first()
+        if example is None:
+            return Untrained()
+        names = [f"_x{index}" for index in range(len(example["features"]))]
         rows = examples.withColumn("_target", F.col("label"))
         scaler = ColumnScaler(inputCols=[*names, "_target"]).fit(_as_columns(rows, names))
         terms = _standard_terms(rows, scaler, self.degree).select("key", "terms", "_target", F.lit(0))

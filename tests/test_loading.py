@@ -1,5 +1,6 @@
 """Loading raw files and database tables. The files here, broken ones included, are made up for the tests."""
 
+import contextlib
 import csv
 import gzip
 import io
@@ -170,6 +171,45 @@ def test_landed_json_files_equal_a_plain_python_reading(spark, data_dir):
     assert Counter(rows(loading.passenger_json_load(spark, data_dir))) == Counter(expected)
 
 
+def landed_fields(data_dir, dataset, members):
+    """The fields of every data line of the archives that ``members`` can unpack, after their file and member name."""
+    for file in given(data_dir, "landing_files").query(f"dataset == '{dataset}'").dropna().itertuples():
+        with contextlib.suppress(EOFError, zipfile.BadZipFile):
+            for member, content in members(file.file_bytes).items():
+                yield from [(file.file_name, member, line.split(",")) for line in content.decode().splitlines()[1:]]
+
+
+def csv_members(content):
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    return {name: archive.read(name) for name in archive.namelist() if name.endswith(".csv")}
+
+
+def test_landed_gzip_files_equal_a_plain_python_reading(spark, data_dir):
+    parsers = [datetime.fromisoformat, float, float, float, float, int, float, int]
+    lines = landed_fields(data_dir, "bar_gzip", lambda content: {None: gzip.decompress(content)})
+    expected = [(name, name.split(".")[0], *values) for name, _, fields in lines if (values := typed(fields, parsers))]
+    assert Counter(rows(loading.bar_gzip_load(spark, data_dir))) == Counter(expected)
+
+
+def test_landed_weather_archives_equal_a_plain_python_reading(spark, data_dir):
+    parsers = [lambda moment: datetime.strptime(moment, "%d.%m.%Y %H:%M:%S"), *[float] * 14]
+    expected = [
+        (name, member, *[None if value == -9999 else value for value in values])
+        for name, member, fields in landed_fields(data_dir, "weather_zip", csv_members)
+        if (values := typed(fields, parsers))
+    ]
+    assert Counter(rows(loading.weather_zip_load(spark, data_dir))) == Counter(expected)
+
+
+def test_landed_picture_archives_equal_a_plain_python_reading(spark, data_dir):
+    expected = [
+        (name, values[0], values[1:])
+        for name, _, fields in landed_fields(data_dir, "digit_zip", csv_members)
+        if (values := typed(fields, [int] * 785)) and values[0] < 10 and set(values) <= set(range(256))
+    ]
+    assert rows(loading.digit_zip_load(spark, data_dir)) == sorted(expected)
+
+
 def test_csv_types_are_inferred_at_the_first_location_that_exists(spark, tmp_path):
     (tmp_path / "t.csv.gz").write_bytes(gzip.compress(b'id,name,fare\n1,"a ""b"", c",2.5\n'))
     places = [str(tmp_path / "absent.csv"), str(tmp_path / "t.csv.gz")]
