@@ -53,7 +53,7 @@ class Surrogate:
         cls, points: np.ndarray, scores: np.ndarray, noise: np.ndarray, length: float, summary: ScoreSummary
     ) -> Self:
         """Condition on scores that each have their own noise variance."""
-        whitener = np.linalg.inv(np.linalg.cholesky(_matern(points, points, length) + np.diag(noise)))
+        whitener = _invert_lower(np.linalg.cholesky(_matern(points, points, length) + np.diag(noise)))
         return cls(points, length, whitener, whitener @ ((scores - summary.mean) / summary.spread), summary)
 
     def log_likelihood(self) -> float:
@@ -113,6 +113,15 @@ def assess_studies(trials: DataFrame, candidates: DataFrame, noise: float, lengt
     return apply_to_matches(candidates, known, ["study"], assess, f"key long, study long, {ASSESSMENT}")
 
 
+def _invert_lower(triangle: np.ndarray) -> np.ndarray:
+    """Invert by halves. A large general inverse can hang in OpenBLAS's threaded LU once the process has forked."""
+    half = len(triangle) // 2
+    if half < 32:
+        return np.linalg.inv(triangle)
+    top, bottom = _invert_lower(triangle[:half, :half]), _invert_lower(triangle[half:, half:])
+    return np.block([[top, triangle[:half, half:]], [-bottom @ triangle[half:, :half] @ top, bottom]])
+
+
 def _matern(first: np.ndarray, second: np.ndarray, length: float) -> np.ndarray:
     squares = sum(np.square(one[:, None] - other) for one, other in zip(first.T, second.T))
     reach = np.sqrt(3.0 * squares) / length

@@ -10,6 +10,7 @@ from tabmill.learners import mllib
 from tabmill.plans import searches
 from tabmill.sources.stores import Outputs
 from tabmill.tuning.search import AdaptiveSearch, cross_validated, grid_points, run_trials
+from tabmill.tuning.surrogate import Surrogate
 from tests.compare import examples, frame, given, pairwise_auc
 
 
@@ -30,7 +31,7 @@ def test_candidate_scores_equal_a_textbook_gaussian_process(spark, odd_dir):
             continue
         known, asked = (points[rows][["log_c", "log_gamma"]].to_numpy() for rows in (tried, ~tried))
         scores = points["score"][tried].to_numpy()
-        influence = np.linalg.solve(kernel(known, known) + 1e-5 * np.eye(len(known)), kernel(known, asked))
+        influence = np.linalg.lstsq(kernel(known, known) + 1e-5 * np.eye(len(known)), kernel(known, asked))[0]
         mu = scores.mean() + (scores - scores.mean()) @ influence
         sigma = (scores.std() if np.ptp(scores) else 1) * np.sqrt(1 - (influence * kernel(known, asked)).sum(axis=0))
         gain = [d * normal.cdf(d / s) + s * normal.pdf(d / s) for d, s in zip(mu - scores.max(), sigma)]
@@ -39,6 +40,13 @@ def test_candidate_scores_equal_a_textbook_gaussian_process(spark, odd_dir):
         assert list(found.index[found["is_next"]]) == [found["improvement"].idxmax()]
 
 
+def test_a_surrogate_of_many_trials_passes_through_them():
+    points = np.random.default_rng(0).uniform(-4, 4, (301, 2))
+    scores = np.sin(points).sum(axis=1)
+    fitted = Surrogate.fit(points, scores, 1e-9, np.array([1.0]), direction=1)
+    np.testing.assert_allclose(fitted.assess(points)["mu"], scores, atol=1e-6)
+
+
 def test_the_first_of_the_best_trials_wins(spark):
     trials = run_trials(spark, lambda _: [[None], [0.5, 0.7], [0.6, None]], [{"x": 0.0}, {"x": 1.0}, {"x": 2.0}])
     assert [(row.mean_score, row.is_best) for row in trials.collect()] == [(None, False), (0.6, True), (0.6, False)]
