@@ -3,19 +3,23 @@
 import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabmill.sources import filesystem
 
+Store = Callable[[DataFrame], DataFrame]
+
+_JOB_FOLDER = "tabmill.job.folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="tabmill-")
     if not context.getCheckpointDir():
@@ -23,13 +27,33 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextlib.contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on exit what ``materialize`` and ``fresh_folder`` gave out in the block, so store the result inside it.
+
+    The scope holds for this thread and for the threads that inherit its Spark properties.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_JOB_FOLDER)
+    with filesystem.temporary_folder(spark, _job_folder(spark)) as folder:
+        context.setLocalProperty(_JOB_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_JOB_FOLDER, outer)
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/tabmill/{label}-{uuid.uuid4().hex}"
+    return f"{_job_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, keeping its partitions and their row order."""
+    """Compute ``df`` once and cut its lineage, keeping its partitions and their row order.
+
+    Spark removes the files with the last reference to them if ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    is set, as ``open_session`` does.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -39,11 +63,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return _stored(df, fresh_folder(df.sparkSession, "table"))
 
 
+@contextlib.contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``materialize`` for the steps of one operator; its tables are removed on exit."""
+    with filesystem.temporary_folder(spark, _job_folder(spark)) as folder:
+        yield lambda df: _stored(df, f"{folder}/table-{uuid.uuid4().hex}")
+
+
 @contextlib.contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for a large table that is needed only for a while: its files are removed on exit."""
-    with filesystem.temporary_folder(df.sparkSession, f"{shared_folder(df.sparkSession)}/tabmill") as folder:
-        yield _stored(df, f"{folder}/table")
+    with workspace(df.sparkSession) as store:
+        yield store(df)
+
+
+def _job_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_JOB_FOLDER) or f"{shared_folder(spark)}/tabmill"
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:

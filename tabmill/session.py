@@ -11,11 +11,12 @@ Item, Result = TypeVar("Item"), TypeVar("Result")
 
 _CONCURRENT_JOBS = 12
 _INPUT_BYTES_PER_PARTITION = 4 << 20
+_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 
 def open_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for the command line and the tests; the library itself works with any session."""
-    builder = SparkSession.builder.appName("tabmill").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("tabmill").config(map=_DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

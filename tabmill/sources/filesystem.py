@@ -32,6 +32,13 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    filesystem, location = _locate(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 @contextlib.contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new random name under ``parent``, and remove that folder alone afterwards."""
