@@ -29,16 +29,24 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def tables_root():
+    """The folder that holds the given tables, one folder per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dir(tables_root):
     """The given tables at the smallest scale at which models have something to learn."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(tables_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(tables_root, tmp_path_factory):
     """The smallest given tables with awkward rows added."""
     folder = tmp_path_factory.mktemp("odd")
-    odd_rows.extend_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    odd_rows.extend_tables(os.path.join(tables_root, "sf0.001"), folder)
     return str(folder)
 
 
