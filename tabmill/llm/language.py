@@ -167,7 +167,8 @@ def _label_texts(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
 
     labels = marginals.argmax(axis=0)
     first = np.flatnonzero(_opens(words) | (labels != np.roll(labels, 1)))
-    runs = pa.StructArray.from_arrays([names.take(labels[first]), np.diff(first, append=len(labels))], ["lang", "words"])
+    lengths = np.diff(first, append=len(labels))
+    runs = pa.StructArray.from_arrays([names.take(labels[first]), lengths], ["lang", "words"])
     offsets = np.append(np.searchsorted(first, starts(words.counts)), len(first)).astype(np.int32)
     columns = [names.take(winners), np.minimum(shares.max(axis=0), 1), pa.ListArray.from_arrays(offsets, runs)]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "lang_runs"])

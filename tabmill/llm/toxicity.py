@@ -101,7 +101,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
     def score(texts: pa.Array) -> pa.Array:
         pieces = (_Passages(texts[part]) for part in slices(texts))
-        return pa.array(_toxic_share(np.concatenate([each.worst(each.average(subword_odds)) for each in pieces]) + bias))
+        worst = np.concatenate([passages.worst(passages.average(subword_odds)) for passages in pieces])
+        return pa.array(_toxic_share(worst + bias))
 
     text = F.make_valid_utf8(col(text_col).cast("string"))
     scored = set_aside(use_all_cores(docs), score=F.arrow_udf(score, "double")(text))

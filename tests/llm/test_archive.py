@@ -18,7 +18,8 @@ RECORDS = "serial long, header binary, payload binary"
 def records(table):
     # The pages are made up for the test; one address tries to smuggle in a field.
     pages = [(key, f"https://example.org/{key}", "<p>hot é</p>") for key in range(30)]
-    pages += [(None, None, "<p>hot é</p>"), (31, "x\r\nWARC-Type: fake", None), (32, "", ""), (33, "y", "z" * 6_000_000)]
+    pages += [(None, None, "<p>hot é</p>"), (31, "x\r\nWARC-Type: fake", None)]
+    pages += [(32, "", ""), (33, "y", "z" * 6_000_000)]
     schema = "page_id long, url string, html string, payload int"
     return warc.response_records(table([(*page, 0) for page in [*pages, pages[29]]], schema), "2024-05-01T00:00:00Z")
 

@@ -7,19 +7,21 @@ from tabmill.llm.licences import scan_licences
 from tests.compare import rows
 
 DOCS = "doc_id long, text string"
-MIT, BSD = ((resources.files("tabmill.llm") / f"licence_texts/{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
+TEXTS = resources.files("tabmill.llm") / "licence_texts"
+MIT, BSD = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
 
 
 def test_canonical_forms(table):
     # The holders and the altered licence are made up for the test.
     commented = textwrap.indent(textwrap.fill(MIT.replace("sublicense", "sub-licence").upper(), 50), " * ")
     relisted = BSD.replace("1. ", "(a) ").replace("2. ", "* ").replace("COPYRIGHT HOLDER OR", "COPYRIGHT\nOWNER OR")
+    notices = "Licensed under CC BY-NC 4.0.\n# SPDX-License-Identifier: MIT"
     cases = [
         (f"MIT License\n\n * Copyright (c) 2020 A. Person\n{commented}", ["MIT"], "text"),
         (f"© 1999 Some Group\r\nAll rights reserved.\r\n\r\n{relisted}", ["BSD-3-Clause"], "text"),
         (MIT.replace("free of charge", "for a fee"), [], None),
         ("Intro.\n\nThis work is licenced under the GNU General\nPublic Licence, version 3.", ["GPL-3.0"], "paragraph"),
-        ("filler\n" * 50_000 + "Licensed under CC BY-NC 4.0.\n# SPDX-License-Identifier: MIT", ["CC-BY-NC-4.0", "MIT"], "line"),
+        ("filler\n" * 50_000 + notices, ["CC-BY-NC-4.0", "MIT"], "line"),
         ("It was not released under the MIT License.", [], None),
     ]
     found = scan_licences(table([(key, text) for key, (text, _, _) in enumerate(cases)], DOCS))

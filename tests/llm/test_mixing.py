@@ -47,7 +47,7 @@ def test_blocks_are_equal_and_every_shard_has_its_quotas(table):
 
 
 def test_whole_documents_with_odd_rows_and_clashing_columns(table):
-    texts = [(None, "a b", "up"), (1, "c d", "up"), (1, "c d", "up"), (2, None, "up"), (3, "", None), (4, "e " * 6, "x")]
+    texts = [(None, "a b", "up"), *[(1, "c d", "up")] * 2, (2, None, "up"), (3, "", None), (4, "e " * 6, "x")]
     docs = table([(*row, "mine") for row in texts], f"{DOCS}, size string")
     mixed = mix_documents(docs, Recipe({"up": 1, None: 1}))
     assert mixed.columns == docs.columns

@@ -29,7 +29,8 @@ def test_unseen_misspellings_are_caught_at_the_end_of_a_long_text(table, model):
 
 
 def test_odd_rows_and_clashing_columns(table, model):
-    scored = score_toxicity(table([(text, "old") for text in (None, "", "", "1 2")], "text string, score string"), model)
+    docs = table([(text, "old") for text in (None, "", "", "1 2")], "text string, score string")
+    scored = score_toxicity(docs, model)
     assert scored.columns == ["text", "score", "predicted"] and scored.count() == 4
     [(score, predicted)] = rows(scored.select("score", "predicted").distinct())
     assert 0 < score < 0.5 and predicted == 0
