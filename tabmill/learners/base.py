@@ -2,9 +2,12 @@
 
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabmill.functions.draws import shuffle_key
+
 MAX_CLASSES = 100
 NO_FOLD = -1
 
@@ -36,3 +39,9 @@ def class_counts(examples: DataFrame) -> dict[float, int]:
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"A classifier takes at most {MAX_CLASSES} classes.")
     return dict(sorted(counts))
+
+
+def sample_features(examples: DataFrame, count: int, seed: str) -> np.ndarray:
+    """The features of ``count`` random rows, in random order."""
+    chosen = examples.orderBy(shuffle_key(seed, "key"), "key").limit(count)
+    return np.array([row["features"] for row in chosen.select("features").collect()], float)

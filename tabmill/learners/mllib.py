@@ -8,6 +8,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,6 +22,9 @@ from tabmill.scratch import shared_folder
 from tabmill.session import run_together
 
 DEEPEST_TREE = 30
+# How many bins a tree sees of each feature, unless told otherwise.
+BINS = 128
+_SETTLED = 1e-6
 _VECTOR = "_vector"
 
 
@@ -101,22 +105,31 @@ def logistic_estimator(c: float, rows: int, family: str = "auto") -> LogisticReg
     return LogisticRegression(regParam=1 / (c * rows), standardization=False, family=family, maxIter=500, tol=1e-10)
 
 
+def converged(model: Transformer) -> Transformer:
+    """Pass a fitted model on, unless it is a logistic one whose objective was still falling at its last iteration."""
+    if isinstance(model, LogisticRegressionModel) and model.summary.totalIterations >= model.getMaxIter():
+        *_, before, last = model.summary.objectiveHistory
+        if before - last > _SETTLED * max(before, 1.0):
+            raise RuntimeError("The logistic model did not converge; scale its features or lower c.")
+    return model
+
+
 def logistic(c: float = 1.0, family: str = "auto") -> Classifier:
     """L2 logistic regression; a softmax over all classes if there are more than two."""
     return Classifier(lambda rows: logistic_estimator(c, rows, family))
 
 
-def tree_classifier(max_depth: int = DEEPEST_TREE, bins: int = 128, seed: int = 0) -> Classifier:
+def tree_classifier(max_depth: int = DEEPEST_TREE, bins: int = BINS, seed: int = 0) -> Classifier:
     """An unpruned Gini tree."""
     return Classifier(lambda _: DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins, seed=seed))
 
 
-def forest_classifier(trees: int = 100, max_depth: int = DEEPEST_TREE, bins: int = 32, seed: int = 0) -> Classifier:
+def forest_classifier(trees: int = 100, max_depth: int = DEEPEST_TREE, bins: int = BINS, seed: int = 0) -> Classifier:
     """Bagged Gini trees that try the square root of the number of features at each split."""
     return Classifier(lambda _: RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=bins, seed=seed))
 
 
-def boosted_classifier(trees: int = 100, max_depth: int = 3, bins: int = 128, seed: int = 0) -> Classifier:
+def boosted_classifier(trees: int = 100, max_depth: int = 3, bins: int = BINS, seed: int = 0) -> Classifier:
     """Gradient-boosted trees on the log loss."""
     return Classifier(lambda _: GBTClassifier(maxIter=trees, maxDepth=max_depth, maxBins=bins, seed=seed), True)
 
@@ -126,19 +139,19 @@ def least_squares() -> Regressor:
     return Regressor(LinearRegression(solver="normal"))
 
 
-def tree_regressor(max_depth: int = DEEPEST_TREE, bins: int = 128, seed: int = 0) -> Regressor:
+def tree_regressor(max_depth: int = DEEPEST_TREE, bins: int = BINS, seed: int = 0) -> Regressor:
     """An unpruned variance-reducing tree."""
     return Regressor(DecisionTreeRegressor(maxDepth=max_depth, maxBins=bins, seed=seed))
 
 
-def forest_regressor(trees: int = 100, max_depth: int = DEEPEST_TREE, bins: int = 32, seed: int = 0) -> Regressor:
+def forest_regressor(trees: int = 100, max_depth: int = DEEPEST_TREE, bins: int = BINS, seed: int = 0) -> Regressor:
     """Bagged regression trees that try all features at each split."""
     return Regressor(
         RandomForestRegressor(numTrees=trees, maxDepth=max_depth, maxBins=bins, featureSubsetStrategy="all", seed=seed)
     )
 
 
-def boosted_regressor(trees: int = 100, max_depth: int = 3, bins: int = 128, seed: int = 0) -> Regressor:
+def boosted_regressor(trees: int = 100, max_depth: int = 3, bins: int = BINS, seed: int = 0) -> Regressor:
     """Gradient-boosted trees on the squared error."""
     return Regressor(GBTRegressor(maxIter=trees, maxDepth=max_depth, maxBins=bins, seed=seed))
 
@@ -151,4 +164,4 @@ def _fit(estimator: Estimator, examples: DataFrame, target: Column) -> Transform
     # MLlib's iterative learners cut their own lineage, provided that the context has a checkpoint folder.
     shared_folder(examples.sparkSession)
     training = _with_vector(examples).select(_VECTOR, target.cast("double").alias("label"))
-    return estimator.fit(training, {estimator.featuresCol: _VECTOR})
+    return converged(estimator.fit(training, {estimator.featuresCol: _VECTOR}))

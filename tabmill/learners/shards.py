@@ -22,7 +22,7 @@ Arrays = Sequence[np.ndarray]
 
 _PARTIALS = "source int, arrays binary"
 _FAN_IN = 16
-_FETCHED_CELLS = 250_000
+_FETCHED_CELLS = 4_000_000
 _CELLS_PER_SHARD = 4_000_000
 
 
@@ -34,13 +34,12 @@ class Shards:
     """
 
     def __init__(self, rows: DataFrame, count: int, to_shard: Callable[[pa.RecordBatch], Shard]):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
-                shard = to_shard(pa.concat_batches(batches).sort_by("key"))
-                yield pa.record_batch({"shard": [cloudpickle.dumps(shard)]})
+                yield pack(to_shard(pa.concat_batches(batches).sort_by("key")))
 
         self.count = count
-        self.table = rows.repartition(count, "key").mapInArrow(pack, "shard binary").persist()
+        self.table = rows.repartition(count, "key").mapInArrow(gather, "shard binary").persist()
 
     def __enter__(self) -> Self:
         return self
@@ -54,7 +53,7 @@ class Shards:
 
     def map(self, emit: Callable[[Shard], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that ``emit`` makes of each shard."""
-        return self.table.mapInArrow(lambda batches: (out for shard in unpack(batches) for out in emit(shard)), schema)
+        return map_shards(self.table, emit, schema)
 
 
 class ExampleShards(Shards):
@@ -74,6 +73,16 @@ def shard_count(examples: int, cells: int, grain: int) -> int:
     return math.ceil(max(1, math.sqrt(examples / grain), cells / _CELLS_PER_SHARD))
 
 
+def map_shards(table: DataFrame, emit: Callable[[Shard], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """The rows that ``emit`` makes of each shard of a table of packed shards."""
+    return table.mapInArrow(lambda batches: (out for shard in unpack(batches) for out in emit(shard)), schema)
+
+
+def pack(shard: Shard) -> pa.RecordBatch:
+    """A shard as a row of ``Shards.table``."""
+    return pa.record_batch({"shard": [cloudpickle.dumps(shard)]})
+
+
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     """The shards in a task's part of ``Shards.table``."""
     for batch in batches:

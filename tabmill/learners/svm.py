@@ -4,27 +4,33 @@ import dataclasses
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmill.arrow import to_lists, to_matrix
 from tabmill.features.polynomials import PolynomialTerms
 from tabmill.features.scalers import ColumnScaler, ColumnScalerModel
 from tabmill.functions import arrays
-from tabmill.functions.draws import shuffle_key
-from tabmill.learners.base import Untrained, class_counts
-from tabmill.learners.linear import SQUARED_HINGE, Fit, LinearModels, fit_linear, insensitive_loss, with_intercept
+from tabmill.learners.base import Untrained, class_counts, sample_features
+from tabmill.learners.linear import (
+    MAX_PASSES,
+    SQUARED_HINGE,
+    Fit,
+    LinearModels,
+    fit_linear,
+    insensitive_loss,
+    linear_outputs,
+    with_intercept,
+)
 from tabmill.learners.shards import ExampleShards, Shard
-from tabmill.operators.metrics import roc_auc_of_lists
+from tabmill.operators import curves
+from tabmill.sources.tables import literal_table
 
 LANDMARKS = 64
 
 
 def pick_landmarks(examples: DataFrame, count: int = LANDMARKS, seed: int = 0) -> np.ndarray:
     """The features of a few random rows, around which a kernel is approximated."""
-    chosen = examples.orderBy(shuffle_key(f"landmarks:{seed}", "key"), "key").limit(count)
-    return np.array([row["features"] for row in chosen.select("features").collect()], float)
+    return sample_features(examples, count, f"landmarks:{seed}")
 
 
 class RadialBasis:
@@ -69,21 +75,25 @@ class SupportVectorModel:
         margins = F.col("_margins")
         winner = (margins[0] > 0).cast("int") if len(self.classes) == 2 else arrays.argmax(margins)
         decided = {"prediction": F.get(F.lit(self.classes), winner), "score": arrays.element(margins, -1)}
-        return rows.withColumn("_margins", _outputs(self.margins, "features")).withColumns(decided).drop("_margins")
+        scored = rows.withColumn("_margins", linear_outputs(self.margins, "features"))
+        return scored.withColumns(decided).drop("_margins")
 
 
 @dataclasses.dataclass(frozen=True)
 class SupportVectorClassifier:
-    """A squared-hinge classifier: linear, or with a radial kernel if ``gamma`` is given."""
+    """A squared-hinge classifier: linear, or, given ``gamma``, with a radial kernel around ``landmarks`` rows."""
 
     c: float = 1.0
     gamma: float | None = None
+    landmarks: int = LANDMARKS
 
     def fit(self, examples: DataFrame) -> SupportVectorModel | Untrained:
         classes = list(class_counts(examples))
         if not classes:
             return Untrained()
-        basis = with_intercept if self.gamma is None else RadialBasis(pick_landmarks(examples), self.gamma)
+        basis = with_intercept
+        if self.gamma is not None:
+            basis = RadialBasis(pick_landmarks(examples, self.landmarks), self.gamma, self.landmarks)
         fits = [Fit(self.c, positive=label) for label in (classes[1:] if len(classes) == 2 else classes)]
         with ExampleShards(examples.select("key", "features", "label", F.lit(0).alias("fold"))) as shards:
             return SupportVectorModel(classes, fit_linear(shards, fits, [basis], SQUARED_HINGE))
@@ -107,7 +117,8 @@ class SupportVectorRegressorModel:
     def transform(self, rows: DataFrame) -> DataFrame:
         mean, deviation = (self.scaler.getOrDefault(name)[-1] for name in ("offsets", "spreads"))
         terms = _standard_terms(rows.withColumn("_target", F.lit(0.0)), self.scaler, self.degree)
-        return terms.select(*rows.columns, (mean + deviation * _outputs(self.line, "terms")[0]).alias("prediction"))
+        prediction = mean + deviation * linear_outputs(self.line, "terms")[0]
+        return terms.select(*rows.columns, prediction.alias("prediction"))
 
 
 @dataclasses.dataclass(frozen=True)
@@ -138,9 +149,11 @@ class KernelCrossValidation:
     training rows, so a held-out fold has no influence on its model. Use it as a context manager: it caches the rows.
     """
 
-    def __init__(self, examples: DataFrame, folds: int):
-        self.folds, self.shards = folds, ExampleShards(examples)
-        self.landmarks = [pick_landmarks(examples.where(F.col("fold") != fold)) for fold in range(folds)]
+    def __init__(self, examples: DataFrame, folds: int, landmarks: int = LANDMARKS, max_passes: int = MAX_PASSES):
+        self.folds, self.size, self.max_passes, self.shards = folds, landmarks, max_passes, ExampleShards(examples)
+        self.landmarks = [pick_landmarks(examples.where(F.col("fold") != fold), landmarks) for fold in range(folds)]
+        self.probes = sample_features(examples, curves.probe_count(self.shards.rows), "probes")
+        self._fitted: list[tuple[float, float, int, bool]] = []
 
     def __enter__(self) -> "KernelCrossValidation":
         return self
@@ -152,33 +165,33 @@ class KernelCrossValidation:
         if not all(len(landmarks) for landmarks in self.landmarks):
             return [[None] * self.folds for _ in points]
         folds, widths = range(self.folds), sorted({point["log_gamma"] for point in points})
-        bases = [RadialBasis(self.landmarks[fold], 10.0**width) for width in widths for fold in folds]
+        bases = [RadialBasis(self.landmarks[fold], 10.0**width, self.size) for width in widths for fold in folds]
         fits = [
             Fit(10.0 ** point["log_c"], widths.index(point["log_gamma"]) * self.folds + fold, fold)
             for point in points
             for fold in folds
         ]
-        models = fit_linear(self.shards, fits, bases, SQUARED_HINGE, self.folds)
-
-        def held_out_scores(shard: Shard) -> Iterator[pa.RecordBatch]:
-            for basis in models.bases:
-                chosen = np.flatnonzero(models.basis == basis)
+        models = fit_linear(self.shards, fits, bases, SQUARED_HINGE, self.folds, max_passes=self.max_passes)
+        for point, converged in zip(points, models.converged.reshape(-1, self.folds).tolist()):
+            self._fitted += [(point["log_c"], point["log_gamma"], *outcome) for outcome in enumerate(converged)]
+        # The curves are numbered basis by basis, so that a task computes each basis once.
+        sharing = [np.flatnonzero(models.basis == basis) for basis in models.bases]
+        splitters = [list(map(curves.splitters, models.only(chosen).outputs(self.probes).T)) for chosen in sharing]
+
+        def held_out(shard: Shard) -> Iterator[curves.Scores]:
+            for chosen, cuts in zip(sharing, splitters):
                 rows = shard["fold"] == models.held_out[chosen[0]]
-                scores = to_lists(models.only(chosen).outputs(shard["features"][rows]).T)
-                labels = to_lists(np.tile(shard["label"][rows].astype(np.int8), (len(chosen), 1)))
-                yield pa.record_batch({"fit": chosen, "labels": labels, "scores": scores})
-
-        parcels = self.shards.map(held_out_scores, "fit long, labels array<byte>, scores array<double>")
-        areas = dict(roc_auc_of_lists(parcels, ["fit"], self.shards.rows).collect())
-        return [[areas.get(index * self.folds + fold) for fold in folds] for index in range(len(points))]
-
+                labels, scores = shard["label"][rows], models.only(chosen).outputs(shard["features"][rows]).T
+                yield from (curves.Scores(labels, *model) for model in zip(scores, cuts))
 
-def _outputs(models: LinearModels, features: str) -> Column:
-    @F.arrow_udf("array<double>")
-    def linear_outputs(vectors: pa.Array) -> pa.Array:
-        return to_lists(models.outputs(to_matrix(vectors)))
+        tallies = self.shards.map(lambda shard: curves.tally(held_out(shard)), curves.TALLIES)
+        areas = dict(zip(np.concatenate(sharing).tolist(), curves.areas(tallies, len(fits))))
+        return [[areas[index * self.folds + fold] for fold in folds] for index in range(len(points))]
 
-    return linear_outputs(features)
+    def convergence(self) -> DataFrame:
+        """For every point and fold fitted so far, whether its model ``converged`` within the allowed passes."""
+        schema = "log_c double, log_gamma double, fold int, converged boolean"
+        return literal_table(self.shards.table.sparkSession, self._fitted, schema)
 
 
 def _as_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Deep binary-label forests and boosted trees for validation sweeps, grown without ever assembling a model.
+"""Deep binary-label forests and boosted trees for validation sweeps, many models at a time.
 
 An unpruned tree has about as many nodes as it has training rows, and MLlib gathers all of them in one process. It
 also refits from scratch for every depth limit and cannot stop boosting on a ROC area. For single, storable models

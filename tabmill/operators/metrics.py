@@ -2,22 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tabmill.arrow import to_vector
 from tabmill.functions.columns import ColumnLike, col
 from tabmill.operators.aggregates import count_crosstab, with_band
+from tabmill.operators.joins import lookup_join
 from tabmill.scratch import checkpoint
 from tabmill.session import shuffle_width
 
 SMALLEST_PROBABILITY = 1e-15
 CONSTANT_SCORE_AUC = 0.5
 TENTHS = tuple(tenth / 10 for tenth in range(11))
-_SCORES_PER_TASK = 1_000_000
 _COUNTS = ("n_positive", "n_negative")
 
 
@@ -103,25 +99,9 @@ def roc_auc(
     return _areas(_count_wins(per_range, by, "_range", list(means)), by, list(means))
 
 
-def roc_auc_of_lists(parcels: DataFrame, by: Sequence[str], most_rows: int) -> DataFrame:
-    """The exact ``auc`` per group, for scores that come in parcels: rows with the lists ``labels`` and ``scores``.
-
-    Searches rate thousands of models this way. ``most_rows`` is a bound on the size of a group. Groups that fit a
-    task are sorted there; larger ones go through ``roc_auc``.
-    """
-    if most_rows > _SCORES_PER_TASK:
-        scores = parcels.select(*by, F.inline(F.arrays_zip("labels", "scores")))
-        return roc_auc(scores, "labels", "scores", by).select(*by, "auc")
-
-    def area(group: pa.Table) -> pa.Table:
-        labels, scores = (to_vector(group[name].combine_chunks().flatten()) for name in ("labels", "scores"))
-        positives, negatives = np.sort(scores[labels == 1]), np.sort(scores[labels == 0])
-        wins = sum(np.searchsorted(negatives, positives, side).sum() for side in ("left", "right")) / 2
-        pairs = len(positives) * len(negatives)
-        return group.select(by)[:1].append_column("auc", pa.array([wins / pairs if pairs else None], pa.float64()))
-
-    schema = StructType([*parcels.select(*by).schema, StructField("auc", DoubleType())])
-    return parcels.select(*by, "labels", "scores").groupBy(*by).applyInArrow(area, schema)
+def areas_of_ranges(ranges: DataFrame, by: Sequence[str], order: str, wins: str) -> DataFrame:
+    """``roc_auc`` from disjoint ranges of scores: their ``n_positive`` and ``n_negative``, and the wins within each."""
+    return _areas(_count_wins(ranges.withColumnRenamed(wins, "_wins"), by, order, []), by, [])
 
 
 def approximate_roc_auc(
@@ -130,18 +110,27 @@ def approximate_roc_auc(
     """``roc_auc`` of probabilities within an absolute tolerance, from one scan and a histogram of bounded size.
 
     The bins are equally wide in log-odds, so they get finer where scores crowd near 0 and 1. Only pairs that share
-    a bin of unequal scores can be miscounted, which bounds the error. Should that bound exceed the tolerance for
-    any group, the exact areas are returned instead.
+    a bin of unequal scores can be miscounted, which bounds the error. In a group where that bound exceeds the
+    tolerance, the rows of just the bins that are too crowded are read again and ranked exactly.
     """
     score = col(probability)
     log_odds = F.when(score <= 0, -40.0).when(score >= 1, 40.0).otherwise(F.log(score) - F.log1p(-score))
     bin_no = F.floor(F.greatest(log_odds, F.lit(-39.0)) * 512)
     bins = _tally(df.where(score.isNotNull()), label, bin_no, by, {}, (F.min(score) < F.max(score)).alias("_mixed"))
     bins = bins.withColumn("_doubt", F.when(F.col("_mixed"), F.col("_wins")).otherwise(0.0))
-    totals = checkpoint(_count_wins(bins, by, "_score", ["_doubt"]))
-    if totals.where(F.col("_doubt") > tolerance * F.col("n_positive") * F.col("n_negative")).isEmpty():
-        return _areas(totals, by, [])
-    return roc_auc(df, label, probability, by)
+    in_group = Window.partitionBy(*map(col, by))
+    positives, negatives, doubt = (F.sum(name).over(in_group).cast("double") for name in (*_COUNTS, "_doubt"))
+    # The other bins each miscount at most the tolerated share of their positives' pairs.
+    per_positive = tolerance * negatives
+    crowded = (doubt > per_positive * positives) & (F.col("_doubt") > per_positive * F.col("n_positive"))
+    bins = checkpoint(bins.withColumn("_crowded", crowded).withColumnRenamed("_score", "_bin"))
+    keys, doubtful = [*by, "_bin"], bins.where("_crowded")
+    if not doubtful.isEmpty():
+        inside = lookup_join(df.withColumn("_bin", bin_no), doubtful.select(*map(col, keys)), keys, "semi")
+        exact = roc_auc(inside, label, probability, keys)
+        exact = exact.withColumn("_wins", F.col("auc") * F.col("n_positive") * F.col("n_negative"))
+        bins = bins.where("not _crowded").unionByName(exact, allowMissingColumns=True)
+    return areas_of_ranges(bins, by, "_bin", "_wins")
 
 
 def _tally(

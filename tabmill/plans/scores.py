@@ -106,5 +106,6 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful score of a known passenger once, next to that passenger's outcome."""
-    scores = read_table(spark, data_dir, "logged_scores").where(F.col("probability").between(0, 1)).distinct()
-    return merge(scores, _outcomes(spark, data_dir), ["passenger_id"], nulls_match=False).drop("score_id")
+    scores = read_table(spark, data_dir, "logged_scores").where(F.col("probability").between(0, 1))
+    # Copies go after the join, so that looking for hot passengers reads one column instead of shuffling the log.
+    return merge(scores, _outcomes(spark, data_dir), ["passenger_id"], nulls_match=False).distinct().drop("score_id")

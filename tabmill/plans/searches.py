@@ -1,7 +1,11 @@
-"""Searching for the penalty and kernel width of a support-vector classifier."""
+"""Searching for the penalty and kernel width of a support-vector classifier.
+
+Each search approximates the kernel around ``landmarks`` rows, gives a fit up to ``max_passes`` passes over the data,
+and logs in ``convergence`` whether every fit got to its optimum.
+"""
 
 import contextlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.logic import holds
 from tabmill.functions.missing import is_finite
-from tabmill.learners.svm import KernelCrossValidation
+from tabmill.learners.linear import MAX_PASSES
+from tabmill.learners.svm import LANDMARKS, KernelCrossValidation
+from tabmill.operators.joins import stack
 from tabmill.operators.selection import flag_best
 from tabmill.operators.splits import with_folds
 from tabmill.plans.inputs import SEED, prepared_examples
@@ -17,7 +23,7 @@ from tabmill.scratch import materialize
 from tabmill.sources.stores import Outputs
 from tabmill.sources.tables import read_table
 from tabmill.tuning.search import AdaptiveSearch, Bounds, Objective, Point, grid_points, random_points, run_trials
-from tabmill.tuning.surrogate import assess_studies
+from tabmill.tuning.surrogate import MOST_TRIED_POINTS, assess_studies
 
 FOLDS = 3
 # Decimal logarithms of the penalty C and of the kernel's gamma.
@@ -26,24 +32,39 @@ STEPWISE_BOUNDS = {"log_c": (-4.0, 10.0), "log_gamma": (-6.6, -6.6)}
 NEGLIGIBLE_IMPROVEMENT = 1e-9
 
 
-def svm_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 20) -> DataFrame:
+def svm_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    steps: int = 20,
+    landmarks: int = LANDMARKS,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
     """Cross-validate every point of a full grid, from the highest values down. ``trials`` keeps each fold's score."""
     axes = {
         name: [high - (high - low) * step / (steps - 1) for step in range(steps)]
         for name, (low, high) in reversed(BOUNDS.items())
     }
-    with _kernel_objective(spark, data_dir) as objective:
-        trials = Outputs(spark, out_dir).write("trials", run_trials(spark, objective, grid_points(axes)))
+    outputs = Outputs(spark, out_dir)
+    with _kernel_objective(data_dir, outputs, landmarks, max_passes) as objective:
+        trials = outputs.write("trials", run_trials(spark, objective, grid_points(axes)))
     return trials.select("trial", *BOUNDS, F.col("mean_score").alias("mean_auc"), "is_best")
 
 
 def svm_random_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, draws: int = 100, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    draws: int = 100,
+    seed: int = SEED,
+    landmarks: int = LANDMARKS,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Cross-validate uniformly drawn points. ``trials`` keeps each fold's score."""
     points = random_points(BOUNDS, draws, seed)
-    with _kernel_objective(spark, data_dir) as objective:
-        trials = Outputs(spark, out_dir).write("trials", run_trials(spark, objective, points))
+    outputs = Outputs(spark, out_dir)
+    with _kernel_objective(data_dir, outputs, landmarks, max_passes) as objective:
+        trials = outputs.write("trials", run_trials(spark, objective, points))
         rows = F.lit(objective.shards.rows).cast("long").alias("n_rows")
     return trials.select("trial", rows, *BOUNDS, F.col("mean_score").alias("mean_auc"), "is_best")
 
@@ -56,22 +77,31 @@ def svm_adaptive_search(
     bounds: Bounds = BOUNDS,
     starting_points: Sequence[Point] | None = None,
     trials: int = 33,
+    landmarks: int = LANDMARKS,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Tune with few trials, each chosen by expected improvement. The objective defaults to the kernel classifier."""
-    with contextlib.nullcontext(objective) if objective else _kernel_objective(spark, data_dir) as scorer:
-        log = AdaptiveSearch(scorer, bounds, Outputs(spark, out_dir), SEED, starting_points).run(trials)
+    outputs = Outputs(spark, out_dir)
+    kernel = _kernel_objective(data_dir, outputs, landmarks, max_passes)
+    with contextlib.nullcontext(objective) if objective else kernel as scorer:
+        log = AdaptiveSearch(scorer, bounds, outputs, SEED, starting_points).run(trials)
     return log.select("trial", "phase", *bounds, F.col("mean_score").alias("mean_auc"), "best_so_far")
 
 
 def svm_stepwise_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stops: tuple[int, ...] = (11, 21)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stops: tuple[int, ...] = (11, 21),
+    landmarks: int = LANDMARKS,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Tune the penalty alone in several sittings, each of which resumes from nothing but the stored trials.
 
     ``beliefs`` stores the surrogate's mean, 95% band and expected improvement along ``log_c`` at every step.
     """
     outputs = Outputs(spark, out_dir)
-    with _kernel_objective(spark, data_dir) as objective:
+    with _kernel_objective(data_dir, outputs, landmarks, max_passes) as objective:
         search = AdaptiveSearch(objective, STEPWISE_BOUNDS, outputs, SEED, noise=1e-4)
         for stop in stops:
             log = search.run(stop)
@@ -79,25 +109,42 @@ def svm_stepwise_search(
     return log.select("trial", "phase", "run_no", *STEPWISE_BOUNDS, F.col("mean_score").alias("mean_auc"))
 
 
-def svm_penalty_curve(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
+def svm_penalty_curve(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    steps: int = 20,
+    landmarks: int = LANDMARKS,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
     """The true curve that the stepwise search feels its way along: evenly spaced penalties at its kernel width."""
     axes = {name: np.unique(np.linspace(low, high, steps)).tolist() for name, (low, high) in STEPWISE_BOUNDS.items()}
-    with _kernel_objective(spark, data_dir) as objective:
+    outputs = Outputs(spark, out_dir)
+    with _kernel_objective(data_dir, outputs, landmarks, max_passes) as objective:
         trials = run_trials(spark, objective, grid_points(axes))
     return trials.select("trial", *STEPWISE_BOUNDS, F.col("mean_score").alias("mean_auc"), "is_best")
 
 
-def candidate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every untried point of each study by what its trials suggest, and mark the one to try next."""
+def candidate_scoring(spark: SparkSession, data_dir: str, most_tried_points: int = MOST_TRIED_POINTS) -> DataFrame:
+    """Rate every untried point of each study by what its trials suggest, and mark the one to try next.
+
+    A task needs memory for the square of a study's tried points; studies with over ``most_tried_points`` are named in
+    an error, never cut.
+    """
     points = read_table(spark, data_dir, "search_points").where(is_finite(*BOUNDS))
     points = points.select("study_id", "point_id", F.array(*BOUNDS), "score").toDF("study", "key", "point", "score")
     tried = holds(is_finite("score"))
-    assessed = assess_studies(points.where(tried), points.where(~tried).drop("score"), noise=1e-5)
+    untried = points.where(~tried).drop("score")
+    assessed = assess_studies(points.where(tried), untried, noise=1e-5, most_tried_points=most_tried_points)
     improvement = F.when(F.col("improvement") >= NEGLIGIBLE_IMPROVEMENT, F.col("improvement")).otherwise(0.0)
     named = assessed.withColumn("improvement", improvement).withColumnsRenamed({"key": "point_id", "study": "study_id"})
     return flag_best(materialize(named), "improvement", "point_id", ["study_id"], "is_next")
 
 
-def _kernel_objective(spark: SparkSession, data_dir: str) -> KernelCrossValidation:
-    stratified = with_folds(prepared_examples(spark, data_dir), "key", FOLDS, stratify="label")
-    return KernelCrossValidation(stratified, FOLDS)
+@contextlib.contextmanager
+def _kernel_objective(data_dir: str, outputs: Outputs, landmarks: int, passes: int) -> Iterator[KernelCrossValidation]:
+    stratified = with_folds(prepared_examples(outputs.spark, data_dir), "key", FOLDS, stratify="label")
+    with KernelCrossValidation(stratified, FOLDS, landmarks, passes) as objective:
+        yield objective
+        known = [outputs.read("convergence")] if outputs.has("convergence") else []
+        outputs.write("convergence", stack([*known, objective.convergence()]).distinct())

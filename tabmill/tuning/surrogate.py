@@ -89,7 +89,13 @@ class Surrogate:
         return np.array([mean + spread * (explained @ self.whitened_scores), spread * np.sqrt(variance)])
 
 
-def assess_studies(trials: DataFrame, candidates: DataFrame, noise: float, length: float = 1.0) -> DataFrame:
+def assess_studies(
+    trials: DataFrame,
+    candidates: DataFrame,
+    noise: float,
+    length: float = 1.0,
+    most_tried_points: int = MOST_TRIED_POINTS,
+) -> DataFrame:
     """Assess the candidates ``(study, key, point)`` of many studies, each by its own trials ``(study, point, score)``.
 
     Repeats of a point are averaged first, which gives the same posterior with less noise. A study's candidates are
@@ -99,8 +105,10 @@ def assess_studies(trials: DataFrame, candidates: DataFrame, noise: float, lengt
     spread = population_deviation(score, if_constant=1.0)
     studies = trials.groupBy("study").agg(F.array(F.avg(score), spread, F.max(score)).alias("summary"))
     tried = checkpoint(trials.groupBy("study", "point").agg(F.avg(score).alias("score"), F.count("*").alias("repeats")))
-    if not tried.groupBy("study").count().where(F.col("count") > MOST_TRIED_POINTS).isEmpty():
-        raise ValueError(f"An exact Gaussian process takes at most {MOST_TRIED_POINTS} distinct tried points.")
+    oversized = tried.groupBy("study").count().where(F.col("count") > most_tried_points)
+    if largest := oversized.orderBy(F.desc("count")).take(20):
+        named = ", ".join(f"study {study} has {count}" for study, count in largest)
+        raise ValueError(f"Raise most_tried_points above {most_tried_points}, or leave out these studies: {named}.")
 
     def assess(asked: pa.Table, known: pa.Table) -> pa.Table:
         points, scores = to_matrix(known["point"]), to_vector(known["score"])

@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabmill.operators import metrics
+from tabmill.operators import curves, metrics
 from tabmill.plans.definitions import sql_definition
 from tabmill.plans.scores import approx_score_auc
 from tests.compare import frame, pairwise_auc, rows, run_sql
@@ -73,10 +74,15 @@ def test_confusion_matrix_lists_empty_cells(table):
     assert rows(metrics.confusion_matrix(cells, "label", "guess", 2)) == [(0, 0, 0), (0, 1, 2), (1, 0, 0), (1, 1, 1)]
 
 
-@pytest.mark.parametrize("most_rows", [len(LABELS), 10**12])
-def test_areas_of_parcelled_scores_are_exact_at_any_size(table, most_rows):
-    parcels = [(name, list(LABELS[part::3]), list(SCORES[name][part::3])) for name in SCORES for part in range(3)]
-    listed = table([*parcels, ("lonely", [1], [0.5])], "model string, labels array<int>, scores array<double>")
-    areas = dict(metrics.roc_auc_of_lists(listed, ["model"], most_rows).collect())
-    assert areas.pop("lonely") is None
-    assert areas == pytest.approx({name: pairwise_auc(LABELS, scores) for name, scores in SCORES.items()}, abs=1e-12)
+@pytest.mark.parametrize("probes", [curves.probe_count(1), len(LABELS)])
+def test_areas_of_scores_held_by_tasks_are_exact_with_any_ranges(spark, probes):
+    def part(rows):
+        for scores in SCORES.values():
+            yield curves.Scores(LABELS[rows], scores[rows], curves.splitters(scores[:probes]))
+        yield curves.Scores(np.ones(1), np.ones(1), np.ones(1))
+
+    batches = [batch for task in range(3) for batch in curves.tally(part(slice(task, None, 3)))]
+    tallies = spark.createDataFrame(pa.Table.from_batches(batches))
+    *areas, lonely, absent = curves.areas(tallies, len(SCORES) + 2)
+    assert lonely is None and absent is None and not tallies.where("range > 0").isEmpty()
+    assert areas == pytest.approx([pairwise_auc(LABELS, scores) for scores in SCORES.values()], abs=1e-12)

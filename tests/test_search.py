@@ -100,9 +100,27 @@ def test_random_search_repeats_itself(spark, odd_dir):
     assert first.equals(second) and first["log_c"].between(-4, 5).all() and first["mean_auc"].max() > 0.7
 
 
+def test_random_search_covers_both_ranges_and_converges(spark, data_dir, tmp_path):
+    trials = frame(searches.svm_random_search(spark, data_dir, str(tmp_path)), "trial")
+    assert len(trials) == 100 and 0.77 < trials["mean_auc"].max() < 0.9
+    assert all(np.histogram(trials[name], 4, bounds)[0].all() for name, bounds in searches.BOUNDS.items())
+    fits = frame(Outputs(spark, str(tmp_path)).read("convergence"))
+    assert len(fits) == 300 and fits["converged"].all()
+
+
+def test_adaptive_search(spark, data_dir):
+    log = frame(searches.svm_adaptive_search(spark, data_dir), "trial")
+    assert log["phase"].tolist() == ["initial"] * 3 + ["guided"] * 30 and 0.77 < log["best_so_far"][32] < 0.9
+
+
+def test_an_oversized_study_is_named(spark, data_dir):
+    with pytest.raises(ValueError, match=r"study \d+ has \d+"):
+        searches.candidate_scoring(spark, data_dir, most_tried_points=5)
+
+
 def test_stepwise_search(spark, data_dir, tmp_path):
-    log = frame(searches.svm_stepwise_search(spark, data_dir, str(tmp_path), stops=(4, 6)), "trial")
-    assert log["run_no"].tolist() == [1, 1, 1, 1, 2, 2] and set(log["log_gamma"]) == {-6.6}
+    log = frame(searches.svm_stepwise_search(spark, data_dir, str(tmp_path)), "trial")
+    assert log["run_no"].tolist() == [1] * 11 + [2] * 10 and set(log["log_gamma"]) == {-6.6}
     assert log["mean_auc"].max() > 0.72
     beliefs = frame(Outputs(spark, str(tmp_path)).read("beliefs"), "trial", "log_c")["improvement"]
     for trial in (3, 4, 5):
