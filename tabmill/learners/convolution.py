@@ -1,4 +1,4 @@
-"""Applying a stored convolutional classifier to a table of pictures, and using it as a start for a new one."""
+"""Applying a stored convolutional classifier to a table of pictures."""
 
 import dataclasses
 from collections.abc import Iterator
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.arrow import to_lists, to_matrix, to_vector
-from tabmill.learners.network import Weights, output_error, softmax
+from tabmill.learners.network import softmax
 from tabmill.operators.images import SIDE, is_whole
 
 FILTERS, KERNEL, CLASSES = 32, 3, 10
@@ -110,36 +110,3 @@ class StoredNetwork:
             for start in range(0, len(pictures), _PICTURES_AT_ONCE)
         ]
         return softmax(np.concatenate(scores)[:, 0] + self.class_biases)
-
-
-class TunableBackbone:
-    """The stored network's convolution under a new softmax head, with the weights of both open to training."""
-
-    classifies = True
-
-    @staticmethod
-    def initial_weights(pretrained: StoredNetwork, channels: int) -> Weights:
-        """The stored grey filters spread evenly over the channels, and a head of zeros."""
-        filters = np.tile(pretrained.filters.T, (channels, 1)) / channels
-        weights = filters, pretrained.filter_biases, np.zeros((MAP_SIZE * FILTERS, CLASSES)), np.zeros(CLASSES)
-        return [array.astype(np.float32) for array in weights]
-
-    def outputs(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
-        return self._head(weights, (patches(inputs) @ weights[0]).max(axis=0))[1]
-
-    def gradients(self, weights: Weights, inputs: np.ndarray, labels: np.ndarray, _: np.random.Generator) -> Weights:
-        seen = patches(inputs)
-        responses = seen @ weights[0]
-        strongest = responses.max(axis=0)
-        features, outputs = self._head(weights, strongest)
-        error = output_error(outputs, labels, self.classifies)
-        feature_error = ((error @ weights[2].T) * (features > 0)).reshape(strongest.shape)
-        winners = responses == strongest
-        response_error = winners * (feature_error / winners.sum(axis=0, dtype=np.uint8))
-        filter_slopes = seen.reshape(-1, seen.shape[-1]).T @ response_error.reshape(-1, FILTERS)
-        return [filter_slopes, feature_error.sum(axis=(0, 1)), features.T @ error, error.sum(axis=0)]
-
-    @staticmethod
-    def _head(weights: Weights, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        features = np.maximum(strongest + weights[1], 0.0).reshape(len(strongest), -1)
-        return features, softmax(features @ weights[2] + weights[3])

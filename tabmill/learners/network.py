@@ -1,7 +1,7 @@
 """Training small neural networks on Spark by model averaging (McDonald, Hall and Mann, 2010).
 
-In each epoch every shard runs mini-batch Adam over its own rows, starting from the shared weights, and Spark
-averages the results. An epoch is one job whose traffic is the size of the network, however many rows there are.
+Every shard runs a fixed number of mini-batch Adam steps over its own rows, starting from the shared weights, and Spark
+averages the results, until the epoch's rows are used up. Each such job's traffic is the size of the network.
 """
 
 import dataclasses
@@ -99,6 +99,7 @@ class Trainer:
     """Trains on shards with ``features``, ``label`` and the flag ``trains``; the other rows only validate.
 
     ``distort`` changes the training inputs afresh in every epoch. The learning rate shrinks by ``decay`` per epoch.
+    The shards' weights are averaged after every ``local_steps`` batches, so they drift equally far at any table size.
     """
 
     network: Network
@@ -106,6 +107,7 @@ class Trainer:
     batch: int = 32
     rate: float = 1e-3
     decay: float = 1.0
+    local_steps: int = 64
     distort: Callable[[np.ndarray, np.random.Generator], np.ndarray] | None = None
 
     def epochs(self, shards: Shards, weights: Weights, last: int, first: int = 1) -> Iterator[Epoch]:
@@ -113,21 +115,32 @@ class Trainer:
 
         An epoch depends on its number and the weights before it alone, so training can go on from saved weights.
         """
-        # Each pass scores the weights of the epoch before it and trains the next, which halves the number of jobs.
+        # An epoch's first job also scores the weights of the epoch before it, which saves a job.
         for number in range(first, last + 2):
-
-            def run(shard: Shard, number: int = number, weights: Weights = weights) -> Weights:
-                trained = self._train(shard, weights, number) if number <= last else []
-                return [self._score(shard, weights, number > first), *trained]
-
-            tally, *trained = shards.sum(run, sum(array.size for array in weights)) or [np.zeros((2, 2))]
+            tally, trained, unfinished = self._average(shards, weights, number, 0, number > first, number <= last)
             (n_valid, n_train), (valid_errors, train_errors) = tally.tolist()
             if not n_train:
                 return
             if number > first:
                 valid_error = valid_errors / n_valid if n_valid else None
                 yield Epoch(number - 1, weights, int(n_train), int(n_valid), train_errors / n_train, valid_error)
-            weights = [total / n_train for total in trained]
+            weights, stint = trained, 0
+            while unfinished:
+                stint += 1
+                _, weights, unfinished = self._average(shards, weights, number, stint, scores=False, trains=True)
+
+    def _average(
+        self, shards: Shards, weights: Weights, epoch: int, stint: int, scores: bool, trains: bool
+    ) -> tuple[np.ndarray, Weights, bool]:
+        """One job: the tally of the given weights, their average after a stint, and whether the epoch has rows left."""
+
+        def run(shard: Shard) -> Weights:
+            trained = self._train(shard, weights, epoch, stint) if trains else [np.zeros(2)]
+            return [self._score(shard, weights, scores), *trained]
+
+        tally, rows, *sums = shards.sum(run, sum(array.size for array in weights)) or [np.zeros((2, 2)), np.zeros(2)]
+        used, left = rows.tolist()
+        return tally, [total / max(used, 1) for total in sums], left > 0
 
     def _score(self, shard: Shard, weights: Weights, wanted: bool) -> np.ndarray:
         errors = np.zeros(len(shard["label"]))
@@ -137,9 +150,11 @@ class Trainer:
             errors = outputs.argmax(axis=1) != shard["label"] if classifies else (outputs[:, 0] - shard["label"]) ** 2
         return np.array([np.bincount(shard["trains"], counted, 2) for counted in (None, errors)], float)
 
-    def _train(self, shard: Shard, start: Weights, epoch: int) -> Weights:
+    def _train(self, shard: Shard, start: Weights, epoch: int, stint: int) -> Weights:
         rng = np.random.default_rng([self.seed, epoch, int(shard["key"][0]) % 2**63])
-        order = rng.permutation(np.flatnonzero(shard["trains"]))
+        length = self.local_steps * self.batch
+        remaining = rng.permutation(np.flatnonzero(shard["trains"]))[stint * length :]
+        order, rng = remaining[:length], np.random.Generator(rng.bit_generator.jumped(stint))
         weights = [array.copy() for array in start]
         drifts, energies = ([np.zeros_like(array) for array in start] for _ in range(2))
         for step, offset in enumerate(range(0, len(order), self.batch), 1):
@@ -151,7 +166,7 @@ class Trainer:
                 drift += 0.1 * (gradient - drift)
                 energy += 0.001 * (gradient * gradient - energy)
                 array -= rate * drift / (np.sqrt(energy) + 1e-7)
-        return [array * len(order) for array in weights]
+        return [np.array([len(order), len(remaining) - len(order)]), *[array * len(order) for array in weights]]
 
 
 class EarlyStopping:

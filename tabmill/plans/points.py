@@ -11,11 +11,13 @@ from tabmill.functions.missing import is_finite, nan_to_null
 from tabmill.learners import mllib
 from tabmill.learners.bayes import GaussianBayes
 from tabmill.learners.neighbours import NearestNeighbours, farthest, majority
+from tabmill.learners.radius import count_within
 from tabmill.learners.ridge import fit_lines
 from tabmill.learners.softmax import fit_softmax
 from tabmill.learners.svm import SupportVectorClassifier, SupportVectorRegressor, typical_gamma
 from tabmill.operators import metrics
 from tabmill.operators.joins import stack, stack_results
+from tabmill.operators.selection import flag_best
 from tabmill.scratch import materialize
 from tabmill.session import run_together
 from tabmill.sources.stores import Outputs
@@ -63,6 +65,43 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     )
 
 
+def radius_knn_classify(spark: SparkSession, data_dir: str, radius: float = 0.125) -> DataFrame:
+    """Label each unlabelled point by the majority of all labelled points of its problem within a radius."""
+
+    def count(problem: str) -> DataFrame:
+        points = _problem(spark, data_dir, problem, ["x1", "x2"])
+        return count_within(points.where(F.col("label").isin(*CLASSES)), points.where("label is null"), CLASSES, radius)
+
+    counted = stack_results(spark, count, {problem: problem for problem in CLASS_PROBLEMS}, "problem")
+    votes = F.array_max("counts")
+    return counted.select(
+        F.col("key").alias("point_id"),
+        "problem",
+        sum(F.col("counts")[label] for label in CLASSES).alias("n_neighbours"),
+        F.when(votes > 0, arrays.position_of("counts", votes)).alias("predicted"),
+        votes.alias("votes"),
+    )
+
+
+def knn_leave_one_out(spark: SparkSession, data_dir: str, largest_k: int = 20) -> DataFrame:
+    """Choose the number of neighbours by predicting every labelled point from all others; one search serves every k."""
+
+    def search(problem: str) -> DataFrame:
+        points = _problem(spark, data_dir, problem, ["x1", "x2"]).where(F.col("label").isin(*CLASSES))
+        return points.drop("features").join(NearestNeighbours(largest_k + 1).fit(points).neighbours(points), "key")
+
+    found = stack_results(spark, search, {problem: problem for problem in CLASS_PROBLEMS}, "problem")
+    others = F.filter("neighbours", lambda neighbour: neighbour["key"] != F.col("key"))["label"]
+    trials = found.where(F.size("neighbours") > 1).select("problem", "label", others.alias("others"))
+    trials = trials.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(largest_k))))
+    nearest = F.slice("others", 1, F.col("k"))
+    dissent = [F.struct(F.size(F.array_remove(nearest, float(own))), F.lit(own).alias("label")) for own in CLASSES]
+    is_right = F.least(*dissent)["label"] == F.col("label")
+    rated = trials.groupBy("problem", "k").agg(F.count("*").alias("n_points"), F.count_if(is_right).alias("n_correct"))
+    rated = materialize(rated.withColumn("accuracy", F.col("n_correct") / F.col("n_points")))
+    return flag_best(rated, "n_correct", "k", ["problem"])
+
+
 def knn_regress(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (5, 20)) -> DataFrame:
     """Predict each unlabelled point by the mean of its exact nearest neighbours; one search serves all sizes."""
     found = _neighbours(spark, data_dir, list(CURVE_DEGREES), ["x1"], is_finite("label"), max(sizes))
@@ -72,8 +111,13 @@ def knn_regress(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (5,
     )
 
 
-def decision_region_atlas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store what eight kinds of classifier predict over a mesh around each problem's points."""
+def decision_region_atlas(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bins: int = mllib.BINS
+) -> DataFrame:
+    """Store what eight kinds of classifier predict over a mesh around each problem's points.
+
+    The tree, the forest and the boosted trees all see each coordinate in ``max_bins`` bins.
+    """
 
     def chart(examples: DataFrame) -> DataFrame:
         x1, x2 = F.col("features")[0], F.col("features")[1]
@@ -84,9 +128,9 @@ def decision_region_atlas(spark: SparkSession, data_dir: str, out_dir: str | Non
             "rbf_svm": SupportVectorClassifier(gamma=typical_gamma(examples)),
             "knn": NearestNeighbours(),
             "naive_bayes": GaussianBayes(),
-            "tree": mllib.tree_classifier(),
-            "forest": mllib.forest_classifier(),
-            "boosted": mllib.boosted_classifier(),
+            "tree": mllib.tree_classifier(bins=max_bins),
+            "forest": mllib.forest_classifier(bins=max_bins),
+            "boosted": mllib.boosted_classifier(bins=max_bins),
         }
         grid = mesh(spark, [corners[:2], corners[2:]], MESH_STEPS)
         charted = predict_over_mesh(learners, examples, grid, metrics.accuracy("label", "prediction"))
@@ -95,8 +139,13 @@ def decision_region_atlas(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _atlas(data_dir, Outputs(spark, out_dir), dict.fromkeys(CLASS_PROBLEMS, chart), ["x1", "x2"], _REGIONS)
 
 
-def regression_curve_atlas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the curves that eight kinds of regressor fit to the linear and to the quartic problem."""
+def regression_curve_atlas(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bins: int = mllib.BINS
+) -> DataFrame:
+    """Store the curves that eight kinds of regressor fit to the linear and to the quartic problem.
+
+    The tree, the forest and the boosted trees all see each coordinate in ``max_bins`` bins.
+    """
 
     def chart(examples: DataFrame, degree: int) -> DataFrame:
         learners = {
@@ -105,9 +154,9 @@ def regression_curve_atlas(spark: SparkSession, data_dir: str, out_dir: str | No
             "knn20": NearestNeighbours(20, classifies=False),
             "linear_svr": SupportVectorRegressor(epsilon=0.0),
             "kernel_svr": SupportVectorRegressor(degree=degree),
-            "tree": mllib.tree_regressor(),
-            "forest": mllib.forest_regressor(),
-            "boosted": mllib.boosted_regressor(),
+            "tree": mllib.tree_regressor(bins=max_bins),
+            "forest": mllib.forest_regressor(bins=max_bins),
+            "boosted": mllib.boosted_regressor(bins=max_bins),
         }
         line = mesh(spark, [CURVE_RANGE], MESH_STEPS)
         charted = predict_over_mesh(learners, examples, line, metrics.r_squared("label", "prediction"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tabmill.functions import arrays
 from tabmill.functions.logic import first_match, holds
-from tabmill.learners.convolution import StoredNetwork, TunableBackbone
-from tabmill.learners.neighbours import NearestNeighbours, farthest, majority
+from tabmill.learners.cells import ApproximateNeighbours
+from tabmill.learners.neighbours import farthest, majority
 from tabmill.learners.network import DenseNetwork, EarlyStopping, Trainer, Weights, network_outputs
 from tabmill.learners.shards import ExampleShards
 from tabmill.learners.softmax import fit_softmax
@@ -32,28 +32,17 @@ def digit_recognition(spark: SparkSession, data_dir: str, out_dir: str | None =
     reason = first_match([(~images.is_whole(), "not whole"), (~_has_label(), "no label")])
     outputs.write("left_out", pictures.select("image_id", reason.alias("reason")).dropna())
     trainer = Trainer(PIXEL_NETWORK, SEED, rate=3e-3, decay=0.95)
-    predictions = _train_with_validation(pictures, trainer, PIXEL_NETWORK.initial_weights(SEED), 1, outputs)
+    predictions = _train_with_validation(pictures, trainer, PIXEL_NETWORK.initial_weights(SEED), outputs)
     outputs.write("label_counts", predictions.groupBy("digit").agg(F.count("*").alias("n_images")))
     return predictions
 
 
-def digit_backbone_finetune(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put a new softmax head on the stored network's convolution and tune both on three-channel pictures.
-
-    Splits, stopping and result are those of ``digit_recognition``, so the two can be compared row by row.
-    """
-    pretrained, channels = StoredNetwork.load(read_table(spark, data_dir, "digit_model")), 3
-    weights = TunableBackbone.initial_weights(pretrained, channels)
-    trainer = Trainer(TunableBackbone(), SEED, decay=0.9)
-    return _train_with_validation(digit_pictures(spark, data_dir), trainer, weights, channels, Outputs(spark, out_dir))
-
-
 def digit_augmented_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the dense network on pictures that are distorted afresh in each epoch; return its test confusion matrix."""
-    outputs, examples = Outputs(spark, out_dir), _examples(digit_pictures(spark, data_dir), 1, valid_share=0)
+    outputs, examples = Outputs(spark, out_dir), _examples(digit_pictures(spark, data_dir), valid_share=0)
     trainer = Trainer(PIXEL_NETWORK, SEED, rate=3e-3, decay=0.95, distort=images.distort_at_random)
     weights = PIXEL_NETWORK.initial_weights(SEED)
-    with _shards(examples, 1) as shards:
+    with _shards(examples) as shards:
         for epoch in trainer.epochs(shards, weights, EPOCHS):
             weights = epoch.weights
     outputs.save_weights("model", weights)
@@ -85,7 +74,7 @@ def digit_embedding_classify(spark: SparkSession, data_dir: str, out_dir: str |
 def approx_knn_classify(spark: SparkSession, data_dir: str, recall: float = 0.97) -> DataFrame:
     """Label each unlabelled picture by five labelled ones whose embeddings are nearest, or very nearly so."""
     embedded, neighbours = _embedded(spark, data_dir), F.col("neighbours")
-    index = NearestNeighbours(5, recall=recall).fit(embedded.where(F.col("digit").isNotNull()))
+    index = ApproximateNeighbours(5, recall=recall).fit(embedded.where(F.col("digit").isNotNull()))
     return index.neighbours(embedded.where(F.col("digit").isNull())).select(
         F.col("key").alias("image_id"),
         neighbours["key"].alias("neighbour_ids"),
@@ -104,7 +93,7 @@ def _embedded(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.select("image_id", "embedding", "digit", "digit").toDF("key", "features", "label", "digit")
 
 
-def _examples(pictures: DataFrame, channels: int, valid_share: float) -> DataFrame:
+def _examples(pictures: DataFrame, valid_share: float) -> DataFrame:
     """The usable pictures with scaled ``features`` and their ``split``: a random tenth tests, the newest validate."""
     usable = pictures.where(images.is_whole() & _has_label())
     facts = materialize(usable.select("image_id", F.array_max("pixels").alias("brightest")))
@@ -112,22 +101,20 @@ def _examples(pictures: DataFrame, channels: int, valid_share: float) -> DataFra
     validates = among_newest(facts.where(~tests), "image_id", valid_share)
     return usable.select(
         F.col("image_id").alias("key"),
-        images.scaled_pixels(facts.agg(F.max("brightest")).first()[0], channels).alias("features"),
+        images.scaled_pixels(facts.agg(F.max("brightest")).first()[0], channels=1).alias("features"),
         F.col("digit").alias("label"),
         first_match([(tests, "test"), (validates, "valid")], "train").alias("split"),
     )
 
 
-def _shards(examples: DataFrame, channels: int) -> ExampleShards:
+def _shards(examples: DataFrame) -> ExampleShards:
     untested = examples.where(F.col("split") != "test").withColumn("trains", F.col("split") == "train")
-    return ExampleShards(untested.drop("split"), grain=100, width=images.PIXELS * channels)
+    return ExampleShards(untested.drop("split"), grain=100, width=images.PIXELS)
 
 
-def _train_with_validation(
-    pictures: DataFrame, trainer: Trainer, weights: Weights, channels: int, outputs: Outputs
-) -> DataFrame:
-    examples, stopping = _examples(pictures, channels, HELD_OUT_SHARE), EarlyStopping(PATIENCE)
-    with _shards(examples, channels) as shards:
+def _train_with_validation(pictures: DataFrame, trainer: Trainer, weights: Weights, outputs: Outputs) -> DataFrame:
+    examples, stopping = _examples(pictures, HELD_OUT_SHARE), EarlyStopping(PATIENCE)
+    with _shards(examples) as shards:
         for epoch in trainer.epochs(shards, weights, EPOCHS):
             if stopping.improves(epoch.valid_error):
                 weights = epoch.weights

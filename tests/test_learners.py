@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tabmill.learners import mllib
 from tabmill.learners.bayes import GaussianBayes
-from tabmill.learners.convolution import StoredNetwork, TunableBackbone
 from tabmill.learners.forecasters import linear_forecasts, window_moments
 from tabmill.learners.linear import LOGISTIC, SQUARED_HINGE, Fit, fit_linear, with_intercept
 from tabmill.learners.logistic import TunedLogistic
@@ -16,7 +15,6 @@ from tabmill.learners.shards import ExampleShards
 from tabmill.learners.softmax import fit_softmax
 from tabmill.learners.svm import RadialBasis, SupportVectorRegressor
 from tabmill.operators.sequences import WindowShape, cut_windows
-from tabmill.sources.tables import read_table
 from tests.compare import examples, frame, rows
 
 RNG = np.random.default_rng(0)
@@ -136,10 +134,20 @@ def test_dense_gradients(network):
     assert_gradients_match_differences(network, network.initial_weights(0), FEATURES[:9, :2], LABELS[:9])
 
 
-def test_backbone_gradients(spark, data_dir):
-    weights = TunableBackbone.initial_weights(StoredNetwork.load(read_table(spark, data_dir, "digit_model")), 3)
-    noise = np.random.default_rng(2).random((3, 28 * 28 * 3))
-    assert_gradients_match_differences(TunableBackbone(), weights, noise, LABELS[:3])
+def test_fits_that_run_out_of_passes_are_marked(spark):
+    with ExampleShards(examples(spark, FEATURES, LABELS, fold=FOLDS)) as shards:
+        cut_short, finished = (fit_linear(shards, [Fit(1)], [with_intercept], LOGISTIC, 2, 1e-9, n) for n in (1, 50))
+    assert not cut_short.converged.any() and finished.converged.all()
+
+
+def test_weights_are_averaged_after_a_fixed_number_of_steps(spark, monkeypatch):
+    network, jobs = DenseNetwork((2, 8, 2), classifies=True), []
+    trainer = Trainer(network, seed=0, batch=8, rate=0.05, local_steps=10)
+    with ExampleShards(examples(spark, FEATURES[:, :2], LABELS, trains=FOLDS == 0)) as shards:
+        add_up = shards.sum
+        monkeypatch.setattr(shards, "sum", lambda *arguments: jobs.append(1) or add_up(*arguments))
+        (epoch,) = trainer.epochs(shards, network.initial_weights(0), 1)
+    assert len(jobs) == 3 + 1 and epoch.valid_error < 0.3
 
 
 def test_training_goes_on_from_saved_weights_and_ignores_validation_labels(spark):

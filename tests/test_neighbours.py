@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from tabmill.learners import neighbours
+from tabmill.learners.cells import ApproximateNeighbours
 from tabmill.learners.neighbours import NearestNeighbours
+from tabmill.learners.radius import count_within
 from tabmill.plans.recognition import approx_knn_classify
 from tests.compare import examples, frame, given
 
@@ -40,16 +42,35 @@ def test_exact_neighbours_when_boxes_outgrow_a_task(spark, lattice, monkeypatch)
     np.testing.assert_array_equal(found, brute_force(*lattice, 3))
 
 
-def test_fewer_points_than_neighbours(spark):
-    assert search(spark, [[5.0], [1.0]], [[0.0]], NearestNeighbours(5)).tolist() == [[1, 0]]
+@pytest.mark.parametrize("learner", [NearestNeighbours(5), ApproximateNeighbours(5)])
+def test_fewer_points_than_neighbours(spark, learner):
+    assert search(spark, [[5.0], [1.0]], [[0.0]], learner).tolist() == [[1, 0]]
     one = examples(spark, [[0.0]], [0])
-    assert NearestNeighbours().fit(one.where("false")).neighbours(one).isEmpty()
+    assert learner.fit(one.where("false")).neighbours(one).isEmpty()
+
+
+@pytest.mark.parametrize("radius", [0, 5, 40])
+def test_counts_within_a_radius_include_its_edge_and_every_copy(spark, lattice, radius):
+    (points, queries), labels = lattice, np.arange(3000) % 2
+    found = count_within(examples(spark, points, labels), examples(spark, queries, labels[:600]), [0, 1], radius, 100)
+    inside = np.square(queries[:, None] - points).sum(axis=2) <= radius**2
+    np.testing.assert_array_equal(np.stack(frame(found, "key")["counts"]), inside @ np.eye(2)[labels])
+
+
+def test_candidates_per_query_grow_far_more_slowly_than_the_table(spark):
+    rng, candidates = np.random.default_rng(2), []
+    mixing = rng.normal(size=(8, 32))
+    queries = neighbours.as_queries(examples(spark, rng.normal(size=(200, 8)) @ mixing, np.zeros(200)))
+    for rows in (2000, 20_000):
+        index = ApproximateNeighbours().fit(examples(spark, rng.normal(size=(rows, 8)) @ mixing, np.zeros(rows)))
+        candidates.append(index.cells_to_visit(queries) * np.average(index.sizes, weights=index.sizes))
+    assert candidates[1] < 5 * candidates[0] and candidates[1] < 20_000 / 10
 
 
 def test_approximate_search_keeps_its_recall_on_unclustered_points(spark):
     rng = np.random.default_rng(1)
     points, queries = rng.normal(size=(4000, 16)), rng.normal(size=(1200, 16))
-    found = search(spark, points, queries, NearestNeighbours(5, recall=0.95, rows_per_task=200))
+    found = search(spark, points, queries, ApproximateNeighbours(5, recall=0.95, rows_per_task=200))
     recall = (found[:, :, None] == brute_force(points, queries, 5)[:, None]).any(axis=2).mean()
     assert 0.92 < recall < 1
 

@@ -68,13 +68,12 @@ def test_draws_change_with_the_epoch_and_with_nothing_else(spark, odd_dir):
     assert first.equals(again) and (first != later).all()
 
 
-@pytest.mark.parametrize("job", [recognition.digit_recognition, recognition.digit_backbone_finetune])
-def test_networks_recognise_held_out_digits(spark, data_dir, tmp_path, job):
-    result = frame(job(spark, data_dir, str(tmp_path)), "image_id")
+def test_the_network_recognises_held_out_digits(spark, tables_root, tmp_path):
+    result = frame(recognition.digit_recognition(spark, f"{tables_root}/sf0.1", str(tmp_path)), "image_id")
     tests, others = result[result["split"] == "test"], result[result["split"] != "test"]
     assert len(tests) == len(result) // 10
     assert others[others["split"] == "valid"].equals(others.tail(math.ceil(len(others) / 10)))
-    assert (tests["digit"] == tests["predicted"]).mean() > 0.8
+    assert (tests["digit"] == tests["predicted"]).mean() > 0.9
     assert frame(Outputs(spark, str(tmp_path)).read("confusion"))["n_images"].sum() == len(tests)
 
 
