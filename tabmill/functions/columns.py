@@ -1,5 +1,8 @@
 """Addressing columns whose names hold dots, spaces or brackets."""
 
+import itertools
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +14,13 @@ def col(column: ColumnLike) -> Column:
     if isinstance(column, str):
         return F.col("`" + column.replace("`", "``") + "`")
     return column
+
+
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, with a number added to each that Spark, which ignores case, would confuse with an earlier one."""
+    chosen = {}
+    for name in names:
+        spellings = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
+        free = next(spelling for spelling in spellings if spelling.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from typing import IO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ from tabmill.sources import filesystem
 
 Members = Iterator[tuple[str | None, IO[bytes]]]
 
-_NO_SEPARATOR = "\ufdd0\ufdd1"
 _ARCHIVE_COLUMNS = ("file_name", "member_name", "line", "problem")
 _DAMAGE = (EOFError, OSError, RuntimeError, ValueError, lzma.LZMAError, zipfile.BadZipFile, zlib.error)
 _LINES_PER_BATCH = 5_000
@@ -60,10 +60,28 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str, header: bool) -> DataFrame:
-    """The lines of text files, without blank ones and without each file's ``header``. Large files are split."""
-    # Spark's CSV reader knows which split holds a header. With a separator that cannot occur it reads whole lines.
-    lines = spark.read.csv(folder, "value string", sep=_NO_SEPARATOR, quote="", header=header, lineSep="\n")
-    return lines.select(_file_name(), _line())
+    """The lines of text files, without those of length 0 and without each file's ``header``. Large files are split."""
+    if header:
+        lines = read_marked_lines(spark, folder).where("not is_first").drop("is_first")
+    else:
+        lines = spark.read.text(folder, lineSep="\n").select(_file_name(), _line())
+    return lines.where(F.col("line") != "")
+
+
+def read_marked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of text files, with ``is_first`` for the line that opens a file's first split. Nothing is shuffled."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = pa.array([""])
+        for batch in filter(len, batches):
+            opened = batch["opened"]
+            changed = pc.not_equal(opened, pa.concat_arrays([last.cast(opened.type), opened[:-1]]))
+            yield batch.drop_columns("opened").append_column("is_first", pc.and_(changed, pc.not_equal(opened, "")))
+            last = opened[-1:]
+
+    opened = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_name")).otherwise("")
+    lines = spark.read.text(folder, lineSep="\n").select(_file_name(), _line(), opened.alias("opened"))
+    return lines.mapInArrow(mark, "file_name string, line string, is_first boolean")
 
 
 def read_lines_with_mirror(spark: SparkSession, primary: str, mirror: str, header: bool) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions import arrays, text
 from tabmill.functions.columns import col
+from tabmill.functions.missing import finite_or_null
 from tabmill.sources.stores import Outputs
 
 _CORRUPT = "_corrupt_record"
@@ -20,7 +21,7 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
     "string": col,
     "int": lambda token: text.parse_whole(token, "int"),
     "long": text.parse_whole,
-    "double": text.parse_decimal,
+    "double": lambda token: finite_or_null(text.parse_decimal(token)),
     "timestamp_ntz": text.parse_timestamp,
 }
 
@@ -58,16 +59,23 @@ def parse_delimited(lines: DataFrame, fields: Sequence[Field], quoted: bool = Fa
 
 
 def parse_json(lines: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    """One JSON object per line, read by ``{key: field}``. Absent keys give null and other keys are ignored."""
+    """One JSON object per line, read by ``{key: field}``. Absent keys give null and other keys are ignored.
+
+    A text column takes JSON strings only, and a numeric one finite JSON numbers only.
+    """
     schema = ", ".join([*[f"`{key}` {field.data_type}" for key, field in fields.items()], f"{_CORRUPT} string"])
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
     record = F.col("_record")
     malformed = record[_CORRUPT].isNotNull() | ~text.matches("line", r"(?s)\s*\{.*\}\s*")
     checks = [(malformed, "no complete object of the declared types")]
     checks += [(record[key].isNull(), f"{field.name} is missing") for key, field in fields.items() if field.required]
-    parsed = lines.withColumn("_record", F.from_json("line", schema, strict))
+    checks += [(_misfit(key, field), f"{field.name} is no {field.data_type}") for key, field in fields.items()]
+    # The second reading keeps the JSON type of each text key; the first turns any value into text.
+    texts = ", ".join(f"`{key}` variant" for key, field in fields.items() if field.data_type == "string")
+    readings = {"_record": F.from_json("line", schema, strict), "_texts": F.from_json("line", texts or schema, strict)}
+    parsed = lines.withColumns(readings)
     typed = parsed.withColumns({field.name: record[key] for key, field in fields.items()})
-    return _with_problem(typed, checks).drop("_record")
+    return _with_problem(typed, checks).drop(*readings)
 
 
 def parse_vectors(lines: DataFrame) -> DataFrame:
@@ -104,6 +112,14 @@ def store_checked(parsed: DataFrame, columns: Sequence[str], outputs: Outputs, n
         checked.unpersist()
 
 
+def _misfit(key: str, field: Field) -> Column:
+    """Whether Spark read a JSON value that the field's type does not allow."""
+    present = F.col("_record")[key].isNotNull()
+    if field.data_type == "string":
+        return present & ~F.schema_of_variant(F.col("_texts")[key]).eqNullSafe("STRING")
+    return present & finite_or_null(field.name).isNull() if field.data_type == "double" else F.lit(False)
+
+
 def _with_problem(parsed: DataFrame, checks: Sequence[tuple[Column, str]]) -> DataFrame:
     # A list, not a chain of branches: with a check per field, the chain compiles to a method too long for the JIT.
     found = F.get(F.array_compact(F.array(*[F.when(failed, problem) for failed, problem in checks])), 0)

@@ -108,14 +108,15 @@ class Outputs:
         """The stage or pipeline that was last stored under a name."""
         return kind.load(self.versions(name).latest())
 
-    def save_weights(self, name: str, weights: Sequence[np.ndarray]) -> None:
-        """Store a model's arrays as a table with one row per array."""
+    def save_weights(self, name: str, weights: Sequence[np.ndarray], note: Column | None = None) -> None:
+        """Store a model's arrays as a table with one row per array. A ``note`` column is committed along with them."""
         arrays = {
             "array_no": pa.array(range(len(weights)), pa.int32()),
             "shape": pa.array([array.shape for array in weights], pa.list_(pa.int32())),
             "cells": pa.array([array.ravel() for array in weights]),
         }
-        self.write(name, self.spark.createDataFrame(pa.table(arrays)))
+        table = self.spark.createDataFrame(pa.table(arrays))
+        self.write(name, table if note is None else table.withColumn("note", note))
 
     def load_weights(self, name: str) -> list[np.ndarray]:
         """The arrays that were last stored under a name."""

@@ -1,6 +1,6 @@
 """Reading well-formed tables."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +15,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options: object) -> DataFrame:
-    """Headered CSV, plain or gzip. Without a schema the types are inferred, which costs a second pass."""
-    return spark.read.csv(path, schema=schema, header=True, escape='"', inferSchema=schema is None, **options)
-
-
-def read_first_available(spark: SparkSession, paths: Sequence[str], read: Callable[[str], DataFrame]) -> DataFrame:
-    """Read the first of several locations that exists. Errors in reading it are not hidden by the next."""
-    for path in paths:
-        if filesystem.exists(spark, path):
-            return read(path)
-    raise FileNotFoundError(f"None of these locations exists: {', '.join(paths)}")
+def first_available(spark: SparkSession, folders: Sequence[str]) -> str | None:
+    """The first of several folders that exists and holds a visible file, or None."""
+    return next((folder for folder in folders if filesystem.matching(spark, folder, "[^._]*")), None)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:

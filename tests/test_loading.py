@@ -15,7 +15,6 @@ from tabmill.plans import loading
 from tabmill.sources import folders
 from tabmill.sources.databases import embedded_database
 from tabmill.sources.stores import Outputs
-from tabmill.sources.tables import read_csv, read_first_available
 from tests.compare import given, rows
 from tests.odd_rows import write_table
 
@@ -54,6 +53,8 @@ def test_csv_quoting_fallback_and_quarantine(load):
         ",1,3,x,male,1,0,0,t,1,,N",
         "4,unknown,3,x,male,1,0,0,t,1,,N",
         "5,1,3,x,male,1,0,0,t,1,,N,",
+        "   ",
+        "\t",
     ]
     plain = b"header\n9,,,,,,,,,,,"
     primary = {"_a b%20+é.csv": "\r\n".join(lines).encode(), "b.csv": None, "lost.csv": None, "empty.csv": b""}
@@ -72,13 +73,19 @@ def test_csv_quoting_fallback_and_quarantine(load):
 
 def test_json_records(load):
     lines = [
-        '{"Name": "A\\u00e9\\n", "Extra": {"x": [1]}, "Age": 3, "PassengerId": 1, "Cabin": ""}',
+        '{"Name": "A\\u00e9\\n", "Extra": {"x": [1]}, "Age": 3, "PassengerId": 1, "Cabin": "", "Sex": null}',
         '{"PassengerId": 2, "Age": "unknown"}',
         '{"PassengerId": 3, "Name": "cut',
         '{"Name": "nobody"}',
         '[{"PassengerId": 5}]',
         '{"PassengerId": 6, "Pclass": 1.5}',
         '{"PassengerId": 7} trailing',
+        '{"PassengerId": 8, "Name": {"a": 1}}',
+        '{"PassengerId": 9, "Sex": [1, 2]}',
+        '{"PassengerId": 10, "Name": true}',
+        '{"PassengerId": 11, "Ticket": 12}',
+        '{"PassengerId": 12, "Age": 1e999}',
+        "  ",
         "",
     ]
     result, outputs = load(loading.passenger_json_load, "passenger_json", {"a": "\n".join(lines).encode()})
@@ -210,12 +217,35 @@ def test_landed_picture_archives_equal_a_plain_python_reading(spark, data_dir):
     assert rows(loading.digit_zip_load(spark, data_dir)) == sorted(expected)
 
 
-def test_csv_types_are_inferred_at_the_first_location_that_exists(spark, tmp_path):
-    (tmp_path / "t.csv.gz").write_bytes(gzip.compress(b'id,name,fare\n1,"a ""b"", c",2.5\n'))
-    places = [str(tmp_path / "absent.csv"), str(tmp_path / "t.csv.gz")]
-    assert rows(read_first_available(spark, places, lambda path: read_csv(spark, path))) == [(1, 'a "b", c', 2.5)]
-    with pytest.raises(FileNotFoundError):
-        read_first_available(spark, places[:1], spark.read.text)
+def test_good_and_bad_lines_add_up_when_a_file_is_split(load, setting):
+    setting("spark.sql.files.maxPartitionBytes", "300")
+    lines = [f"{number},,,,,,,,,,," if number % 3 else " " for number in range(150)]
+    result, outputs = load(loading.passenger_csv_load, "passenger_csv", {"a": "\n".join([lines[1], *lines]).encode()})
+    assert (len(result), len(bad_lines(outputs))) == (100, 50)
+
+
+def test_types_are_inferred_strictly_and_columns_match_by_name(load):
+    primary = {
+        "a": '\ufeffid,"x, y",big,word\r\n+1,1,9223372036854775808,1\r\n\r\n2,".5e1",1,"N""aN"\r\n3,short\r\n'.encode(),
+        "b": b"spaced,id,void\n 1,9223372036854775807,\n",
+        "c": b"ID",
+    }
+    described, outputs = load(loading.csv_inferred_load, "passenger_csv", primary, {"m": b"other\n1"})
+    assert described == [
+        ("ID", "primary", "string", 3, 0, None),
+        ("big", "primary", "double", 3, 2, 2.0**63),
+        ("id", "primary", "bigint", 3, 3, 2.0**63),
+        ("spaced", "primary", "string", 3, 1, None),
+        ("void", "primary", "string", 3, 0, None),
+        ("word", "primary", "string", 3, 2, None),
+        ("x, y", "primary", "double", 3, 2, 6.0),
+    ]
+    assert rows(outputs.read("table").select("word", "spaced")) == [("1", None), ('N"aN', None), (None, " 1")]
+
+
+def test_the_first_site_with_files_is_read(load):
+    assert load(loading.csv_inferred_load, "passenger_csv", {"a": None}, {"a": b"n\n1"})[0][0][:2] == ("n", "mirror")
+    assert load(loading.csv_inferred_load, "passenger_csv", {"a": None})[0] == []
 
 
 def test_a_database_read_is_whole_however_it_is_divided(spark, table):
