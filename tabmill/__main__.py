@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from tabmill.plans.catalogue import all_jobs
 from tabmill.plans.survival import score_passengers
+from tabmill.scratch import job_scope
 from tabmill.session import open_session
 from tabmill.sources.stores import Outputs
 
@@ -26,12 +27,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}; it takes {accepted or 'none'}")
     spark = open_session(args.master)
     outputs = Outputs(spark, args.out)
-    if args.command == "score":
-        result = score_passengers(args.model, spark.read.parquet(args.passengers))
-    else:
-        folder = {"out_dir": outputs.root} if "out_dir" in accepted else {}
-        result = jobs[args.job](spark, args.tables, **folder | options)
-    outputs.write("result", result).show(args.show)
+    with job_scope(spark):
+        if args.command == "score":
+            result = score_passengers(args.model, spark.read.parquet(args.passengers))
+        else:
+            folder = {"out_dir": outputs.root} if "out_dir" in accepted else {}
+            result = jobs[args.job](spark, args.tables, **folder | options)
+        outputs.write("result", result).show(args.show)
     print(f"Stored in {outputs.versions('result').latest()}")
 
 

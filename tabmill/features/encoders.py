@@ -5,6 +5,7 @@ have any number of categories; it is broadcast only when it is small.
 """
 
 import itertools
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.util import DefaultParamsReader
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmill.features.base import ColumnStage, StageWriter, param
-from tabmill.functions.columns import col
+from tabmill.functions.columns import col, distinct_names
 from tabmill.functions.logic import recode
 from tabmill.functions.text import joined
 from tabmill.operators.joins import lookup_join, stack
@@ -146,6 +147,30 @@ class OneHotEncoder(Estimator, ColumnStage):
         return OneHotEncoderModel(vocabularies, sizes=sizes, inputCols=self.getInputCols())
 
 
+def sorted_categories(dataset: DataFrame, name: str) -> list[object]:
+    """A column's distinct values without null, in rising order. It is an error if they are too many to be columns."""
+    categories = dataset.select(col(name).alias("category")).dropna().distinct()
+    found = categories.orderBy("category").take(MAX_FLAG_COLUMNS + 1)
+    if len(found) > MAX_FLAG_COLUMNS:
+        raise ValueError(f"{name} has more than {MAX_FLAG_COLUMNS} categories: use OneHotEncoder's sparse form.")
+    return [category for (category,) in found]
+
+
+def flag_columns(dataset: DataFrame, categories: Mapping[str, Sequence[object] | None]) -> list[Column]:
+    """One 0/1 column per listed category of each column, or per value in the data where the list is None.
+
+    A flag is named ``column_category`` with the category in lower case, and numbered if an earlier flag has that name.
+    Null and unlisted values set no flag.
+    """
+    pairs = [
+        (name, category)
+        for name, listed in categories.items()
+        for category in (sorted_categories(dataset, name) if listed is None else listed)
+    ]
+    titles = distinct_names(f"{name}_{str(category).lower()}" for name, category in pairs)
+    return [col(name).eqNullSafe(category).cast("int").alias(title) for (name, category), title in zip(pairs, titles)]
+
+
 def _flag_name(column_name: str, category: str) -> Column:
     return joined(f"{column_name}_", F.coalesce(col(category).cast("string"), F.lit(NULL_CATEGORY)))
 

@@ -2,9 +2,13 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabmill.arrow import to_vector
 from tabmill.functions.columns import ColumnLike, col
 from tabmill.functions.logic import holds
 from tabmill.functions.missing import is_finite
@@ -83,11 +87,6 @@ def total(values: ColumnLike) -> Column:
     return F.aggregate(col(values), F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def product(values: ColumnLike) -> Column:
-    """The product in list order; 1 for an empty list."""
-    return F.aggregate(col(values), F.lit(1.0), lambda so_far, value: so_far * value)
-
-
 def mean(values: ColumnLike) -> Column:
     """The mean; null for an empty list."""
     return F.try_divide(total(values), F.array_size(col(values)))
@@ -121,14 +120,25 @@ def argmax(values: ColumnLike) -> Column:
     return position_of(values, F.array_max(finite_elements(values)))
 
 
-def running(values: ColumnLike, combine: Binary) -> Column:
-    """The results of combining the first 1, 2, ... elements from left to right."""
-    numbers = col(values).cast("array<double>")
+def running(values: ColumnLike, combine: np.ufunc) -> Column:
+    """The results of combining the first 1, 2, ... elements from left to right; null from a null element on.
+
+    Spark's own fold would copy its result for every element. This takes linear time, all lists of one length at once.
+    """
 
-    def extend(so_far: Column, value: Column) -> Column:
-        return F.concat(so_far, F.array(combine(element(so_far, -1), value)))
+    @F.arrow_udf("array<double>")
+    def scan(lists: pa.Array) -> pa.Array:
+        lengths, elements = to_vector(pc.list_value_length(lists).fill_null(0)), lists.flatten()
+        offsets = np.append(0, lengths.cumsum()).astype(np.int32)
+        numbers, missing = to_vector(elements).copy(), to_vector(elements.is_null())
+        for length in np.unique(lengths):
+            cells = offsets[:-1][lengths == length, None] + np.arange(length)
+            with np.errstate(all="ignore"):
+                numbers[cells] = combine.accumulate(numbers[cells], axis=1)
+            missing[cells] = np.logical_or.accumulate(missing[cells], axis=1)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(numbers, mask=missing), mask=lists.is_null())
 
-    return F.aggregate(between(numbers, 1), between(numbers, 0, 1), extend)
+    return scan(col(values).cast("array<double>"))
 
 
 def norm(values: ColumnLike) -> Column:

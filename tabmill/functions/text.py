@@ -28,11 +28,6 @@ def part(text: ColumnLike, separator: str, index: int) -> Column:
     return F.get(split_at(text, separator), index)
 
 
-def split_columns(text: ColumnLike, separator: str, names: list[str]) -> list[Column]:
-    """The first parts of the split text as named columns."""
-    return [part(text, separator, index).alias(name) for index, name in enumerate(names)]
-
-
 def char_at(text: ColumnLike, index: int) -> Column:
     """One code point, counted from 0; null if the text is too short."""
     return F.nullif(F.substring(col(text), index + 1, 1), F.lit(""))

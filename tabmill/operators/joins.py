@@ -119,11 +119,6 @@ def merge(
     return joined.withColumnsRenamed(restored).select(*map(col, names))
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is in a key set."""
-    return lookup_join(rows, keys.distinct(), keys.columns, "semi")
-
-
 def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is not in a key set."""
     return lookup_join(rows, keys.distinct(), keys.columns, "anti")

@@ -54,11 +54,6 @@ def lookup_labels(df: DataFrame, key: str, labels: Sequence[object]) -> DataFram
     return lookup_join(df.where(col(key).isin(list(labels))), requests, [key], "inner")
 
 
-def set_cells(df: DataFrame, key: str, label: object, values: Mapping[str, object]) -> DataFrame:
-    """Overwrite some cells in the rows with one label."""
-    return df.withColumns({name: F.when(col(key) == label, new).otherwise(col(name)) for name, new in values.items()})
-
-
 def slice_labels(
     df: DataFrame, order: Sequence[ColumnLike], key: str, first: object = None, last: object = None
 ) -> DataFrame:

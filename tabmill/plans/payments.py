@@ -1,7 +1,6 @@
 """Calculations inside each booking profile's list of payments."""
 
-import operator
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +58,8 @@ def payment_array_math(spark: SparkSession, data_dir: str) -> DataFrame:
             arrays.paired(arrays.between(values, 1), values, divide).alias("ratios"),
             F.filter(values, lambda value: value > 50).alias("over_50"),
             F.filter(values, lambda value: value < 0).alias("refunds"),
-            arrays.running(values, operator.add).alias("running_sum"),
-            arrays.running(F.transform(values, lambda value: 1 + value / 1000), operator.mul).alias("running_growth"),
+            arrays.running(values, np.add).alias("running_sum"),
+            arrays.running(F.transform(values, lambda value: 1 + value / 1000), np.multiply).alias("running_growth"),
         )
     )
 

@@ -1,12 +1,13 @@
 """Preparing tables for learning: gaps, codes, scales, splits and folds. Fitted stages are saved for new rows."""
 
 import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmill.features.encoders import GivenOrderEncoder, OneHotEncoder, OrdinalEncoder
+from tabmill.features.encoders import GivenOrderEncoder, OneHotEncoder, OrdinalEncoder, flag_columns
 from tabmill.features.imputers import ColumnImputer, MissingIndicator
 from tabmill.features.passengers import FEATURES, SCALED_FEATURES, PassengerCodes, passenger_preparation
 from tabmill.features.polynomials import PolynomialTerms
@@ -22,6 +23,7 @@ from tabmill.sources.tables import literal_table, read_table
 
 NUMERIC_COLUMNS = ["age", "fare", "sibsp"]
 INCOME_ORDER = ["low", "medium", "high"]
+PASSENGER_CATEGORIES = {"pclass": (1, 2, 3), "sex": ("female", "male"), "embarked": ("K", "N", "V")}
 
 
 def passenger_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,6 +113,14 @@ def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return encoder.transform(profiles).select("profile_id", "width", "hot_positions", "hot_names")
 
 
+def one_hot_columns(
+    spark: SparkSession, data_dir: str, categories: Mapping[str, Sequence[object] | None] = PASSENGER_CATEGORIES
+) -> DataFrame:
+    """A wide table with a named 0/1 column per category; a column listed with None has its categories learned."""
+    passengers = read_table(spark, data_dir, "passengers")
+    return passengers.select("passenger_id", "survived", *flag_columns(passengers, categories))
+
+
 def row_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and direction of every finite picture embedding, for models that compare by distance."""
     embeddings = read_table(spark, data_dir, "digit_images").where(arrays.all_finite("embedding"))

@@ -1,12 +1,13 @@
 """Selecting, ordering and joining passengers and their booking profiles."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabmill.features.passengers import RARE_TITLES, deck, title
 from tabmill.functions import arithmetic, text
-from tabmill.functions.logic import exactly_one, first_match, not_in
+from tabmill.functions.logic import collapse, exactly_one, first_match, not_in
 from tabmill.functions.missing import finite_or_null, nan_to_null
-from tabmill.operators import joins, ordering, selection
+from tabmill.operators import gaps, joins, ordering, selection
 from tabmill.plans.inputs import ADULT_AGE
 from tabmill.scratch import materialize
 from tabmill.sources.stores import Outputs
@@ -62,6 +63,14 @@ def fare_rank_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.slice_positions(fares, order, slices).select("slice_name", "pos", "passenger_id", "fare")
 
 
+def passenger_head_tail(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first and the last few passengers in file order, found without sorting the table."""
+    passengers, order = gaps.nans_as_nulls(read_table(spark, data_dir, "passengers")), {"passenger_id": True}
+    ends = {"head": selection.head(passengers, order, rows), "tail": selection.tail(passengers, order, rows)}
+    place = F.row_number().over(Window.partitionBy("slice_name").orderBy("passenger_id")) - 1
+    return joins.stack(ends, "slice_name").select("slice_name", place.alias("place"), *passengers.columns)
+
+
 def running_age_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's position in id order and the sum of all known ages up to there."""
     ages = read_table(spark, data_dir, "passengers").select("passenger_id", "age")
@@ -132,13 +141,25 @@ def family_name_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "passenger_id",
         text.split_at("full_name", ",").alias("name_parts"),
         F.substring_index("full_name", ",", 1).alias("surname"),
-        F.coalesce(text.char_at("cabin", 0), F.lit("NA")).alias("deck"),
+        deck("cabin").alias("deck"),
         first_match([(age.isNull(), "unknown"), (age > ADULT_AGE, "adult")], "child").alias("age_group"),
     )
     counted = joins.with_group_size(derived, ["surname"], "surname_count")
     return counted.select("passenger_id", "name_parts", "surname", "surname_count", "deck", "age_group")
 
 
+def rare_title_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the listed rare titles into one, keep all others, and count each title before and after.
+
+    Stores the ``passengers`` with their ``merged_title``.
+    """
+    own = title("full_name")
+    merged = read_table(spark, data_dir, "passengers").withColumn("merged_title", collapse(own, RARE_TITLES, "Rare"))
+    titled = Outputs(spark, out_dir).write("passengers", merged).where(F.col("merged_title").isNotNull())
+    counts = titled.groupBy(own.alias("title"), "merged_title").agg(F.count("*").alias("n_before"))
+    return counts.withColumn("n_after", F.sum("n_before").over(Window.partitionBy("merged_title")))
+
+
 def fare_arithmetic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare and family arithmetic per passenger, with numbers formatted as labels that no locale changes."""
     fare, sibsp, pclass = finite_or_null("fare"), F.col("sibsp").cast("long"), F.col("pclass")

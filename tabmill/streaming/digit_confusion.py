@@ -12,7 +12,10 @@ UNLABELLED = -1
 
 
 class DigitConfusion:
-    """Logs each picture once, in ``predictions`` or ``quarantine``, and keeps the table ``confusion`` current."""
+    """Logs each picture once, in ``predictions`` or ``quarantine``, and keeps the table ``confusion`` current.
+
+    Pictures must have unique ids. The stream then needs no state: a replayed batch is known by its tag.
+    """
 
     def __init__(self, outputs: Outputs, network: StoredNetwork):
         self.outputs, self.network = outputs, network
@@ -21,10 +24,9 @@ class DigitConfusion:
 
     def consume(self, pictures: DataFrame) -> None:
         """Take in all pictures that have arrived on the stream since the last call."""
-        # Scoring comes first, so that no pixels pass through the shuffle that drops redelivered pictures.
         scored = self.network.transform(pictures).withColumn("n_pixels", F.array_size("pixels"))
         answers = scored.select("image_id", "digit", "n_pixels", "predicted", "confidence")
-        catch_up(answers.dropDuplicates(["image_id"]), self.outputs.path("progress"), self._apply)
+        catch_up(answers, self.outputs.path("progress"), self._apply)
 
     def read(self) -> DataFrame:
         """The current count of every pair of stored and predicted digit."""

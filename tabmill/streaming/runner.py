@@ -1,8 +1,7 @@
 """Running a stream until it has caught up, and feeding one from a table."""
 
-import contextlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ def catch_up(stream: DataFrame, progress_dir: str, apply_batch: Callable[[DataFr
     """Process everything that has arrived, then stop. A later call with the same folder resumes from there.
 
     ``apply_batch`` gets each batch with a tag that is the same when the batch is replayed after a failure.
+    Read a stream that keeps state through a ``stream_session``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -30,9 +30,7 @@ def catch_up(stream: DataFrame, progress_dir: str, apply_batch: Callable[[DataFr
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_dir)
-    with _state_defaults(stream.sparkSession):
-        query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(table: DataFrame, arrival: str, outputs: Outputs, consume: Callable[[DataFrame], None]) -> None:
@@ -40,7 +38,7 @@ def replay(table: DataFrame, arrival: str, outputs: Outputs, consume: Callable[[
 
     ``consume`` gets the inbox as a stream that takes two batches per delivery, so it stops midway and resumes.
     """
-    spark, inbox = table.sparkSession, outputs.versions("inbox")
+    spark, inbox = stream_session(table.sparkSession), outputs.versions("inbox")
     first, last = table.agg(F.min(arrival), F.max(arrival)).first()
     early = holds(F.col(arrival) <= (F.lit(None) if first is None else (first + last) // 2))
     for delivery, rows in (("early", early), ("late", ~early)):
@@ -52,19 +50,17 @@ def replay(table: DataFrame, arrival: str, outputs: Outputs, consume: Callable[[
         consume(reader.parquet(f"{inbox.path}/*"))
 
 
-@contextlib.contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep state on disk and in as many partitions as suit the cluster, unless the session has chosen otherwise."""
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session that keeps stream state on disk, in as many partitions as suit the cluster.
+
+    What the session has chosen itself stands, and the session is not changed.
+    """
     defaults = {
         "spark.sql.shuffle.partitions": str(core_count(spark)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in defaults.items():
+        own.conf.set(name, spark.conf.get(name, None) or value)
+    return own

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 
-from tabmill.features.encoders import GivenOrderEncoder, OneHotEncoder, OrdinalEncoder
+from tabmill.features.encoders import GivenOrderEncoder, OneHotEncoder, OrdinalEncoder, flag_columns
 from tabmill.features.imputers import ColumnImputer, MissingIndicator
 from tabmill.features.iterative import IterativeImputer
 from tabmill.features.polynomials import PolynomialTerms
@@ -153,3 +153,10 @@ def test_fold_assignment(spark, data_dir):
     assert 0.15 < (folds["plain_fold"] == folds["shuffled_fold"]).mean() < 0.25
     for _, part in folds.groupby(given(data_dir, "prepared_passengers")["survived"]):
         assert part["stratified_fold"].tolist() == cut(len(part), 3)
+
+
+def test_learned_flag_columns_are_sorted_and_keep_case_apart(table):
+    sexes = table([("male",), ("Male",), (None,), ("female",)], "sex string")
+    flags = sexes.select(*flag_columns(sexes, {"sex": None}))
+    assert flags.columns == ["sex_male", "sex_female", "sex_male_2"]
+    assert list(map(tuple, flags.collect())) == [(0, 0, 1), (1, 0, 0), (0, 0, 0), (0, 1, 0)]

@@ -59,11 +59,9 @@ def test_logic_is_two_valued(evaluate):
     assert evaluate(logic.collapse("x", ["a"], "rare"), values, "string") == ["rare", "b", None]
 
 
-def test_splitting_text(evaluate, table):
+def test_splitting_text(evaluate):
     assert evaluate(text.split_at("x", "."), ["a..b ", ""], "string") == [["a", "", "b "], [""]]
     assert evaluate(text.char_at("x", 1), ["a𝒜", "a", None], "string") == ["𝒜", None, None]
-    parts = table([("a|b",)], "x string").select(*text.split_columns("x", "|", ["p", "q", "r"]))
-    assert parts.first().asDict() == {"p": "a", "q": "b", "r": None}
 
 
 def test_parsing_is_strict(evaluate):
@@ -89,11 +87,10 @@ LISTS = [[], [4.0], [1.0, 2.0, 3.0, 4.0], [2.0, 0.0, 2.0, 0.0]]
         (lambda: arrays.insert_at("x", 2, 9.0), lambda values: [*values[:2], 9.0, *values[2:]]),
         (lambda: arrays.remove_first("x", 0.0), lambda values: [2.0, 2.0, 0.0] if 0 in values else values),
         (lambda: arrays.repeated("x", 3), lambda values: values * 3),
-        (lambda: arrays.product("x"), math.prod),
         (lambda: arrays.variance("x"), lambda values: pytest.approx(np.var(values)) if values else None),
         (lambda: arrays.argmax("x"), lambda values: np.argmax(values) if values else None),
         (lambda: arrays.argmin("x"), lambda values: np.argmin(values) if values else None),
-        (lambda: arrays.running("x", operator.mul), lambda values: np.cumprod(values).tolist()),
+        (lambda: arrays.running("x", np.multiply), lambda values: np.cumprod(values).tolist()),
         (lambda: arrays.paired("x", arrays.full(2, 1.0), operator.add), lambda values: [v + 1 for v in values[:2]]),
         (lambda: arrays.from_function(F.size("x"), lambda i: i * i), lambda values: [0, 1, 4, 9][: len(values)]),
     ],
@@ -102,6 +99,12 @@ def test_lists_behave_like_python_lists(evaluate, expression, expected):
     assert evaluate(expression(), LISTS, "array<double>") == [expected(values) for values in LISTS]
 
 
+def test_running_totals_of_a_very_long_list_and_of_nulls(spark, evaluate):
+    totals = arrays.running(F.sequence(F.lit(1), F.lit(1_000_000)), np.add)
+    assert spark.range(1).select(F.element_at(totals, -1)).first()[0] == 500_000_500_000
+    assert evaluate(arrays.running("x", np.add), [None, [1.0, None, 2.0]], "array<double>") == [None, [1.0, None, None]]
+
+
 def test_matrices(table):
     square = table([(list(range(1, 10)),)], "x array<int>").select(matrices.reshape("x", 3, 3).alias("m"))
     assert square.select(

@@ -61,6 +61,31 @@ def test_three_survival_models(spark, data_dir):
     assert result["train_accuracy"].idxmax() == "tree"
 
 
+def test_deck_losses_equal_those_of_the_optimal_fold_models(spark, odd_dir, tmp_path):
+    result = frame(survival.cabin_deck_score(spark, odd_dir, str(tmp_path)), "deck")
+    used = run_sql(sql_definition("passenger_feature_table"), odd_dir).to_pandas().query("survived in (0, 1)")
+    used = used.set_index("passenger_id").sort_index()
+    decks, labels = given(odd_dir, "passengers")["cabin"][used.index].str[0].fillna("NA"), used["survived"].to_numpy()
+    base, flags = used[SCALED_FEATURES].to_numpy(), decks.to_numpy()[:, None] == decks.unique()
+    for name, features in {"base": base, "deck": np.hstack([base, flags])}.items():
+        losses = []
+        for fold in np.array_split(np.arange(len(used)), 5):
+            hidden = np.where(np.isin(np.arange(len(used)), fold), np.nan, labels)
+            losses += list(-np.log(optimal_probabilities(features, hidden, 2)[fold, labels[fold].astype(int)]))
+        np.testing.assert_allclose(result[f"{name}_log_loss"], used.assign(loss=losses).groupby(decks)["loss"].mean())
+        overall = Outputs(spark, str(tmp_path)).read("overall").first()
+        assert overall[f"{name}_log_loss"] == pytest.approx(np.mean(losses)) and result["n_rows"].sum() == len(used)
+
+
+def test_each_tuned_model_refits_only_its_best_setting(spark, data_dir):
+    result = frame(survival.survival_model_tuning(spark, data_dir))
+    assert result["setting"].tolist() == "2 4 8 16 0.01 0.1 1 10 5 11 21 41".split()
+    chosen = result[result["is_chosen"]]
+    assert sorted(result.groupby("model")["cv_accuracy"].idxmax()) == chosen.index.tolist()
+    assert result["valid_accuracy"].notna().equals(result["is_chosen"])
+    assert chosen[["cv_accuracy", "valid_accuracy"]].stack().between(0.72, 0.87).all()
+
+
 def test_engineered_features_beat_raw_numbers(spark, data_dir, tmp_path):
     result = frame(survival.feature_set_score(spark, data_dir, str(tmp_path)), "feature_set")
     assert result["probability_auc"]["engineered"] > 0.78 and result["log_loss"].idxmin() == "engineered"
@@ -131,6 +156,7 @@ def test_only_curved_models_fit_the_quartic(spark, data_dir):
     fit = atlas["train_r2"].groupby(["problem", "model"]).first()
     straight = [("quartic", "least_squares"), ("quartic", "linear_svr")]
     assert len(atlas) == 2 * 8 * 50 and fit[straight].between(0.55, 0.8).all() and (fit.drop(straight) > 0.8).all()
+    assert atlas["predicted"]["quartic", "forest"].nunique() >= atlas["predicted"]["quartic", "tree"].nunique() > 40
     linear = given(data_dir, "sample_points").query("problem == 'linear'").dropna(subset=["x1", "outcome"])
     line = np.polyval(np.polyfit(linear["x1"], linear["outcome"], 1), np.linspace(0, 120, 50))
     np.testing.assert_allclose(atlas["predicted"]["linear", "least_squares"], line)

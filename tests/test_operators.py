@@ -49,7 +49,7 @@ def test_merge_keeps_both_named_keys_and_suffixes_clashes(names, ages):
 
 def test_key_sets_part_a_table(names, ages):
     keys = ages.select("id").dropna()
-    assert rows(joins.keep_keys(names, keys)) == [(3, "Ana"), (4, "Juan")]
+    assert rows(joins.flag_keys(names, keys, "found").where("found").drop("found")) == [(3, "Ana"), (4, "Juan")]
     assert rows(joins.drop_keys(names, keys)) == [(5, "Carolina"), (6, "Pedro"), (None, "Nadie")]
 
 
@@ -88,7 +88,6 @@ def test_column_selection(table):
     assert selection.column_range(wide, last="b") == ["max. wv (m/s)", "b"]
     assert selection.select_columns(wide, selection.columns_of_type(wide, NumericType)).first() == (1, 2.0)
     assert selection.select_columns(wide, slice(1, None)).columns == ["b", "c"]
-    assert selection.set_cells(wide, "b", "a", {"c": 9.0}).first() == (1, "a", 9.0)
 
 
 def test_a_pandas_function_can_be_applied_to_columns(ages):

@@ -9,12 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tabmill.plans import loading, pictures, prices, scores
+from tabmill.plans import forecasting, loading, pictures, prices, scores
 from tabmill.plans.definitions import sql_definition
+from tabmill.scratch import job_scope, materialize
+from tabmill.session import run_together
 from tabmill.sources import filesystem
 from tabmill.sources.stores import Outputs, UpsertTable
 from tabmill.sources.tables import read_table
 from tabmill.streaming.hourly_bars import HourlyBars
+from tabmill.streaming.runner import stream_session
 from tests.compare import assert_same_rows, frame, given, rows, run_sql
 
 
@@ -95,6 +98,7 @@ def test_streamed_pictures_get_their_batch_predictions_once(spark, odd_dir, tmp_
     assert confusion["n_images"].to_dict() == predicted.groupby([digits, predicted]).size().to_dict()
     assert frame(outputs.read_log("predictions"), "image_id")["predicted"].tolist() == predicted.dropna().tolist()
     assert outputs.read_log("quarantine").count() == predicted.isna().sum()
+    assert not (tmp_path / "progress" / "state").exists()
 
 
 def test_a_late_bar_counts_and_a_late_copy_does_not(spark, table, data_dir, tmp_path):
@@ -108,3 +112,37 @@ def test_a_late_bar_counts_and_a_late_copy_does_not(spark, table, data_dir, tmp_
         hourly = HourlyBars(Outputs(spark, str(tmp_path / "out")))
         hourly.consume(spark.readStream.schema(schema).parquet(inbox))
     assert rows(hourly.read())[0] == ("S", datetime(2020, 1, 1, 9), 3.0, 5.0, 3.0, 5.0, 20, 4.0, 2)
+
+
+def test_a_stop_between_checkpoint_and_log_repeats_no_epoch(spark, data_dir, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    with stopped_before_finishing("loss_history/v00000002"):
+        forecasting.weather_loss_history(spark, data_dir, str(tmp_path), epochs=2)
+    saved = outputs.versions("checkpoint").complete()
+    history = frame(forecasting.weather_loss_history(spark, data_dir, str(tmp_path), epochs=2), "epoch")
+    assert history.index.tolist() == [1, 2] and outputs.versions("checkpoint").complete() == saved
+    assert outputs.read("checkpoint").first().note.valid_loss == history["valid_loss"].min()
+
+
+def test_edits_of_neighbouring_ids_rewrite_one_range(spark, data_dir, tmp_path):
+    passengers, edits = given(data_dir, "passengers"), given(data_dir, "passenger_edits")
+    passengers.reset_index().to_parquet(tmp_path / "passengers.parquet")
+    nearby = edits[edits["passenger_id"].isin(passengers.index[:200])]
+    nearby.reset_index().to_parquet(tmp_path / "passenger_edits.parquet")
+    merged = loading.passenger_edit_merge(spark, str(tmp_path), str(tmp_path / "out"))
+    assert merged.where("change_kind = 'updated'").count() > 10
+    assert len(list(tmp_path.glob("out/passengers/v00000002/part=*"))) == 1
+
+
+def test_a_job_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with job_scope(spark):
+        files = [table.inputFiles()[0] for table in run_together(spark, materialize, [spark.range(1), spark.range(2)])]
+        assert all(filesystem.exists(spark, file) for file in files)
+    assert not any(filesystem.exists(spark, file) for file in files) and earlier.count() == 3
+
+
+def test_a_stream_session_leaves_its_parent_unchanged(spark):
+    before, own = spark.conf.getAll, stream_session(spark)
+    assert "RocksDB" in own.conf.get("spark.sql.streaming.stateStore.providerClass") and spark.conf.getAll == before
+    assert own.conf.get("spark.sql.shuffle.partitions") == before["spark.sql.shuffle.partitions"]
