@@ -51,7 +51,8 @@ def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select(
         "page_id", boilerplate.host_of("url").alias("host"), boilerplate.visible_text("html").alias("text")
     )
-    return boilerplate.drop_boilerplate(pages).drop("text")
+    # Counting and dropping both read the text, and taking it out of the HTML costs more than either.
+    return boilerplate.drop_boilerplate(materialize(pages)).drop("text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
