@@ -24,6 +24,8 @@ from tabmill.session import use_all_cores
 _NGRAM_SIZES, _HASH_BITS, _DIMENSIONS = (3, 4, 5), 18, 8
 _PASSAGE_WORDS = 64
 _STEPS, _LEANING_POWER = 30, 4
+# A subword that is this many times commoner in toxic texts learns at the full rate, however telling others are.
+_TELLING_RATIO = 20
 _EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 100.0, 0.1, 1.0
 
 
@@ -158,4 +160,4 @@ def _leaning(passages: _Passages, labels: np.ndarray) -> np.ndarray:
     totals = counts.sum(axis=1, keepdims=True) + 1
     clean, toxic = np.log1p(counts * totals.min() / totals)
     ratio = np.maximum(toxic - clean, 0)
-    return (ratio / (ratio.max() or 1)) ** _LEANING_POWER
+    return np.minimum(ratio / min(ratio.max() or 1, np.log(_TELLING_RATIO)), 1) ** _LEANING_POWER
