@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmill.functions.columns import col
+from tabmill.functions.columns import ColumnLike, col
 from tabmill.scratch import materialize
 from tabmill.session import Item, fits_broadcast, run_together, shuffle_width, widest_shuffle
 from tabmill.sources.tables import literal_table
@@ -24,15 +24,23 @@ _MAX_SALTED_KEYS = 2_000
 
 
 def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    rows_per_salt: int | None = None,
+    size: ColumnLike | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``SALT`` to both tables, so that matching on ``on`` and ``SALT`` finds the same pairs in smaller groups.
 
-    A row's salt is a hash of its values, so a retried task repeats it. Only the commonest keys are salted; any
-    other holds a tiny share of the rows and keeps one group.
+    A row's salt is a hash of its values and its partition's number, so identical rows are spread too, and a retried
+    task repeats it. Only the commonest keys are salted; any other holds a tiny share of the rows and keeps one group.
+    The rows are counted by key first, unless the partners tell that number in their column ``size``.
     """
-    spark = rows.sparkSession
-    counts = rows.groupBy(*map(col, on)).agg(F.count("*").alias("_salts"))
+    spark, rows_per_salt = rows.sparkSession, rows_per_salt or ROWS_PER_SALT
+    if size is None:
+        counts = rows.groupBy(*map(col, on)).agg(F.count("*").alias("_salts"))
+    else:
+        counts = partners.where(col(size) > rows_per_salt).groupBy(*map(col, on)).agg(F.max(col(size)).alias("_salts"))
     commonest = counts.where(F.col("_salts") > rows_per_salt).orderBy(F.desc("_salts")).take(_MAX_SALTED_KEYS)
     if not commonest:
         return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
@@ -41,7 +49,7 @@ def salt_hot_keys(
     hot = F.broadcast(literal_table(spark, salts, counts.schema))
     count = F.coalesce("_salts", F.lit(1))
     hashable = [col(name) for name, kind in rows.dtypes if "map<" not in kind]
-    dealt = _join(rows, hot, on, "left").withColumn(SALT, F.pmod(F.xxhash64(*hashable), count))
+    dealt = _join(rows, hot, on, "left").withColumn(SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), count))
     copied = _join(partners, hot, on, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.drop("_salts"), copied.drop("_salts")
 
@@ -82,6 +90,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return _balanced_join(rows, lookup if fits_broadcast(lookup) else materialize(lookup), on, how)
 
 
+def counted_join(
+    rows: DataFrame, groups: DataFrame, on: Sequence[str], size: ColumnLike, how: str = "left"
+) -> DataFrame:
+    """Match skewed ``rows`` against a stored table of their groups, whose ``size`` says about how many rows each has.
+
+    That spares the pass which would find the hot keys. A wrong size costs balance, never a match. Null keys match
+    nothing. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    """
+    return _balanced_join(rows, groups, on, how, nulls_match=False, size=size)
+
+
 def merge(
     left: DataFrame,
     right: DataFrame,
@@ -159,11 +178,16 @@ def _key_pairs(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[st
 
 
 def _balanced_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, nulls_match: bool = True
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str,
+    nulls_match: bool = True,
+    size: ColumnLike | None = None,
 ) -> DataFrame:
     if fits_broadcast(other):
         return _join(rows, F.broadcast(other), on, how, nulls_match)
-    return _join(*salt_hot_keys(rows, other, on), [*on, SALT], how, nulls_match).drop(SALT)
+    return _join(*salt_hot_keys(rows, other, on, size=size), [*on, SALT], how, nulls_match).drop(SALT)
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool = True) -> DataFrame:

@@ -62,6 +62,21 @@ def test_salting_splits_hot_keys_and_loses_no_pair(skewed):
     assert len(frame(dealt).merge(frame(copied), on=["key", joins.SALT])) == 3000
 
 
+def test_salting_spreads_identical_rows(spark):
+    same = spark.range(3200, numPartitions=32).select(F.lit(7).alias("key"))
+    dealt, _ = joins.salt_hot_keys(same, same.distinct(), ["key"], rows_per_salt=100)
+    assert frame(dealt.groupBy(joins.SALT).count())["count"].max() <= 500
+
+
+def test_known_group_sizes_spare_the_counting_pass(spark, table, no_broadcasts):
+    groups = table([(b"hot", 3 * joins.ROWS_PER_SALT), (b"cold", 1), (None, 9)], "key binary, n long")
+    keys = table(enumerate([b"hot"] * 50 + [b"cold", b"alone", None]), "id int, key binary")
+    joined = joins.counted_join(keys, groups, ["key"], "n")
+    assert rows(joined.groupBy("n").count()) == [(1, 1), (3 * joins.ROWS_PER_SALT, 50), (None, 2)]
+    assert joined.withColumn("task", F.spark_partition_id()).where("id < 50").select("task").distinct().count() > 1
+    joins.counted_join(spark.range(1).select(F.raise_error("read").cast("binary").alias("key")), groups, ["key"], "n")
+
+
 def test_a_lookup_is_not_broadcast_beyond_the_threshold(spark, no_broadcasts):
     many = spark.range(3 * joins.ROWS_PER_SALT).withColumn("key", F.least("id", F.lit(7)))
     counted = joins.with_group_size(many, ["key"], "n")
