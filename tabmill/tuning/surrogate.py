@@ -7,6 +7,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +15,13 @@ from tabmill.arrow import to_matrix, to_vector
 from tabmill.functions.arithmetic import population_deviation
 from tabmill.operators.joins import apply_to_matches, lookup_join
 from tabmill.scratch import checkpoint
+from tabmill.session import shuffle_width
 
 ASSESSMENT = "mu double, sigma double, band_lo double, band_hi double, improvement double"
 BAND_WIDTH = 1.96
 MOST_TRIED_POINTS = 10_000
 _KERNEL_CELLS_AT_ONCE = 1_000_000
+_FACTOR_ROWS = "study long, point array<double>, summary array<double>, whitened_score double, whitener array<double>"
 
 
 class ScoreSummary(NamedTuple):
@@ -98,8 +101,9 @@ def assess_studies(
 ) -> DataFrame:
     """Assess the candidates ``(study, key, point)`` of many studies, each by its own trials ``(study, point, score)``.
 
-    Repeats of a point are averaged first, which gives the same posterior with less noise. A study's candidates are
-    shared out over as many tasks as they need. Its tried points must meet in one matrix, so their number is checked.
+    Repeats of a point are averaged first, which gives the same posterior with less noise. A study's tried points must
+    meet in one matrix, so their number is checked. That matrix is factorised once and stored row by row; the study's
+    candidates are then shared out over as many tasks as they need.
     """
     score = F.col("score")
     spread = population_deviation(score, if_constant=1.0)
@@ -110,14 +114,24 @@ def assess_studies(
         named = ", ".join(f"study {study} has {count}" for study, count in largest)
         raise ValueError(f"Raise most_tried_points above {most_tried_points}, or leave out these studies: {named}.")
 
+    def factorise(study: pa.Table) -> pa.Table:
+        study = study.take(np.lexsort(to_matrix(study["point"]).T))
+        noises, summary = noise / to_vector(study["repeats"]), ScoreSummary(*study["summary"][0].as_py())
+        fitted = Surrogate.condition(to_matrix(study["point"]), to_vector(study["score"]), noises, length, summary)
+        ends = np.cumsum(np.arange(len(study) + 1))
+        triangle = pa.ListArray.from_arrays(ends, fitted.whitener[np.tri(len(study), dtype=bool)])
+        factors = {"whitened_score": fitted.whitened_scores, "whitener": triangle}
+        return pa.table({name: study[name] for name in ("study", "point", "summary")} | factors)
+
     def assess(asked: pa.Table, known: pa.Table) -> pa.Table:
-        points, scores = to_matrix(known["point"]), to_vector(known["score"])
-        order, noises = np.lexsort(points.T), noise / to_vector(known["repeats"])
-        summary = ScoreSummary(*known["summary"][0].as_py())
-        fitted = Surrogate.condition(points[order], scores[order], noises[order], length, summary)
+        known = known.take(pc.sort_indices(pc.list_value_length(known["whitener"])))
+        whitener, summary = np.zeros((len(known), len(known))), ScoreSummary(*known["summary"][0].as_py())
+        whitener[np.tri(len(known), dtype=bool)] = pc.list_flatten(known["whitener"])
+        fitted = Surrogate(to_matrix(known["point"]), length, whitener, to_vector(known["whitened_score"]), summary)
         return pa.table({"key": asked["key"], "study": asked["study"], **fitted.assess(to_matrix(asked["point"]))})
 
-    known = lookup_join(tried, studies, ["study"])
+    by_study = lookup_join(tried, studies, ["study"]).repartition(shuffle_width(trials), "study").groupBy("study")
+    known = checkpoint(by_study.applyInArrow(factorise, _FACTOR_ROWS))
     return apply_to_matches(candidates, known, ["study"], assess, f"key long, study long, {ASSESSMENT}")
 
 
