@@ -2,9 +2,11 @@
 
 Done literally, every regression is a pass over the table. But among rows that lack the same columns, each filled
 value is one fixed linear function of the observed ones. So one pass that sums products per pattern of gaps is enough
-for all regressions. Only a table with too many patterns for that takes a pass per regression.
+for all regressions. The sums of the commonest patterns are fetched, as many as ``maxSums`` allows. The rows of any
+other patterns, and only they, are set aside and passed over once per regression.
 """
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,8 +21,10 @@ from tabmill.functions.arithmetic import population_deviation
 from tabmill.functions.columns import col
 from tabmill.functions.missing import finite_or_null, row_count
 from tabmill.learners.shards import sum_over_partitions
+from tabmill.scratch import Store, workspace
 
 Step = tuple[int, list[float]]
+ProductSource = Callable[[int, list[Step]], np.ndarray]
 
 
 class IterativeImputerModel(Model, ColumnStage):
@@ -59,7 +63,7 @@ class IterativeImputer(Estimator, ColumnStage):
     """
 
     sweeps = param("sweeps", "how often each incomplete column is regressed")
-    maxSums = param("maxSums", "the most per-pattern sums to fetch before changing to a pass per regression")
+    maxSums = param("maxSums", "the most per-pattern sums to fetch; rarer patterns stay on the cluster as rows")
     defaults = {"sweeps": 10, "maxSums": 4_000_000}
 
     def _fit(self, dataset: DataFrame) -> IterativeImputerModel:
@@ -72,29 +76,26 @@ class IterativeImputer(Estimator, ColumnStage):
         steps: list[Step] = []
         if order := sorted((index for index, count in enumerate(gaps) if count), key=gaps.__getitem__):
             rows = dataset.select(_standardised(names, means, deviations).alias("row"))
-            products_for = self._product_source(rows, len(names))
-            for target in order * self.getOrDefault(self.sweeps):
-                steps.append((target, _bayesian_ridge(products_for(target, steps), target).tolist()))
+            with workspace(dataset.sparkSession) as store:
+                parts = self._product_sources(rows, len(names), store)
+                for target in order * self.getOrDefault(self.sweeps):
+                    products = sum(part(target, steps) for part in parts)
+                    steps.append((target, _bayesian_ridge(products, target).tolist()))
         return IterativeImputerModel(
             inputCols=names, outputCols=outputs, means=means, deviations=deviations, steps=steps
         )
 
-    def _product_source(self, rows: DataFrame, width: int) -> Callable[[int, list[Step]], np.ndarray]:
-        """A way to get the current sums of products over the rows in which a column is observed."""
-        affordable = self.getOrDefault(self.maxSums) // (width + 1) ** 2
-        if 2**width <= affordable or rows.select(F.transform("row", F.isnull)).distinct().count() <= affordable:
-            return _PatternProducts(rows, width)
-
-        def scan(target: int, steps: list[Step]) -> np.ndarray:
-            def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-                for batch in batches:
-                    observed = to_matrix(batch["row"])
-                    current = _replay(observed[~np.isnan(observed[:, target])], steps)
-                    yield [current.T @ current]
-
-            return sum_over_partitions(rows, reduce)[0]
-
-        return scan
+    def _product_sources(self, rows: DataFrame, width: int, store: Store) -> list[ProductSource]:
+        """Parts that add up to the current sums of products over the rows in which a column is observed."""
+        affordable = max(self.getOrDefault(self.maxSums) // (width + 1) ** 2, 1)
+        if 2**width <= affordable:
+            return [_PatternProducts(rows, width)]
+        marked = rows.withColumn("gaps", F.transform("row", F.isnull))
+        commonest = marked.groupBy("gaps").count().orderBy(F.desc("count"), "gaps").limit(affordable)
+        commonest = F.broadcast(store(commonest.drop("count")))
+        common, rare = (marked.join(commonest, "gaps", how).drop("gaps") for how in ("semi", "anti"))
+        summed, rare = _PatternProducts(common, width), store(rare)
+        return [summed] if rare.isEmpty() else [summed, functools.partial(_scanned_products, rare)]
 
 
 class _PatternProducts:
@@ -118,6 +119,16 @@ class _PatternProducts:
         return self.products[~self.gaps[:, target]].sum(axis=0)
 
 
+def _scanned_products(rows: DataFrame, target: int, steps: list[Step]) -> np.ndarray:
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        for batch in batches:
+            observed = to_matrix(batch["row"])
+            current = _replay(observed[~np.isnan(observed[:, target])], steps)
+            yield [current.T @ current]
+
+    return sum_over_partitions(rows, reduce)[0]
+
+
 def _standardised(names: list[str], means: list[float], deviations: list[float]) -> Column:
     cells = [(finite_or_null(name) - mean) / deviation for name, mean, deviation in zip(names, means, deviations)]
     return F.array(*cells, F.lit(1.0))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 
+from tabmill.features import iterative
 from tabmill.features.encoders import GivenOrderEncoder, OneHotEncoder, OrdinalEncoder, flag_columns
 from tabmill.features.imputers import ColumnImputer, MissingIndicator
 from tabmill.features.iterative import IterativeImputer
@@ -109,6 +110,17 @@ def test_iterative_imputer_finds_a_relation_with_either_kind_of_pass(table):
     assert by_pattern["never"].isna().all()
 
 
+def test_only_the_rows_of_rare_gap_patterns_are_passed_over_again(table, monkeypatch):
+    scanned, scan = set(), iterative._scanned_products
+    monkeypatch.setattr(iterative, "_scanned_products", lambda df, *rest: scanned.add(df.count()) or scan(df, *rest))
+    cells = [(x, 2.0 * x) for x in map(float, range(50))] + [(1.0, None)] * 20 + [(None, 8.0)] * 3
+    gappy = table(cells, "a double, b double")
+    filled = IterativeImputer(inputCols=gappy.columns, sweeps=1, maxSums=2 * 3**2).fit(gappy).transform(gappy)
+    expected = IterativeImputer(inputCols=gappy.columns, sweeps=1).fit(gappy).transform(gappy)
+    assert scanned == {3}
+    np.testing.assert_allclose(frame(filled), frame(expected))
+
+
 def test_imputed_weather_obeys_physics(spark, data_dir, tmp_path):
     result = frame(weather.iterative_imputation(spark, data_dir, str(tmp_path)), "measure", "reading_id")
     readings = given(data_dir, "weather_readings")[list(MEASURES)].replace(-9999.0, np.nan)
