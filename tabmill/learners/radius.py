@@ -30,7 +30,7 @@ def count_within(
         F.min("key").alias("key"), F.array(*[F.count_if(F.col("label") == label) for label in classes]).alias("counts")
     )
     space = neighbours.Space.around(materialize(points), 1, rows_per_task)
-    boxes, cells_per_box, axes = space.boxes, space.cells_per_box, [F.col("features")[n] for n in range(space.width)]
+    boxes, axes = space.boxes, [F.col("features")[n] for n in range(space.width)]
     hulls = space.points.groupBy("cell").agg(F.array(*map(F.min, axes)), F.array(*map(F.max, axes)), per_class)
     hulls = {cell: summary for cell, *summary in hulls.collect()}
 
@@ -38,13 +38,14 @@ def count_within(
         for batch in batches:
             vectors, covered = to_matrix(batch["features"]), np.zeros((len(batch), len(classes)), np.int64)
             for box, rows, _ in boxes.within(vectors, np.full(len(batch), limit)):
-                for cell in filter(hulls.__contains__, range(box * cells_per_box, (box + 1) * cells_per_box)):
-                    low, high, counts = hulls[cell]
-                    inside = _squares(np.maximum(vectors[rows] - low, high - vectors[rows])) <= limit
-                    touching = _squares(vectors[rows] - np.clip(vectors[rows], low, high)) <= limit
-                    covered[rows[inside]] += counts
-                    visits = batch.take(rows[touching & ~inside])
-                    yield _routed(visits, cell, np.zeros((len(visits), 0), np.int64))
+                if box not in hulls:
+                    continue
+                low, high, counts = hulls[box]
+                inside = _squares(np.maximum(vectors[rows] - low, high - vectors[rows])) <= limit
+                touching = _squares(vectors[rows] - np.clip(vectors[rows], low, high)) <= limit
+                covered[rows[inside]] += counts
+                visits = batch.take(rows[touching & ~inside])
+                yield _routed(visits, box, np.zeros((len(visits), 0), np.int64))
             yield _routed(batch, -1, covered)
 
     def search(visits: pa.Table, known: pa.Table) -> pa.Table:

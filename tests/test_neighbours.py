@@ -42,6 +42,15 @@ def test_exact_neighbours_when_boxes_outgrow_a_task(spark, lattice, monkeypatch)
     np.testing.assert_array_equal(found, brute_force(*lattice, 3))
 
 
+def test_boxes_that_one_sample_cannot_cut_are_cut_again_and_still_prune(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_LARGEST_SAMPLE_CELLS", 256)
+    points = np.random.default_rng(3).random((6000, 2))
+    space = NearestNeighbours(1, rows_per_task=100).fit(examples(spark, points, np.zeros(6000))).space
+    assert frame(space.points.groupBy("cell").count())["count"].max() < 250
+    visits = sum(len(rows) for _, rows, _ in space.boxes.within(points, np.full(6000, 0.01**2)))
+    assert visits < 1.5 * len(points)
+
+
 @pytest.mark.parametrize("learner", [NearestNeighbours(5), ApproximateNeighbours(5)])
 def test_fewer_points_than_neighbours(spark, learner):
     assert search(spark, [[5.0], [1.0]], [[0.0]], learner).tolist() == [[1, 0]]
