@@ -5,6 +5,7 @@ import contextlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabmill.operators.joins import counted_join
 from tabmill.scratch import Store, materialized
 
 
@@ -13,14 +14,14 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
     Links point to the smaller id. In each round a node keeps its smallest parent, hangs its other parents under that
     one, and skips to its grandparent, so chains halve. No step gathers a node's neighbours: a hub's links are
-    aggregated in part before the shuffle and split by Spark's skew handling in the joins.
+    aggregated in part before the shuffle and salted by their number in the joins.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     edges = edges.where("node != parent")
     with contextlib.ExitStack() as last_round:
         while True:
             with contextlib.ExitStack() as this_round:
-                with materialized(edges.groupBy("node").agg(F.min("parent").alias("best"))) as best:
+                with materialized(_best_parents(edges)) as best:
                     edges = this_round.enter_context(materialized(_shortened(edges, best)))
                 if edges.where("moved").isEmpty():
                     return store(edges.select("node", F.col("parent").alias("component")))
@@ -28,12 +29,18 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
                 last_round.push(this_round.pop_all())
 
 
+def _best_parents(edges: DataFrame) -> DataFrame:
+    """Every node's ``degree`` and its smallest parent, ``best``, which is null for a root."""
+    ends = edges.select("node", "parent").union(edges.select("parent", F.lit(None)))
+    return ends.groupBy("node").agg(F.min("parent").alias("best"), F.count("*").alias("degree"))
+
+
 def _shortened(edges: DataFrame, best: DataFrame) -> DataFrame:
     spare = F.col("parent") != F.col("best")
-    hung = edges.join(best, "node").select(
+    hung = counted_join(edges, best, ["node"], "degree", "inner").select(
         F.when(spare, F.col("parent")).otherwise(F.col("node")).alias("node"), "best", spare.alias("moved")
     )
-    skipped = hung.join(best.toDF("best", "above"), "best", "left")
+    skipped = counted_join(hung, best.toDF("best", "above", "degree"), ["best"], "degree")
     return skipped.groupBy("node", F.coalesce("above", "best").alias("parent")).agg(
         F.bool_or(F.col("moved") | F.col("above").isNotNull()).alias("moved")
     )

@@ -8,6 +8,8 @@
 4. In a circle of several blocks, members that joined the hub's class need not meet again, so a huge group of near
    copies costs linear work. Nor need those that have too many shingles of their own to link with anyone, such as pages
    that share only a template. Whoever is left meets the rest of the circle tile by tile; nothing is capped.
+
+Every summary of a group of copies, a bucket or a circle carries its head count, by which joins salt the huge ones.
 """
 
 from collections.abc import Iterator
@@ -25,11 +27,13 @@ from tabmill.functions.columns import col
 from tabmill.llm import hyperminhash, sieve
 from tabmill.llm.components import connected_components
 from tabmill.llm.words import run_sums, slices, spans, starts
+from tabmill.operators.joins import counted_join
 from tabmill.scratch import Store, materialize, workspace
 from tabmill.session import use_all_cores
 
 # A short document takes up this much of a block all the same, which bounds the number of documents in a block.
 _LEAST_LOAD = 512
+_LINKABLE = "size > 0 and id is not null"
 
 
 @dataclass(frozen=True)
@@ -69,9 +73,10 @@ def duplicate_classes(
         components = connected_components(_links(circles, profiles, likeness, store), store)
 
         labelled = sets.join(components, sets.id == components.node, "left").where("copies > 1 or node is not null")
-        labels = store(labelled.select("digest", F.coalesce("component", "id").alias("component")))
-        component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-        classes = sketches.join(labels, "digest", "left").select("id", "size", component.alias("component"))
+        labels = store(labelled.select("digest", F.coalesce("component", "id").alias("component"), "copies"))
+        classes = counted_join(sketches.where(_LINKABLE).drop("registers"), labels, ["digest"], "copies")
+        classes = classes.select("id", "size", F.coalesce("component", "id").alias("component"))
+        classes = classes.union(sketches.where(f"not ({_LINKABLE})").select("id", "size", "id"))
         classes = materialize(classes).withColumn("kept", F.col("id").eqNullSafe(F.col("component")))
     return classes.toDF(id_col, "n_shingles", "component_id", "kept")
 
@@ -109,7 +114,7 @@ def _with_sets(
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     same = [F.first(name).alias(name) for name in ("size", "registers")]
-    usable = sketches.where("size > 0 and id is not null")
+    usable = sketches.where(_LINKABLE)
     return usable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *same)
 
 
@@ -122,10 +127,20 @@ def _circles(sets: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     bands = sets.withColumn("band", band).select(bucket.alias("bucket"), "id", "size")
 
     shared = store(bands.groupBy("bucket").agg((F.count("*") - 1).alias("peers")).where("peers > 0"))
-    members = store(sieve.possibly_listed(bands, shared.select("bucket"), "bucket").join(shared, "bucket"))
+    sifted = sieve.possibly_listed(bands, shared.select("bucket"), "bucket")
+    members = store(counted_join(sifted, shared, ["bucket"], "peers", "inner"))
     remoteness = members.groupBy("id").agg((-F.sum("peers")).alias("remoteness"))
-    hubs = members.join(remoteness, "id").groupBy("bucket").agg(F.min(F.struct("remoteness", "id")).id.alias("hub"))
-    return members.join(store(hubs), "bucket").groupBy("hub", "id").agg(F.max("size").alias("size"))
+    hubs = _summaries(members.join(remoteness, "id"), "bucket", F.min(F.struct("remoteness", "id")).id.alias("hub"))
+    return _with_summary(members, store(hubs), "bucket").groupBy("hub", "id").agg(F.max("size").alias("size"))
+
+
+def _summaries(members: DataFrame, group: str, *facts: Column) -> DataFrame:
+    return members.groupBy(group).agg(F.count("*").alias("heads"), *facts)
+
+
+def _with_summary(members: DataFrame, summaries: DataFrame, group: str) -> DataFrame:
+    """The members of the summarised groups, each with its group's facts."""
+    return counted_join(members, summaries, [group], "heads", "inner").drop("heads")
 
 
 def _profiles(texts: DataFrame, sets: DataFrame, ids: DataFrame) -> DataFrame:
@@ -137,17 +152,18 @@ def _profiles(texts: DataFrame, sets: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _links(circles: DataFrame, profiles: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     """Confirmed links that span every class of every circle."""
-    blocks = store(circles.groupBy("hub").agg(_block_count(F.lit(True), likeness).alias("blocks")))
+    blocks = store(_summaries(circles, "hub", _block_count(F.lit(True), likeness).alias("blocks")))
     own_block = F.array(F.pmod(F.xxhash64("id"), "blocks"))
     tiles = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    seats = circles.join(blocks, "hub").withColumns({"tile": F.explode(tiles), "label": F.col("id"), "side": F.lit(0)})
+    seat = {"tile": F.explode(tiles), "label": F.col("id"), "side": F.lit(0)}
+    seats = _with_summary(circles, blocks, "hub").withColumns(seat)
     within = store(_merge_classes(seats, profiles, likeness))
 
-    crowded = blocks.where("blocks > 1").select("hub")
+    crowded = blocks.where("blocks > 1").drop("blocks")
     if crowded.isEmpty():
         return within.select("id", "label")
     unsettled = store(within.where("not with_hub").select("hub").distinct().join(crowded, "hub"))
-    members = store(within.where("id != hub").join(unsettled, "hub"))
+    members = store(_with_summary(within.where("id != hub"), unsettled, "hub"))
     members = store(_able_to_link(members, profiles, likeness, store))
     across = _merge_classes(_seats_across_blocks(members, likeness, store), profiles, likeness)
     return within.select("id", "label").union(store(across.where("merged").select("id", "label").distinct()))
@@ -171,23 +187,22 @@ def _able_to_link(members: DataFrame, profiles: DataFrame, likeness: Likeness, s
     held = held.select("hub", "id", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("hub", "shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
     private = holders.where("holders = 1").groupBy("hub", "id").agg(F.count("*").alias("private"))
-    smallest = store(members.groupBy("hub").agg(F.min("size").alias("smallest")))
+    smallest = store(_summaries(members, "hub", F.min("size").alias("smallest")))
 
     most_shared = F.col("size") - F.coalesce("private", F.lit(0))
     least_union = F.col("size") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
-    bounded = members.join(private, ["hub", "id"], "left").join(smallest, "hub")
+    bounded = _with_summary(members.join(private, ["hub", "id"], "left"), smallest, "hub")
     return bounded.where(_reaches(most_shared, least_union, likeness)).select(*members.columns)
 
 
 def _seats_across_blocks(members: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     """Seat each block of outsiders, the members outside the hub's class, with itself and with every later block."""
     outsider = ~F.col("with_hub")
-    counts = members.groupBy("hub").agg(
-        _block_count(outsider, likeness).alias("outer"), _block_count(~outsider, likeness).alias("inner")
-    )
+    sides = _block_count(outsider, likeness).alias("outer"), _block_count(~outsider, likeness).alias("inner")
+    counts = store(_summaries(members, "hub", *sides).where("outer > 0"))
     outer, blocks, draw = F.col("outer"), F.col("outer") + F.col("inner"), F.xxhash64("id")
     block = F.when(outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, "inner"))
-    seats = members.join(store(counts.where("outer > 0")), "hub").withColumn("block", block)
+    seats = _with_summary(members, counts, "hub").withColumn("block", block)
     seats = seats.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(outsider, blocks).otherwise(outer) - 1)))
     return seats.withColumns(
         {

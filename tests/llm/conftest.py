@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tabmill.operators import joins
+
 # These rows are made up for the tests.
 ODD_ROWS = {
     "documents": [
@@ -56,3 +58,17 @@ def prose():
     """Draw a list of made-up words, hardly any of which comes twice."""
     draws = random.Random(7)
     return lambda count: ["".join(draws.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(count)]
+
+
+@pytest.fixture
+def salted_keys(no_broadcasts, monkeypatch):
+    """Let a key count as hot from eleven rows on, and gather the names of the join keys that were found to be."""
+    names, list_hot_keys = set(), joins.literal_table
+
+    def noting(spark, salts, schema):
+        names.update(schema.names[:-1])
+        return list_hot_keys(spark, salts, schema)
+
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "literal_table", noting)
+    return names

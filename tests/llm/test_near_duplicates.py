@@ -53,7 +53,7 @@ def test_unrelated_one_word_texts_share_no_band():
     assert len(np.unique(registers[:, : hyperminhash.band_width(0.8, 3e-6)], axis=0)) == 500
 
 
-def test_crowded_circles_lose_no_link(table, prose, no_broadcasts):
+def test_crowded_circles_lose_no_link(table, prose, salted_keys):
     draws, base, template, texts = random.Random(3), prose(150), prose(130), []
     for _ in range(150):
         edited = list(base)
@@ -67,6 +67,7 @@ def test_crowded_circles_lose_no_link(table, prose, no_broadcasts):
     expected = classes_of_all_pairs(texts, 3, 85)
     found = duplicate_classes(table(texts.items(), DOCS), Likeness(3, 0.85, block_shingles=8192))
     assert rows(found) == expected and 45 < sum(row[3] for row in expected) < 150
+    assert salted_keys >= {"digest", "bucket", "hub", "best"}
 
 
 def test_a_huge_group_of_close_copies_or_templates_needs_no_second_round(table, prose, monkeypatch):
