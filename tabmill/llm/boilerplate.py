@@ -2,7 +2,8 @@
 
 Menus and footers are frequent on their own site and may be rare everywhere else, so a line is judged by the share of
 its host's pages that hold it. Only hashes are counted, in part before the shuffle. A host cannot have more boilerplate
-lines than its mean lines per page over the ratio, so its list is small however many pages the host has.
+lines than its mean lines per page over the ratio, so its list is small however many pages the host has. The page
+totals also tell the joins which hosts to salt.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.columns import ColumnLike, col
 from tabmill.llm.columns import bring_back, set_aside
+from tabmill.operators.joins import counted_join
 from tabmill.scratch import materialize, workspace
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*[^/?#:.\s])"
@@ -63,17 +65,19 @@ def drop_boilerplate(
         raise ValueError("The ratio must be above 0 and at most 1.")
     lined = set_aside(pages, host=col(host_col), lines=_lines(col(text_col).cast("string")))
     # Every page also holds the null line, whose count is thus the host's page total.
-    held = F.array_append(F.array_distinct(F.transform(F.coalesce("lines", F.array()), _line_hash)), F.lit(None))
-    sightings = lined.where("host is not null").select("host", F.explode(held).alias("line"))
+    counted = F.coalesce(F.when(F.col("host").isNotNull(), F.col("lines")), F.array())
+    held = F.array_append(F.array_distinct(F.transform(counted, _line_hash)), F.lit(None))
+    sightings = lined.select("host", F.explode(held).alias("line"))
     with workspace(pages.sparkSession) as store:
         counts = store(sightings.groupBy("host", "line").count().where(F.col("count") >= min_pages))
         totals = counts.where("line is null").select("host", F.col("count").alias("pages"))
-        frequent = counts.join(totals, "host").where(F.col("count") / F.col("pages") > max_ratio)
-        lists = frequent.where("line is not null").groupBy("host").agg(F.sort_array(F.collect_list("line")))
-        boilerplate = materialize(lists.toDF("host", "boilerplate"))
+        shares = counted_join(counts.where("line is not null"), totals, ["host"], "pages", "inner")
+        frequent = shares.where(F.col("count") / F.col("pages") > max_ratio)
+        sites = frequent.unionByName(totals, allowMissingColumns=True).groupBy("host", "pages")
+        boilerplate = materialize(sites.agg(F.sort_array(F.collect_list("line")).alias("boilerplate")))
 
     kept = F.filter("lines", lambda line: ~_in_sorted(F.col("boilerplate"), _line_hash(line)))
-    cleaned = lined.join(boilerplate, "host", "left").withColumn("kept", kept)
+    cleaned = counted_join(lined, boilerplate, ["host"], "pages").withColumn("kept", kept)
     results = {
         "clean_text": F.array_join("kept", "\n"),
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
@@ -91,7 +95,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def _in_sorted(values: Column, wanted: Column) -> Column:
-    """Binary search, so that long pages with long lists do not take quadratic time. A null list holds nothing."""
+    """Binary search, so that long pages with long lists do not take quadratic time. The list may be null or empty."""
 
     def advance(state: Column, bit: Column) -> Column:
         probe = state.place + F.call_function("shiftleft", F.lit(1), bit)

@@ -1,5 +1,7 @@
 """Lines go by their share of one host's pages."""
 
+from pyspark.sql import functions as F
+
 from tabmill.llm.boilerplate import drop_boilerplate, host_of, visible_text
 from tests.compare import rows
 
@@ -41,6 +43,14 @@ def test_very_long_pages_with_very_many_shared_lines(table, no_broadcasts):
     assert rows(cleaned.select("clean_text", "n_dropped")) == [("end 0", 50_001), ("end 1", 50_001)]
 
 
+def test_hot_hosts_are_spread_over_tasks_with_or_without_boilerplate(table, salted_keys):
+    menus = {"big": "menu", "plain": "", None: "menu"}
+    pages = table([(key, host, f"{menu}\nown {key}") for host, menu in menus.items() for key in range(200)], PAGES)
+    cleaned = drop_boilerplate(pages).withColumn("task", F.spark_partition_id())
+    hosts = cleaned.groupBy("host").agg(F.count("*"), F.sum("n_dropped"), F.count_distinct("task") > 1)
+    assert rows(hosts) == [("big", 200, 200, True), ("plain", 200, 0, True), (None, 200, 0, True)]
+
+
 def test_hosts_and_visible_text(table):
     # The user name and password are made up for the test.
     urls = ["HTTPS://user:pw@Sub.Example.ORG.:8080/a?b=//c", "//example.net#top", "http://[::1]/", "no address", None]
