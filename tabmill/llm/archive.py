@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmill.llm import sieve, warc
+from tabmill.operators.joins import SALT, counted_join, salt_hot_keys
 from tabmill.scratch import materialize, materialized
 
 _TABLES = {"headers": "address binary, serial long, header binary", "payloads": "address binary, payload binary"}
@@ -61,17 +62,19 @@ class Archive:
         header. Identical records are one capture and come once. Records of other types pass unchanged.
         """
         is_response = warc.field("WARC-Type").eqNullSafe("response")
+        responses, others = self.headers().where(is_response), self.headers().where(~is_response)
         latest = F.max(F.struct("serial", "header")).header.alias("original")
-        originals = self.headers().where(is_response).groupBy("address").agg(latest, F.count("*").alias("captures"))
-        paired = self.headers().distinct().join(materialize(originals.where("captures > 1")), "address", "left")
-        revisits = (is_response & (F.col("header") != F.col("original"))).eqNullSafe(True)
+        originals = responses.groupBy("address").agg(latest, F.count("*").alias("captures")).where("captures > 1")
+        paired = counted_join(responses.distinct(), materialize(originals), ["address"], "captures")
+        revisits = (F.col("header") != F.col("original")).eqNullSafe(True)
         shortened = paired.where(revisits).select("serial", warc.revisit_header("header", "original"), F.lit(b""))
-        return self._with_payloads(paired.where(~revisits)).union(shortened)
+        # One response is left per address, so this join has no hot key.
+        captures = _verified(paired.where(~revisits).join(self.payloads(), "address", "left")).union(shortened)
+        return captures if others.isEmpty() else captures.union(self._with_payloads(others.distinct()))
 
     def _with_payloads(self, headers: DataFrame) -> DataFrame:
-        complaint = F.concat(F.lit("The payload is missing or damaged: "), F.hex("address"))
-        verified = F.when(_address() == F.col("address"), F.col("payload")).otherwise(F.raise_error(complaint))
-        return headers.join(self.payloads(), "address", "left").select("serial", "header", verified.alias("payload"))
+        headers, payloads = salt_hot_keys(headers, self.payloads(), ["address"])
+        return _verified(headers.join(payloads, ["address", SALT], "left"))
 
     def _write(self, table: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.root}/{table}", compression="zstd")
@@ -82,3 +85,9 @@ class Archive:
 
 def _address() -> Column:
     return F.unhex(F.sha2("payload", 256))
+
+
+def _verified(records: DataFrame) -> DataFrame:
+    complaint = F.concat(F.lit("The payload is missing or damaged: "), F.hex("address"))
+    payload = F.when(_address() == F.col("address"), F.col("payload")).otherwise(F.raise_error(complaint))
+    return records.select("serial", "header", payload.alias("payload"))

@@ -13,6 +13,7 @@ from tabmill.llm.mixing import Recipe, plan_mix
 from tabmill.llm.near_duplicates import Likeness, duplicate_classes
 from tabmill.llm.sharding import assign_shards
 from tabmill.llm.vector_search import nearest_neighbours
+from tabmill.operators.joins import merge
 from tabmill.scratch import fresh_folder, materialize
 from tabmill.sources.tables import read_table
 
@@ -90,7 +91,7 @@ def page_archive(
     responses = index.where("record_type = 'response'")
     originals = responses.select("holder", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
     revisits = index.where("record_type = 'revisit'").select("page_id", "record_type", "holder")
-    resolved = revisits.join(originals, "holder", "left").unionByName(responses, allowMissingColumns=True)
+    resolved = merge(revisits, originals, ["holder"], "left").unionByName(responses, allowMissingColumns=True)
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

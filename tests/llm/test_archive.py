@@ -24,10 +24,20 @@ def records(table):
     return warc.response_records(table([(*page, 0) for page in [*pages, pages[29]]], schema), "2024-05-01T00:00:00Z")
 
 
-def test_records_come_back_exactly_from_one_copy_of_each_payload(table, records, tmp_path, no_broadcasts):
+def test_records_come_back_exactly_from_one_copy_of_each_payload(table, records, tmp_path, salted_keys):
     records = records.union(table([(40, b"WARC/1.0\r\nodd:  \xff\r\n\r\n", bytes(range(256)))], RECORDS))
     archive = Archive.create(records, str(tmp_path / "archive"))
     assert archive.payloads().count() == 4 and rows(archive.records()) == rows(records)
+    assert salted_keys == {"address"}
+
+
+def test_other_types_of_record_keep_a_hot_payload(table, records, tmp_path, salted_keys):
+    header = "WARC/1.1\r\nWARC-Type: resource\r\nPage-ID: {}\r\n\r\n"
+    resources = table([(key, header.format(key).encode(), "<p>hot é</p>".encode()) for key in range(50, 70)], RECORDS)
+    archive = Archive.create(records.where("serial < 30").union(resources), str(tmp_path / "archive"))
+    exported = rows(archive.deduplicated_records())
+    assert [bool(payload) for _, _, payload in exported[:30]] == [False] * 29 + [True]
+    assert exported[30:] == rows(resources)
 
 
 def test_files_hold_one_response_per_payload_and_revisits_of_it(spark, records, tmp_path):
