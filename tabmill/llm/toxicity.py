@@ -21,7 +21,7 @@ from tabmill.llm.words import lettered_words, run_sums, slices, spans, starts, s
 from tabmill.scratch import materialized
 from tabmill.session import use_all_cores
 
-_NGRAM_SIZES, _HASH_BITS, _DIMENSIONS = (3, 4, 5), 18, 8
+_NGRAM_SIZES, _HASH_BITS, _DIMENSIONS = (3, 4, 5, 6), 18, 8
 _PASSAGE_WORDS = 64
 _STEPS, _LEANING_POWER = 30, 4
 # A subword that is this many times commoner in toxic texts learns at the full rate, however telling others are.

@@ -26,7 +26,6 @@ def test_most_held_out_toxic_documents_are_flagged_and_few_clean_ones(held_out_f
     assert held_out_flagged[1] > 0.85 and held_out_flagged[0] < 0.02
 
 
-@pytest.mark.xfail(reason="At this scale the model catches 0.89 of them.")
 def test_nine_in_ten_held_out_toxic_documents_are_flagged(held_out_flagged):
     assert held_out_flagged[1] > 0.9
 
