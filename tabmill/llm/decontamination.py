@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.columns import col
 from tabmill.llm import sieve
-from tabmill.scratch import materialize, materialized
-from tabmill.session import use_all_cores
+from tabmill.operators.joins import merge
+from tabmill.scratch import materialize, workspace
+from tabmill.session import fits_broadcast, use_all_cores
 
 
 def _selected(mask: str) -> list[int]:
@@ -129,10 +130,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str,
     items = items.groupBy("seed", _surroundings(overlap).alias("item"), length).agg(F.min("item_id").alias("item_id"))
 
     texts = use_all_cores(docs.select(_key(id_col, text_col).alias("key"), col(text_col).alias("text")))
-    with materialized(items) as index:
+    with workspace(docs.sparkSession) as store:
+        index = store(items)
         seeds = _seeds(texts.select("key", _words(F.col("text")).alias("words")), overlap)
         hits = sieve.possibly_listed(seeds, index.select("seed"), "seed")
-        hits = hits.select("key", "position", "seed", _surroundings(overlap).alias("text")).join(index, "seed")
+        hits = hits.select("key", "position", "seed", _surroundings(overlap).alias("text"))
+        # An index that is too large to broadcast needs the hits twice: to find the hot seeds, and to join them salted.
+        hits = merge(hits if fits_broadcast(index) else store(hits), index, ["seed"], nulls_match=False)
         stretches = _verified(hits, overlap).groupBy("key", "start").agg(F.max("end"), F.min("item_id"))
         stretch = F.struct("start", "end", "item_id")
         ordered = stretches.toDF("key", "start", "end", "item_id").groupBy("key").agg(F.collect_list(stretch))

@@ -21,7 +21,7 @@ def leaked_positions(words, items):
     return sorted(leaked)
 
 
-def test_every_tolerated_overlap_is_found_and_no_other(table, prose, no_broadcasts):
+def test_every_tolerated_overlap_is_found_and_no_other(table, prose, salted_keys):
     draws, items = random.Random(0), [prose(13), prose(40), prose(9), prose(7)]
     changes = [*itertools.combinations(range(13), 2), (0, 1, 2), (0, 6, 12)]
     texts = [["x" if place in changed else word for place, word in enumerate(items[0])] for changed in changes]
@@ -30,7 +30,7 @@ def test_every_tolerated_overlap_is_found_and_no_other(table, prose, no_broadcas
         texts.append(prose(draws.randrange(12)) + copy * draws.randint(1, 2) + prose(draws.randrange(3)))
     docs, benchmark = (table(enumerate(map(" ".join, own)), schema) for own, schema in [(texts, DOCS), (items, ITEMS)])
     found = find_leaks(docs, benchmark).collect()
-    assert len(found) == len(texts) and 100 < sum(row.contaminated for row in found) < 170
+    assert len(found) == len(texts) and 100 < sum(row.contaminated for row in found) < 170 and salted_keys
     for row in found:
         expected = leaked_positions(texts[row.doc_id], items)
         assert [place for leak in row.leaks for place in range(leak.start, leak.end)] == expected
