@@ -1,4 +1,8 @@
-"""From raw documents to training shards: identify, deduplicate, decontaminate, mix and shard."""
+"""From raw documents to training shards: identify, deduplicate, decontaminate, mix and shard.
+
+Every stage reads whole texts of any length, gives no rows for an empty table, and carries further columns through
+unchanged, whatever their names; only the last adds columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,27 +17,45 @@ from tabmill.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those of which no learned language makes up half the words."""
+    """Drop the documents without a letter, and those of which no learned language makes up half the words.
+
+    So null and empty texts go. A null ``lang`` teaches the model nothing, but its row is judged like any other, by its
+    text alone. Repeated rows stay or go together.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs), min_score=0.5)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of documents linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each class of documents linked by 80% of their five-word shingles.
+
+    A pair at exactly 80% is linked. Rows without id or words link with nothing and stay, as do repeats of a kept id.
+    """
     return drop_near_duplicates(docs, Likeness(shingle_words=5, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a passage of the benchmark."""
+    """Drop the documents that repeat a passage of the benchmark.
+
+    Each row is judged by its own text, also under a null or repeated id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat whole documents, so that each source gives its target share of the words."""
+    """Thin out or repeat whole documents, so that each source gives its target share of the words.
+
+    A null source is a source of its own, and every row is a document, also under a null or repeated id. Texts without
+    words go. Of sources with equal claims to a block, the first by name gets it.
+    """
     return mix_documents(docs, MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's size and its place in shards of near-equal bytes."""
+    """Add each document's size and its place in shards of near-equal bytes.
+
+    ``size``, ``shard`` and ``slot`` replace columns of those names. Every row gets a slot of its own, also a repeated
+    one or one that is null throughout.
+    """
     return assign_shards(docs, SHARDS)
 
 
