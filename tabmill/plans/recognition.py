@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions import arrays
 from tabmill.functions.logic import first_match, holds
+from tabmill.learners.backbone import Backbone
 from tabmill.learners.cells import ApproximateNeighbours
 from tabmill.learners.neighbours import farthest, majority
 from tabmill.learners.network import DenseNetwork, EarlyStopping, Trainer, Weights, network_outputs
@@ -32,7 +33,8 @@ def digit_recognition(spark: SparkSession, data_dir: str, out_dir: str | None =
     reason = first_match([(~images.is_whole(), "not whole"), (~_has_label(), "no label")])
     outputs.write("left_out", pictures.select("image_id", reason.alias("reason")).dropna())
     trainer = Trainer(PIXEL_NETWORK, SEED, rate=3e-3, decay=0.95)
-    predictions = _train_with_validation(pictures, trainer, PIXEL_NETWORK.initial_weights(SEED), outputs)
+    examples = _examples(pictures, HELD_OUT_SHARE)
+    predictions = _train_with_validation(examples, trainer, PIXEL_NETWORK.initial_weights(SEED), outputs)
     outputs.write("label_counts", predictions.groupBy("digit").agg(F.count("*").alias("n_images")))
     return predictions
 
@@ -42,7 +44,7 @@ def digit_augmented_training(spark: SparkSession, data_dir: str, out_dir: str |
     outputs, examples = Outputs(spark, out_dir), _examples(digit_pictures(spark, data_dir), valid_share=0)
     trainer = Trainer(PIXEL_NETWORK, SEED, rate=3e-3, decay=0.95, distort=images.distort_at_random)
     weights = PIXEL_NETWORK.initial_weights(SEED)
-    with _shards(examples) as shards:
+    with _shards(examples, images.PIXELS) as shards:
         for epoch in trainer.epochs(shards, weights, EPOCHS):
             weights = epoch.weights
     outputs.save_weights("model", weights)
@@ -71,6 +73,22 @@ def digit_embedding_classify(spark: SparkSession, data_dir: str, out_dir: str |
     return scored.select(F.col("key").alias("image_id"), "digit", "split", "predicted", "confidence")
 
 
+def digit_backbone_transfer(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pooled: bool = False
+) -> DataFrame:
+    """Pass every picture once through a frozen pretrained network, and train a softmax head on what comes out.
+
+    The splits and the early stop are those of ``digit_recognition``. The head sees the network's last feature maps, or
+    only their means if ``pooled``. Stores the ``embeddings``, the head as ``model`` and the test ``confusion`` matrix.
+    """
+    outputs, backbone = Outputs(spark, out_dir), Backbone.load(read_table(spark, data_dir, "backbone_model"))
+    examples = _examples(digit_pictures(spark, data_dir), HELD_OUT_SHARE)
+    embedded = outputs.write("embeddings", examples.withColumn("features", backbone.embedding("features", pooled)))
+    head = DenseNetwork((Backbone.width(pooled), DIGITS), classifies=True)
+    trainer = Trainer(head, SEED, rate=3e-3, decay=0.95)
+    return _train_with_validation(embedded, trainer, head.initial_weights(SEED), outputs)
+
+
 def approx_knn_classify(spark: SparkSession, data_dir: str, recall: float = 0.97) -> DataFrame:
     """Label each unlabelled picture by five labelled ones whose embeddings are nearest, or very nearly so."""
     embedded, neighbours = _embedded(spark, data_dir), F.col("neighbours")
@@ -107,14 +125,14 @@ def _examples(pictures: DataFrame, valid_share: float) -> DataFrame:
     )
 
 
-def _shards(examples: DataFrame) -> ExampleShards:
+def _shards(examples: DataFrame, width: int) -> ExampleShards:
     untested = examples.where(F.col("split") != "test").withColumn("trains", F.col("split") == "train")
-    return ExampleShards(untested.drop("split"), grain=100, width=images.PIXELS)
+    return ExampleShards(untested.drop("split"), grain=100, width=width)
 
 
-def _train_with_validation(pictures: DataFrame, trainer: Trainer, weights: Weights, outputs: Outputs) -> DataFrame:
-    examples, stopping = _examples(pictures, HELD_OUT_SHARE), EarlyStopping(PATIENCE)
-    with _shards(examples) as shards:
+def _train_with_validation(examples: DataFrame, trainer: Trainer, weights: Weights, outputs: Outputs) -> DataFrame:
+    stopping = EarlyStopping(PATIENCE)
+    with _shards(examples, width=len(weights[0])) as shards:
         for epoch in trainer.epochs(shards, weights, EPOCHS):
             if stopping.improves(epoch.valid_error):
                 weights = epoch.weights

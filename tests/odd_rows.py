@@ -122,6 +122,7 @@ ODD_ROWS = {
         (9005, None, [255] * 784, [3.0, 4.0]),
     ],
     "digit_model": [],
+    "backbone_model": [(9001, 9, 0, 1.0, [1.0]), (9002, 0, 8, 1.0, []), (9003, -1, -1, 1.0, [None])],
     "landing_files": [],
 }
 

@@ -6,10 +6,12 @@ import math
 import numpy as np
 import pytest
 
+from tabmill.learners.backbone import Backbone
 from tabmill.learners.convolution import StoredNetwork
 from tabmill.operators.images import DISTORTIONS
 from tabmill.plans import pictures, recognition
 from tabmill.sources.stores import Outputs
+from tabmill.sources.tables import read_table
 from tests.compare import frame, given
 
 
@@ -93,3 +95,27 @@ def test_a_softmax_head_on_embeddings(spark, data_dir, tmp_path):
     accuracy = (valid["digit"] == valid["predicted"]).mean()
     assert accuracy > 0.85
     assert Outputs(spark, str(tmp_path)).read("validation").first()["accuracy"] == pytest.approx(accuracy)
+
+
+def test_the_backbone_equals_a_unit_by_unit_version(spark, table, odd_dir):
+    picture, units = next(iter(whole_pictures(odd_dir).values())) / 255, given(odd_dir, "backbone_model").loc[:9000]
+    layers = [np.dstack([picture] * 3)]
+    for number, own in units.sort_values("unit_no").groupby("layer_no"):
+        padded = np.pad(layers[-1], ((1, 1), (1, 1), (0, 0)))
+        places = range(0, len(layers[-1]), 1 if number % 3 else 2)
+        sums = [
+            [[unit.bias + padded[r : r + 3, c : c + 3].ravel() @ unit.weights for c in places] for r in places]
+            for unit in own.itertuples()
+        ]
+        layers.append(np.maximum(np.dstack(sums) + (layers[-2] if number % 3 == 2 else 0), 0))
+    backbone = Backbone.load(read_table(spark, odd_dir, "backbone_model"))
+    flat = table([(picture.ravel().tolist(),)], "pixels array<double>")
+    means, maps = flat.select(backbone.embedding("pixels"), backbone.embedding("pixels", pooled=False)).first()
+    np.testing.assert_allclose(maps, layers[-1].ravel(), rtol=1e-5)
+    np.testing.assert_allclose(means, layers[-1].mean(axis=(0, 1)), rtol=1e-5)
+    assert (len(means), len(maps)) == (Backbone.width(pooled=True), Backbone.width(pooled=False))
+
+
+def test_a_head_on_the_frozen_backbone_recognises_held_out_digits(spark, tables_root):
+    tests = frame(recognition.digit_backbone_transfer(spark, f"{tables_root}/sf0.1")).query("split == 'test'")
+    assert (tests["digit"] == tests["predicted"]).mean() > 0.9
