@@ -5,16 +5,16 @@ import inspect
 import json
 from collections.abc import Sequence
 
-from tabmill.plans.catalogue import all_jobs
+from tabmill.plans.catalogue import Jobs, all_jobs
 from tabmill.plans.survival import score_passengers
 from tabmill.scratch import job_scope
 from tabmill.session import open_session
 from tabmill.sources.stores import Outputs
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Carry out one command, on the jobs of ``tabmill.plans`` unless others are given."""
+    jobs = jobs or all_jobs()
     parser = _parser(sorted(jobs))
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -50,9 +50,10 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=job_names, metavar="JOB")
     run.add_argument("--tables", required=True, help="folder that holds the input tables as NAME.parquet")
     run.add_argument("--set", dest="options", type=_option, action="append", default=[], metavar="NAME=JSON")
-    score = commands.add_parser("score", parents=[common], help="score raw passengers with a saved survival model")
-    score.add_argument("--model", required=True, help="output folder of the job survival_fit_save_score")
-    score.add_argument("--passengers", required=True, help="Parquet table of raw passenger rows")
+    if "survival_fit_save_score" in job_names:
+        score = commands.add_parser("score", parents=[common], help="score raw passengers with a saved survival model")
+        score.add_argument("--model", required=True, help="output folder of the job survival_fit_save_score")
+        score.add_argument("--passengers", required=True, help="Parquet table of raw passenger rows")
     return parser
 
 

@@ -4,18 +4,26 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 import tabmill.plans
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of a job module that starts with the parameters ``spark`` and ``data_dir``."""
+
+def all_jobs() -> Jobs:
+    """The jobs of all modules of this package."""
     names = [found.name for found in pkgutil.iter_modules(tabmill.plans.__path__) if found.name != "inputs"]
+    return jobs_of(*(importlib.import_module(f"tabmill.plans.{name}") for name in names))
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """Every public function of some modules that starts with the parameters ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in [importlib.import_module(f"tabmill.plans.{name}") for name in names]
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
