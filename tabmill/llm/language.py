@@ -20,6 +20,8 @@ from tabmill.llm.crf import forward_backward
 from tabmill.llm.samples import labelled_sample
 from tabmill.llm.words import Bags, Words, lettered_words, run_sums, slices, spans, starts, subword_bags
 from tabmill.session import use_all_cores
+from tabmill.sources.stores import Outputs
+from tabmill.sources.tables import literal_table
 
 UNDETERMINED = "und"
 
@@ -28,6 +30,7 @@ _LEXICON_WORDS = 500
 _MEAN_RUN_WORDS, _SEQUENCE_WORDS, _BATCH_WORDS = 24, 256, 8192
 _LEAST_STEPS, _LEARNING_RATE, _TRANSITION_RATE = 60, 0.1, 0.5
 _RESULT = "lang_pred string, score double, lang_runs array<struct<lang string, words long>>"
+_STORED = "language string, lexicon array<string>, weights array<double>, transitions array<double>"
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,19 @@ class LanguageModel:
         scores = self.scores(self.features(words.vocabulary))
         return forward_backward(scores.take(words.codes, axis=1), self.transitions, _opens(words)).marginals()
 
+    def save(self, outputs: Outputs, name: str = "language_model") -> None:
+        """Store the model as a table with one row per language, to label corpora that have no labels of their own."""
+        lexicons = [lexicon.to_pylist() for lexicon in self.lexicons]
+        rows = zip(self.languages, lexicons, self.weights, self.transitions, strict=True)
+        outputs.write(name, literal_table(outputs.spark, rows, _STORED))
+
+    @classmethod
+    def load(cls, outputs: Outputs, name: str = "language_model") -> "LanguageModel":
+        """The model that was last stored under a name."""
+        languages, lexicons, *matrices = outputs.read(name).toArrow().sort_by("language").columns
+        weights, transitions = (np.array([to_vector(row.values) for row in matrix]) for matrix in matrices)
+        return cls(languages.to_pylist(), [lexicon.values for lexicon in lexicons], weights, transitions)
+
 
 def fit_language_model(
     docs: DataFrame,

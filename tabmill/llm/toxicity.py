@@ -20,6 +20,7 @@ from tabmill.llm.samples import labelled_sample
 from tabmill.llm.words import lettered_words, run_sums, slices, spans, starts, subword_bags
 from tabmill.scratch import materialized
 from tabmill.session import use_all_cores
+from tabmill.sources.stores import Outputs
 
 _NGRAM_SIZES, _HASH_BITS, _DIMENSIONS = (3, 4, 5, 6), 18, 8
 _PASSAGE_WORDS = 64
@@ -67,6 +68,15 @@ class ToxicityModel:
         """Toxic minus clean, per subword and for the bias. Averaging is linear, so the output layer may come first."""
         return self.embeddings @ (self.output[:, 1] - self.output[:, 0]), float(self.bias[1] - self.bias[0])
 
+    def save(self, outputs: Outputs, name: str = "toxicity_model") -> None:
+        """Store the model as a table, to score other corpora with."""
+        outputs.save_weights(name, [self.embeddings, self.output, self.bias])
+
+    @classmethod
+    def load(cls, outputs: Outputs, name: str = "toxicity_model") -> "ToxicityModel":
+        """The model that was last stored under a name."""
+        return cls(*outputs.load_weights(name))
+
 
 def fit_toxicity_model(
     docs: DataFrame,
