@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabmill.functions.columns import ColumnLike, col
 from tabmill.llm.columns import bring_back, set_aside
-from tabmill.operators.joins import counted_join
+from tabmill.operators import joins
 from tabmill.scratch import materialize, workspace
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*[^/?#:.\s])"
@@ -71,13 +71,14 @@ def drop_boilerplate(
     with workspace(pages.sparkSession) as store:
         counts = store(sightings.groupBy("host", "line").count().where(F.col("count") >= min_pages))
         totals = counts.where("line is null").select("host", F.col("count").alias("pages"))
-        shares = counted_join(counts.where("line is not null"), totals, ["host"], "pages", "inner")
+        shares = joins.counted_join(counts.where("line is not null"), totals, ["host"], "pages", "inner")
         frequent = shares.where(F.col("count") / F.col("pages") > max_ratio)
         sites = frequent.unionByName(totals, allowMissingColumns=True).groupBy("host", "pages")
-        boilerplate = materialize(sites.agg(F.sort_array(F.collect_list("line")).alias("boilerplate")))
+        sites = sites.agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+        boilerplate = materialize(sites.where((F.size("boilerplate") > 0) | (F.col("pages") > joins.ROWS_PER_SALT)))
 
     kept = F.filter("lines", lambda line: ~_in_sorted(F.col("boilerplate"), _line_hash(line)))
-    cleaned = counted_join(lined, boilerplate, ["host"], "pages").withColumn("kept", kept)
+    cleaned = joins.counted_join(lined, boilerplate, ["host"], "pages").withColumn("kept", kept)
     results = {
         "clean_text": F.array_join("kept", "\n"),
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
