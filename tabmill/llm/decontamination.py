@@ -8,7 +8,7 @@ benchmark's seeds are joined with them, carrying only the few words around the h
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabmill.functions.columns import col
@@ -137,11 +137,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str,
         hits = hits.select("key", "position", "seed", _surroundings(overlap).alias("text"))
         # An index that is too large to broadcast needs the hits twice: to find the hot seeds, and to join them salted.
         hits = merge(hits if fits_broadcast(index) else store(hits), index, ["seed"], nulls_match=False)
-        stretches = _verified(hits, overlap).groupBy("key", "start").agg(F.max("end"), F.min("item_id"))
-        stretch = F.struct("start", "end", "item_id")
-        ordered = stretches.toDF("key", "start", "end", "item_id").groupBy("key").agg(F.collect_list(stretch))
-        ordered = ordered.toDF("key", "stretches").withColumn("stretches", F.sort_array("stretches"))
-        return materialize(ordered.select("key", _merged(F.col("stretches")).alias("leaks")))
+        return materialize(_merged(_verified(hits, overlap)))
 
 
 def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
@@ -161,14 +157,12 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     return checked.withColumns({"start": first, "end": last + length})
 
 
-def _merged(stretches: Column) -> Column:
-    """Join the sorted stretches that overlap each other."""
-
-    def add(merged: Column, stretch: Column) -> Column:
-        last = F.element_at(merged, -1)
-        longer = last.withField("end", F.greatest(last.end, stretch.end))
-        longer = longer.withField("item_id", F.least(last.item_id, stretch.item_id))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(stretch.start < last.end, extended).otherwise(F.array_append(merged, stretch))
-
-    return F.aggregate(stretches, F.slice(stretches, 1, 1), add)
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Per ``key``, its ``leaks`` in order. A leak opens at each stretch that no earlier one reaches into."""
+    widest = F.max("end").alias("end"), F.min("item_id").alias("item_id")
+    in_order = Window.partitionBy("key").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = stretches.groupBy("key", "start").agg(*widest).withColumn("opens", F.col("start") >= reached)
+    numbered = opened.withColumn("leak", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    leaks = numbered.groupBy("key", "leak").agg(F.min("start").alias("start"), *widest)
+    return leaks.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "item_id"))).alias("leaks"))

@@ -48,6 +48,12 @@ def test_odd_rows_long_texts_and_clashing_columns(table, prose):
     assert rows(find_leaks(docs, benchmark.limit(0)).select("contaminated")) == [(False,)] * 7
 
 
+def test_a_dump_of_the_benchmark_gets_one_leak_per_item(table, prose):
+    items = [" ".join(prose(14)) for _ in range(3000)]
+    [found] = find_leaks(table([(1, " next ".join(items))], DOCS), table(enumerate(items), ITEMS)).collect()
+    assert found.leaks == [(15 * item, 15 * item + 14, item) for item in range(len(items))]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask survives"):
         Overlap(masks=("111111",))
