@@ -3,6 +3,7 @@
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabmill.sources.tables import literal_table
 
@@ -62,9 +63,36 @@ _OPENINGS = (
 _FRAMES = ("{}", "the {}", "the {} License", "a {} License")
 _RESERVED = "All rights reserved."
 
+# What ``licence_digests`` makes of the long licences as their stewards publish them. Compute them again whenever the
+# canonical form changes.
+_WHOLE_DIGESTS = {
+    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    "Artistic-1.0-Perl": "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
+    "CC0-1.0": "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf",
+    "GFDL-1.2": "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9",
+    "GFDL-1.3": "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",
+    "GPL-1.0": "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
+    "GPL-2.0": "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367",
+    "GPL-3.0": "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+    "LGPL-2.0": "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+    "LGPL-2.1": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+    "LGPL-3.0": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-1.1": "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3",
+    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
+}
+# The same for copies that stop at "END OF TERMS AND CONDITIONS", without the advice on how to apply them.
+_TERMS_DIGESTS = {
+    "Apache-2.0": "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    "GPL-1.0": "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911",
+    "GPL-2.0": "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370",
+    "GPL-3.0": "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+    "LGPL-2.0": "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    "LGPL-2.1": "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+}
+
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """Rows of ``licence`` and ``text``: full texts, standard file headers and one-line notices."""
+    """Rows of ``licence`` with a ``text`` or its ``digest``: full licences, file headers and one-line notices."""
     rows = [("LicenseRef-All-Rights-Reserved", _RESERVED)]
     for file in (resources.files("tabmill.llm") / "licence_texts").iterdir():
         licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
@@ -73,4 +101,12 @@ def known_licences(spark: SparkSession) -> DataFrame:
     for licence, names in _NAMES.items():
         framed = [frame.format(name) for name in (licence, *names) for frame in _FRAMES]
         rows += [(licence, f"{opening} {name}") for opening in _OPENINGS for name in framed]
-    return literal_table(spark, rows, "licence string, text string")
+    texts = [(licence, text, None) for licence, text in rows]
+    digests = [(licence, None, digest) for licence, digest in (*_WHOLE_DIGESTS.items(), *_TERMS_DIGESTS.items())]
+    return literal_table(spark, texts + digests, "licence string, text string, digest string")
+
+
+def read_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """A row of ``licence`` and ``text`` for each file of a folder, such as the SPDX list's, named without ``.txt``."""
+    licence = F.url_decode(F.regexp_replace(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")), r"\.txt$", ""))
+    return spark.read.text(folder, wholetext=True).select(licence.alias("licence"), F.col("value").alias("text"))

@@ -25,16 +25,14 @@ def scan_licences(
 ) -> DataFrame:
     """Per document: its id, ``canonical_digest``, the sorted ``licences`` found, and the widest ``scope`` that matched.
 
-    ``known`` has the columns ``licence`` and ``text``, and defaults to ``known_licences``. The scope is ``text``,
+    ``known`` is a table for ``licence_digests``, and defaults to ``known_licences``. The scope is ``text``,
     ``paragraph`` or ``line``; a document that matches as a whole is not searched further. A text with a changed word,
     or a licence that is merely mentioned, matches nothing, which gives an empty list and a null scope. So does an empty
     text, and a null one, whose digest is null. Null ids are allowed, and rows equal in id and canonical text are one
     document. Other columns are ignored, and an empty table gives no rows.
     """
-    known = known_licences(docs.sparkSession) if known is None else known
-    known = known.select("licence", _squeezed(F.col("text")).alias("unit")).where(F.col("unit").rlike(r"[^\n]"))
     # Once stored, the list has a known size, and Spark broadcasts it only if that allows.
-    digests = materialize(known.select(_digest(F.col("unit")).alias("digest"), "licence").distinct())
+    digests = materialize(licence_digests(known_licences(docs.sparkSession) if known is None else known))
 
     texts = use_all_cores(docs.select(col(id_col).alias("id"), col(text_col).cast("string").alias("text")))
     texts = texts.withColumn("text", _squeezed(F.col("text"))).withColumn("canonical_digest", _digest(F.col("text")))
@@ -54,6 +52,17 @@ def scan_licences(
     return result.toDF(id_col, "canonical_digest", "licences", "scope")
 
 
+def licence_digests(known: DataFrame) -> DataFrame:
+    """The distinct ``licence`` and ``digest`` of rows that give a ``licence`` with its ``text``, ``digest`` or both.
+
+    A given digest wins over the text. A row with neither, or whose text has no letter or digit, names nothing.
+    """
+    text, given = (F.col(name) if name in known.columns else F.lit(None).cast("string") for name in ("text", "digest"))
+    units = known.select("licence", given.alias("given"), _squeezed(text).alias("unit"))
+    digest = F.coalesce("given", F.when(F.col("unit").rlike(r"[^\n]"), _digest(F.col("unit"))))
+    return units.select("licence", digest.alias("digest")).where("digest is not null").distinct()
+
+
 def _squeezed(text: Column) -> Column:
     """Only lower-case letters, digits and line breaks, without copyright lines and list markers."""
     text = F.concat(F.lit("\n"), F.lower(text))

@@ -1,14 +1,19 @@
 """Licence texts are known through any harmless change, and through no other."""
 
+import pathlib
 import textwrap
 from importlib import resources
 
-from tabmill.llm.licences import scan_licences
+import pytest
+
+from tabmill.llm.known_licences import read_licences
+from tabmill.llm.licences import licence_digests, scan_licences
 from tests.compare import rows
 
 DOCS = "doc_id long, text string"
 TEXTS = resources.files("tabmill.llm") / "licence_texts"
 MIT, BSD = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
+SYSTEM_LICENCES = pathlib.Path("/usr/share/common-licenses")
 
 
 def test_canonical_forms(table):
@@ -38,3 +43,29 @@ def test_own_licences_odd_rows_and_clashing_columns(table):
         (3, False, []),
         (None, False, ["House"]),
     ]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="This system keeps no copies of the long licences.")
+def test_long_licences_are_known_by_their_digests(table):
+    names = ("Apache-2.0", "GPL-2", "GPL-3", "MPL-2.0")
+    apache, gpl2, gpl3, mozilla = ((SYSTEM_LICENCES / name).read_text() for name in names)
+    # The holder and the altered licence are made up for the test.
+    cases = [
+        (apache.replace("[yyyy] [name of copyright owner]", "2021 Some Group"), ["Apache-2.0"]),
+        (apache.partition("APPENDIX:")[0], ["Apache-2.0"]),
+        (textwrap.indent(gpl2, "# "), ["GPL-2.0"]),
+        (gpl3.replace("https:", "http:").replace("\n", "\r\n"), ["GPL-3.0"]),
+        (mozilla.upper(), ["MPL-2.0"]),
+    ]
+    texts = [text for text, _ in cases] + [gpl3.replace("free software", "paid software")]
+    whole = scan_licences(table(enumerate(texts), DOCS)).where("scope = 'text'")
+    assert rows(whole.select("doc_id", "licences")) == [(key, licences) for key, (_, licences) in enumerate(cases)]
+
+
+def test_a_folder_of_licences_serves_as_texts_or_as_digests(spark, table, tmp_path):
+    for name, text in {"House-1.0+.txt": "Share it.\nFreely.", "Old House": "Keep it.", "Blank.txt": ""}.items():
+        (tmp_path / name).write_text(text)
+    known, docs = read_licences(spark, str(tmp_path)), table(enumerate(["share it, freely", "KEEP IT", ""]), DOCS)
+    for form in (known, licence_digests(known)):
+        found = scan_licences(docs, form).select("doc_id", "licences")
+        assert rows(found) == [(0, ["House-1.0+"]), (1, ["Old House"]), (2, [])]
