@@ -22,6 +22,7 @@ _GAP = _BREAK * 2
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _BATCH_BYTES = 4 << 20
 _READ = pa.schema({"path": pa.string(), "offset": pa.int64(), "header": pa.binary(), "payload": pa.binary()})
 
@@ -88,12 +89,17 @@ def revisit_header(header: ColumnLike, original: ColumnLike) -> Column:
     return F.concat(_head(unchanged, added).cast("binary"), http)
 
 
-def write_warc(records: DataFrame, folder: str) -> None:
-    """Write each partition as one gzip file in a new folder. Spark commits the files, so retries leave no doubles."""
-    raw = records.select(F.concat("header", "payload").cast("string"))
-    raw.write.option("zlib.compress.level", "BEST_SPEED").text(folder, compression="gzip", lineSep=_GAP)
-    for name in filesystem.matching(records.sparkSession, folder, "part-*.txt.gz"):
-        filesystem.rename(records.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt.gz')}.warc.gz")
+def write_warc(records: DataFrame, folder: str, seekable: bool = False, records_per_file: int = 20_000) -> None:
+    """Write gzip files of up to ``records_per_file`` in a new folder. Spark commits them, so retries leave no doubles.
+
+    A ``seekable`` file has a gzip member per record, as replay and indexing tools need. It is about a fifth larger.
+    """
+    raw = F.concat("header", "payload")
+    lines = records.select((F.arrow_udf(_members, "binary")(raw) if seekable else raw).cast("string"))
+    writer = lines.write.option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="none" if seekable else "gzip", lineSep="\0" if seekable else _GAP)
+    for name in filesystem.matching(records.sparkSession, folder, "part-*.txt*"):
+        filesystem.rename(records.sparkSession, f"{folder}/{name}", f"{folder}/{name.rpartition('.txt')[0]}.warc.gz")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +122,15 @@ def _head(first_line: Column | str, fields: dict[str, Column | str]) -> Column:
     return F.concat(F.concat_ws(_BREAK, F.lit(first_line), *lines), F.lit(_GAP))
 
 
+def _members(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member without its last byte, a zero that the text writer supplies as the line separator.
+
+    That byte is the top of the record's length. From 16 MB on it is not zero, and an empty member has to follow.
+    """
+    members = (gzip.compress((record or b"") + _GAP.encode(), 6, mtime=0) for record in records.to_pylist())
+    return pa.array([(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members], pa.binary())
+
+
 def _file_batches(path: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
     stored = io.BufferedReader(pa.BufferReader(content))
     stream = gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else stored

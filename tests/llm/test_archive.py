@@ -2,6 +2,7 @@
 
 import gzip
 import pathlib
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -56,6 +57,25 @@ def test_files_hold_one_response_per_payload_and_revisits_of_it(spark, records,
     assert revisited == dict.fromkeys([*map(str, range(29)), None], "29") | {"31": "32"}
 
 
+def gzip_members(stored):
+    while stored:
+        member = zlib.decompressobj(wbits=31)
+        yield member.decompress(stored)
+        stored = member.unused_data
+
+
+@pytest.mark.parametrize("seekable, members_per_file", [(False, [1, 1, 1]), (True, [1, 2, 2])])
+def test_files_are_bounded_and_can_have_a_member_per_record(spark, table, tmp_path, seekable, members_per_file):
+    pages = [(key, None, html) for key, html in enumerate([None, "é\0", "z" * 17_000_000, "\r\n\r\n", "last"])]
+    records = warc.response_records(table(pages, "page_id long, url string, html string"), "2024-05-01T00:00:00Z")
+    warc.write_warc(records.coalesce(1), str(tmp_path / "warc"), seekable, records_per_file=2)
+    files = [list(filter(None, gzip_members(path.read_bytes()))) for path in (tmp_path / "warc").glob("*.warc.gz")]
+    assert sorted(map(len, files)) == members_per_file
+    assert all(member.startswith(b"WARC/1.1") for members in files for member in members)
+    read = warc.read_warc(spark, str(tmp_path / "warc"))
+    assert rows(read.select("header", "payload")) == rows(records.select("header", "payload"))
+
+
 def test_damage_is_reported(spark, table, tmp_path):
     archive = Archive.create(table([(1, None, b"true")], RECORDS), str(tmp_path / "archive"))
     # The second payload and the cut-off file are deliberately corrupted for the test.
