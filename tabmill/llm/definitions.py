@@ -60,7 +60,7 @@ WITH marked AS (
     ) WHERE line <> ''
 ), judged AS (
     SELECT page_id, line, place, count(DISTINCT page_id) OVER (PARTITION BY host, line) AS line_pages,
-        host IS NOT NULL AND line_pages >= 2 AND line_pages / host_pages > 0.5 AS dropped
+        host IS NOT NULL AND line_pages >= 2 AND line_pages / host_pages > 0.01 AS dropped
     FROM lines
 )
 SELECT page_id, host,

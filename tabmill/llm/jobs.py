@@ -48,12 +48,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible text of every page, without the lines that more than half of its host's pages have."""
+    """The visible text of every page, without the lines that its host repeats on more than 1% of its pages.
+
+    Sites rotate their menus, adverts and footers: one of 60 variants is on only 1.7% of the pages.
+    """
     pages = read_table(spark, data_dir, "pages").select(
         "page_id", boilerplate.host_of("url").alias("host"), boilerplate.visible_text("html").alias("text")
     )
     # Counting and dropping both read the text, and taking it out of the HTML costs more than either.
-    return boilerplate.drop_boilerplate(materialize(pages)).drop("text")
+    return boilerplate.drop_boilerplate(materialize(pages), max_ratio=0.01, min_pages=2).drop("text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

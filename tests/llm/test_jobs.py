@@ -1,5 +1,6 @@
 """The jobs on whole tables with odd rows, on empty tables, and chained as the pipeline."""
 
+import html
 import re
 import zlib
 
@@ -52,6 +53,19 @@ def test_the_shard_manifest(spark, corpus_dir, docs):
     assert manifest.shard.between(0, 39).all() and set(manifest.law) == {"bytes"} and manifest.grown_shard.isna().all()
 
 
+def test_the_largest_host_loses_its_menus_and_footers_and_keeps_its_articles(spark, tables_root):
+    folder = f"{tables_root}/sf0.1"
+    cleaned = frame(jobs.site_boilerplate(spark, folder), "page_id").join(given(folder, "pages"))
+    largest = cleaned[cleaned.host == cleaned.host.mode()[0]]
+
+    def share_kept(pattern):
+        pages = zip(largest.html.str.findall(pattern), largest.clean_text.str.split("\n"), strict=True)
+        return np.mean([html.unescape(line).strip() in kept for lines, kept in pages for line in lines])
+
+    assert share_kept(r"<li><a [^<>]*>([^<\n]+)") < 0.15 and share_kept(r'<div class="ad">([^<\n]+)') < 0.15
+    assert share_kept(r"<footer>([^<\n]+)") < 0.15 and share_kept(r"<p>([^<\n]{100,})</p>") > 0.95
+
+
 def test_the_mix_meets_its_targets(spark, corpus_dir, docs):
     mix = frame(jobs.source_mix(spark, corpus_dir), "doc_id")
     assert mix["size"].tolist() == [len(text.encode().split()) for text in docs.text.fillna("")]
