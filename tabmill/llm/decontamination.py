@@ -3,9 +3,11 @@
 A seed hashes the words that a fixed mask selects and ignores those in its gaps, so it survives substitutions there.
 Every position of every document is hashed under every mask. The positions that pass a fixed-size filter of the
 benchmark's seeds are joined with them, carrying only the few words around the hit, on which the overlap is verified.
+Short items have masks of their own, which documents are hashed under only if the benchmark has such items.
 """
 
 import itertools
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,32 +28,48 @@ def _selected(mask: str) -> list[int]:
 class Overlap:
     """What counts as a leak: ``words`` consecutive words of a benchmark item with at most ``substitutions`` changed.
 
-    A shorter item must occur whole and unchanged, and one of under ``min_item_words`` words is too common to count.
-    Words are runs of letters and digits in lower case. In a mask, 1 selects a word and 0 ignores it. The masks are
-    checked to hit every possible overlap, so none is missed.
+    A shorter item must occur whole: with at most one word changed if it has ``tolerant_words`` words, else unchanged.
+    Every item counts, even a stock phrase, unless ``min_item_words`` is raised. Words are runs of letters and digits in
+    lower case. In a mask, 1 selects a word and 0 ignores it. The masks are checked to hit every possible overlap, so
+    none is missed.
     """
 
     words: int = 13
     substitutions: int = 2
-    min_item_words: int = 8
+    min_item_words: int = 1
     masks: tuple[str, ...] = ("111111", "11001010011")
+    tolerant_words: int = 8
+    short_masks: tuple[str, ...] = ("1011111", "1110111", "1111101")
 
     def __post_init__(self) -> None:
-        if max(map(len, self.masks)) > self.words or min(map(len, self.masks)) > self.min_item_words:
-            raise ValueError("Every mask must fit in an overlap, and one in the shortest item.")
-        placements = [
-            {start + offset for offset in _selected(mask)}
-            for mask in self.masks
-            for start in range(self.words - len(mask) + 1)
-        ]
-        for changed in itertools.combinations(range(self.words), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"No mask survives substitutions at positions {changed}.")
+        if not 1 <= self.min_item_words <= self.words:
+            raise ValueError("The shortest item must have at least one word, and at most those of an overlap.")
+        for length in range(self.min_item_words, self.words + 1):
+            placements = [
+                {start + offset for offset in _selected(mask)}
+                for mask in self.masks_for(length)
+                for start in range(length - len(mask) + 1)
+            ]
+            for changed in itertools.combinations(range(length), self.substitutions_for(length)):
+                if not any(placement.isdisjoint(changed) for placement in placements):
+                    raise ValueError(f"No mask survives substitutions at positions {changed} of {length} words.")
+
+    def substitutions_for(self, length: int) -> int:
+        """How many words may differ in an overlap of ``length`` words."""
+        if length == self.words:
+            return self.substitutions
+        return min(self.substitutions, 1) if length >= self.tolerant_words else 0
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks that find an overlap of ``length`` words. A short item that cannot differ is hashed whole."""
+        if length == self.words:
+            return self.masks
+        return self.short_masks if self.substitutions_for(length) else ("1" * length,)
 
     @property
     def reach(self) -> int:
         """How many words before a seed an overlap that holds it can begin."""
-        return self.words - min(map(len, self.masks))
+        return max(length - len(mask) for length in range(1, self.words + 1) for mask in self.masks_for(length))
 
 
 def find_leaks(
@@ -99,16 +117,16 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text.cast("string")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """Add a row with ``position`` and ``seed`` for every place of every mask in ``words``."""
+def _seeds(texts: DataFrame, masks: Mapping[str, Column]) -> DataFrame:
+    """Add a row with ``position`` and ``seed`` for every place in ``words`` of every mask whose condition holds."""
     position, count = F.col("position"), F.array_size("words")
-    last = count - min(map(len, overlap.masks))
+    last = count - min(map(len, masks))
     seeds = [
         F.when(
-            position + len(mask) <= count,
+            applies & (position + len(mask) <= count),
             F.xxhash64(F.lit(mask), *(F.get("words", position + offset) for offset in _selected(mask))),
         )
-        for mask in overlap.masks
+        for mask, applies in masks.items()
     ]
     positions = texts.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     return positions.withColumn("seed", F.explode(F.array(*seeds))).where("seed is not null")
@@ -121,18 +139,29 @@ def _surroundings(overlap: Overlap) -> Column:
     return F.struct(before.alias("before"), words.alias("words"))
 
 
+def _needed_masks(items: DataFrame, overlap: Overlap) -> dict[str, Column]:
+    """The masks that find ``items``, each with the condition on the ``length`` of the items that it serves."""
+    served: dict[str, list[int]] = {}
+    for length in sorted(row.length for row in items.select("length").distinct().collect()) or [overlap.words]:
+        for mask in overlap.masks_for(length):
+            served.setdefault(mask, []).append(length)
+    return {mask: F.col("length").isin(lengths) for mask, lengths in served.items()}
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str, text_col: str) -> DataFrame:
     """The ``key`` and ``leaks`` of the contaminated rows."""
     items = benchmark.select("item_id", _words(F.col("text")).alias("words"))
-    items = _seeds(items.where(F.array_size("words") >= overlap.min_item_words), overlap)
+    items = items.where(F.array_size("words") >= overlap.min_item_words)
+    items = items.withColumn("length", F.least(F.array_size("words"), F.lit(overlap.words)))
+    masks = _needed_masks(items, overlap)
+    items = _seeds(items, masks)
     # Items that share a template collapse to one row per seed, so a hit does not multiply with them.
-    length = F.least(F.array_size("words"), F.lit(overlap.words)).alias("length")
-    items = items.groupBy("seed", _surroundings(overlap).alias("item"), length).agg(F.min("item_id").alias("item_id"))
+    items = items.groupBy("seed", _surroundings(overlap).alias("item"), "length").agg(F.min("item_id").alias("item_id"))
 
     texts = use_all_cores(docs.select(_key(id_col, text_col).alias("key"), col(text_col).alias("text")))
     with workspace(docs.sparkSession) as store:
         index = store(items)
-        seeds = _seeds(texts.select("key", _words(F.col("text")).alias("words")), overlap)
+        seeds = _seeds(texts.select("key", _words(F.col("text")).alias("words")), dict.fromkeys(masks, F.lit(True)))
         hits = sieve.possibly_listed(seeds, index.select("seed"), "seed")
         hits = hits.select("key", "position", "seed", _surroundings(overlap).alias("text"))
         # An index that is too large to broadcast needs the hits twice: to find the hot seeds, and to join them salted.
@@ -143,7 +172,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str,
 def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """Keep the hits that lie in a true overlap, and add the ``start`` and ``end`` of the words that overlaps cover."""
     text, item, length = F.col("text"), F.col("item"), F.col("length")
-    allowed = F.when(length == overlap.words, overlap.substitutions).otherwise(0)
+    allowed = F.get(F.lit([overlap.substitutions_for(words) for words in range(overlap.words + 1)]), length)
 
     def agrees(back: Column) -> Column:
         ours, theirs = (F.slice(side.words, side.before - back + 1, length) for side in (text, item))

@@ -13,8 +13,8 @@ DOCS, ITEMS = "doc_id long, text string", "item_id long, text string"
 
 def leaked_positions(words, items):
     leaked = set()
-    for item in (item for item in items if len(item) >= 8):
-        length, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+    for item in items:
+        length, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 8))
         for ours, theirs in itertools.product(range(len(words) - length + 1), range(len(item) - length + 1)):
             if sum(words[ours + step] != item[theirs + step] for step in range(length)) <= allowed:
                 leaked.update(range(ours, ours + length))
@@ -37,6 +37,18 @@ def test_every_tolerated_overlap_is_found_and_no_other(table, prose, salted_keys
         assert (row.contaminated, row.leaked_words) == (bool(expected), len(expected))
 
 
+def test_short_items_are_found_whole_and_from_eight_words_on_with_one_changed(table, prose):
+    items, texts, expected = [prose(length) for length in range(1, 13)], [], []
+    for key, item in enumerate(items):
+        for changed in [(), *itertools.combinations(range(len(item)), 1), (0, 1)]:
+            copy = ["x" if place in changed else word for place, word in enumerate(item)]
+            before = prose(len(texts) % 3 * 5)
+            texts.append(before + copy + prose(len(texts) % 2))
+            expected.append([(len(before), len(before + item), key)] if len(changed) <= (len(item) >= 8) else [])
+    docs, benchmark = (table(enumerate(map(" ".join, own)), schema) for own, schema in [(texts, DOCS), (items, ITEMS)])
+    assert [row.leaks for row in sorted(find_leaks(docs, benchmark).collect())] == expected
+
+
 def test_odd_rows_long_texts_and_clashing_columns(table, prose):
     item = prose(15)
     leak = ", ".join(item).upper()
