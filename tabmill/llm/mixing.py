@@ -3,7 +3,8 @@
 Each source's documents lie end to end in a seeded order, repeated up to ``max_epochs`` times, and that stream is cut
 into blocks. The blocks of the mix are seats: they go to the sources by highest quotient, one shard after the other, so
 every shard has whole-number quotas and is itself well mixed. A seeded permutation then says which of a source's blocks
-fill its seats, using up one pass over the source before the next.
+fill its seats, using up one pass over the source before the next. Only the last block of a stream can be short, and it
+fills the last seat that the source can have.
 """
 
 import itertools
@@ -42,7 +43,8 @@ class Recipe:
     ``weights`` maps sources to weights, 0 if absent, or is a function from the sources, in code point order with null
     last, to their weights. The mix aims at ``budget`` times the words of the corpus. No source gives more than
     ``max_epochs`` times its own; its excess goes to the others by weight. A block has ``block_words`` words, or fewer
-    if the mix would else have under 512 blocks per source.
+    if the mix would else have under 512 blocks per source. A source with a positive target gives at least one block,
+    and one whose target is ``max_epochs`` times its words gives exactly those.
     """
 
     weights: Weights
@@ -147,6 +149,13 @@ def _source_sizes(lanes: DataFrame, shards: int) -> dict[str | None, int]:
     return dict(sorted(totals, key=lambda row: (row.source is None, row.source)))
 
 
+def _seat_totals(targets: np.ndarray, streams: np.ndarray, block: int) -> np.ndarray:
+    """Each source's seats in the mix: all its blocks if its whole stream is wanted, and one at least if any."""
+    caps, whole = -(-streams // block), targets >= streams
+    votes = np.where(whole, 0.0, targets)
+    return np.where(whole, caps, np.maximum(sainte_lague(votes, round(votes.sum() / block), caps), votes > 0))
+
+
 def _plan(spark: SparkSession, source_sizes: dict[str | None, int], recipe: Recipe) -> DataFrame:
     """One row per source. ``seats`` counts its seats up to the end of each shard; the steps are its quotas."""
     sources, sizes = list(source_sizes), np.array(list(source_sizes.values()), np.int64)
@@ -154,14 +163,16 @@ def _plan(spark: SparkSession, source_sizes: dict[str | None, int], recipe: Reci
     weights = np.array(given, float)
     if not (np.isfinite(weights) & (weights >= 0)).all():
         raise ValueError("Weights must be finite and cannot be negative.")
-    targets = capped_shares(recipe.budget * sizes.sum(), weights, recipe.max_epochs * sizes)
+    streams = recipe.max_epochs * sizes
+    targets = capped_shares(recipe.budget * sizes.sum(), weights, streams)
     words = round(targets.sum())
     block = min(max(words // (max(len(sources), 1) * _LEAST_BLOCKS_PER_SOURCE), 1), recipe.block_words)
-    house, caps = round(words / block), recipe.max_epochs * sizes // block
-    seats = np.array([sainte_lague(targets, house * end // recipe.shards, caps) for end in range(1, recipe.shards + 1)])
+    won, full = _seat_totals(targets, streams, block), streams // block
+    house = int(won.sum())
+    seats = np.array([sainte_lague(targets, house * end // recipe.shards, won) for end in range(1, recipe.shards + 1)])
 
     rows = []
-    for source, size, target, blocks, own in zip(sources, sizes.tolist(), targets, caps.tolist(), seats.T, strict=True):
+    for source, size, target, blocks, own in zip(sources, sizes.tolist(), targets, full.tolist(), seats.T, strict=True):
         lap, draws = max(math.ceil(size / block), 1), random.Random(f"{recipe.seed}/{source!r}")
         strides = itertools.count(draws.randrange(1, 1 << 20))
         stride = next(stride for stride in strides if math.gcd(stride, lap * (blocks % lap or 1)) == 1)
@@ -180,10 +191,11 @@ def _spans(max_epochs: int) -> Column:
             lap_start = number - number % lap
             place = (number % lap * F.col("stride") + F.col("shift")) % F.least(lap, F.col("blocks") - lap_start)
             start, end = F.greatest(number * block - begin, F.lit(0)), F.least((number + 1) * block - begin, size)
-            return F.struct(start.alias("start"), (end - start).alias("words"), (lap_start + place).alias("seat"))
+            seat = F.when(number < F.col("blocks"), lap_start + place).otherwise(number)
+            return F.struct(start.alias("start"), (end - start).alias("words"), seat.alias("seat"))
 
         numbers = F.sequence(F.call_function("div", begin, block), F.call_function("div", begin + size - 1, block))
-        return F.transform(F.filter(numbers, lambda number: (size > 0) & (number < F.col("blocks"))), part)
+        return F.transform(F.filter(numbers, lambda _: size > 0), part)
 
     def with_shard(span: Column) -> Column:
         return span.withField("shard", F.size(F.filter(seats, lambda filled: filled <= span.seat)))

@@ -41,11 +41,22 @@ def test_blocks_are_equal_and_every_shard_has_its_quotas(table):
     for source, span in zip(spans.source, spans.spans, strict=True):
         blocks[source, span["shard"], span["seat"]] += span["words"]
     quotas = collections.Counter((source, shard) for source, shard, _ in blocks)
+    full, rest = divmod(3 * totals["size"]["none"], 16)
+    assert blocks.pop(("none", 4, full)) == rest and totals.taken["none"] == totals.target["none"]
     assert set(blocks.values()) == {16} and len(quotas) == 15
     assert all(abs(quota - totals.target[source] / 16 / 5) < 1.5 for (source, _), quota in quotas.items())
     assert mix.taken.equals(frame(plan_mix(docs.repartition(3), recipe), "doc_id").taken)
 
 
+def test_sources_and_targets_smaller_than_a_block_are_taken(table):
+    sizes = [("large", 1000)] * 140 + [("tiny", 4), ("tiny", 3), ("uneven", 23), ("rare", 500)]
+    docs = table([(key, "word " * size, source) for key, (source, size) in enumerate(sizes)], DOCS)
+    recipe = Recipe({"large": 1, "tiny": 1, "uneven": 1, "rare": 1e-5}, block_words=64, shards=3)
+    taken = frame(plan_mix(docs, recipe), "doc_id").groupby("source").taken.sum()
+    assert taken[["tiny", "uneven", "rare"]].tolist() == [3 * 7, 3 * 23, 64]
+    assert rows(mix_documents(docs, recipe).where("source = 'tiny'").select("doc_id")) == [(140,)] * 3 + [(141,)] * 3
+
+
 def test_whole_documents_with_odd_rows_and_clashing_columns(table):
     texts = [(None, "a b", "up"), *[(1, "c d", "up")] * 2, (2, None, "up"), (3, "", None), (4, "e " * 6, "x")]
     docs = table([(*row, "mine") for row in texts], f"{DOCS}, size string")
