@@ -2,7 +2,8 @@
 
 The canonical form ignores what does not change a licence: case, spacing, punctuation, list markers, copyright lines and
 equivalent spellings. Its SHA-256 is hash-joined with the digests of known texts. An entire document is looked up first;
-failing that, each of its entire paragraphs and lines, since a notice usually stands alone in a longer text.
+failing that, each of its entire paragraphs and lines, since a notice usually stands alone in a longer text. A file
+header spans several of them, so runs of paragraphs and of lines are digested too, wherever a known text could begin.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from tabmill.scratch import materialize
 from tabmill.session import use_all_cores
 
 _SCOPES = ("text", "paragraph", "line")
+_OPENING_CHARS = 12
+# Equivalent spellings never make a text this many times as long as its canonical form.
+_SPELLING_STRETCH = 1.5
 _DECORATION = r"[^\p{L}\p{N}\n©(]*+"
 _HOLDER_FOLLOWS = r"(?:\(c\)|©|\d{4}|[<\[{]y)"
 _COPYRIGHT_LINE = rf"(?:copyright[ \t:]*{_HOLDER_FOLLOWS}|\(c\)[ \t]*(?:\d{{4}}|copyright)|©)[^\n]*"
@@ -30,16 +34,22 @@ def scan_licences(
     or a licence that is merely mentioned, matches nothing, which gives an empty list and a null scope. So does an empty
     text, and a null one, whose digest is null. Null ids are allowed, and rows equal in id and canonical text are one
     document. Other columns are ignored, and an empty table gives no rows.
+
+    A known text also matches a run of any number of entire paragraphs or lines. A licence known only by its digest has
+    no opening to look for, so it must be the whole document, one paragraph or one line.
     """
+    known = known_licences(docs.sparkSession) if known is None else known
     # Once stored, the list has a known size, and Spark broadcasts it only if that allows.
-    digests = materialize(licence_digests(known_licences(docs.sparkSession) if known is None else known))
+    digests = materialize(licence_digests(known))
 
     texts = use_all_cores(docs.select(col(id_col).alias("id"), col(text_col).cast("string").alias("text")))
     texts = texts.withColumn("text", _squeezed(F.col("text"))).withColumn("canonical_digest", _digest(F.col("text")))
     paragraphs = F.when(F.contains("text", F.lit("\n\n")), F.split("text", "\n\n"))
-    parts = [F.transform(F.array_remove(units, ""), _digest) for units in (paragraphs, F.split("text", "\n"))]
-    scopes = F.posexplode(F.array(F.array("canonical_digest"), *parts)).alias("scope", "digests")
-    units = texts.select("id", "canonical_digest", scopes).withColumn("digest", F.explode("digests")).drop("digests")
+    parts = [F.array_remove(units, "") for units in (paragraphs, F.split("text", "\n"))]
+    scopes = texts.select("id", "canonical_digest", F.posexplode(F.array(F.lit(None), *parts)).alias("scope", "parts"))
+    within = F.concat(F.transform("parts", _digest), _run_digests(F.col("parts"), _openings(known)))
+    candidates = F.when(F.col("scope") == 0, F.array("canonical_digest")).otherwise(within)
+    units = scopes.select("id", "canonical_digest", "scope", F.explode(candidates).alias("digest"))
 
     matches = units.join(digests, "digest", "left").where("scope = 0 or licence is not null")
     found = matches.groupBy("id", "canonical_digest").agg(
@@ -63,6 +73,46 @@ def licence_digests(known: DataFrame) -> DataFrame:
     return units.select("licence", digest.alias("digest")).where("digest is not null").distinct()
 
 
+def _openings(known: DataFrame) -> dict[str, int]:
+    """How the known texts begin, all cut to one width, each with the most characters that a copy can have."""
+    if "text" not in known.columns:
+        return {}
+    texts = known.select(_canonical(_squeezed(F.col("text"))).alias("text")).where("text != ''")
+    longest = texts.groupBy(F.substring("text", 1, _OPENING_CHARS)).agg(F.max(F.length("text"))).collect()
+    width, openings = min((len(opening) for opening, _ in longest), default=0), {}
+    for opening, chars in longest:
+        openings[opening[:width]] = max(openings.get(opening[:width], 0), int(chars * _SPELLING_STRETCH))
+    return openings
+
+
+def _run_digests(parts: Column, openings: dict[str, int]) -> Column:
+    """The digests of the runs of consecutive ``parts`` that begin like a known text and are not too long to be it."""
+    if not openings:
+        return F.array()
+    width = len(next(iter(openings)))
+    ahead = int(width * _SPELLING_STRETCH) + max(map(len, EQUIVALENT_SPELLINGS))
+    limits = F.map_from_arrays(F.lit(list(openings)), F.lit(list(openings.values())))
+
+    def run(start: Column, count: Column | int) -> Column:
+        return F.array_join(F.slice(parts, start, count), "")
+
+    def opening(start: Column) -> Column:
+        return F.substring(_canonical(F.substring(run(start, ahead), 1, ahead)), 1, width)
+
+    def extend(state: Column, part: Column) -> Column:
+        longer = F.struct((state.room - F.length(part)).alias("room"), (state.taken + 1).alias("taken"))
+        return F.when(state.room > 0, longer).otherwise(state)
+
+    def digests(start: Column) -> Column:
+        room = F.element_at(limits, opening(start))
+        empty = F.struct(room.alias("room"), F.lit(0).alias("taken"))
+        most = F.aggregate(F.slice(parts, start, room), empty, extend).taken
+        return F.transform(F.sequence(F.lit(1), most), lambda count: _digest(run(start, count)))
+
+    places = F.transform(parts, lambda _, index: index + 1)
+    return F.flatten(F.transform(F.filter(places, lambda start: opening(start).isin(*openings)), digests))
+
+
 def _squeezed(text: Column) -> Column:
     """Only lower-case letters, digits and line breaks, without copyright lines and list markers."""
     text = F.concat(F.lit("\n"), F.lower(text))
@@ -70,8 +120,12 @@ def _squeezed(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit(" & "), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
 
 
-def _digest(squeezed: Column) -> Column:
+def _canonical(squeezed: Column) -> Column:
     canonical = F.replace(squeezed, F.lit("\n"), F.lit(""))
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         canonical = F.replace(canonical, F.lit(variant.replace(" ", "")), F.lit(standard.replace(" ", "")))
-    return F.sha2(canonical, 256)
+    return canonical
+
+
+def _digest(squeezed: Column) -> Column:
+    return F.sha2(_canonical(squeezed), 256)

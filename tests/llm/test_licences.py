@@ -33,6 +33,22 @@ def test_canonical_forms(table):
     assert [row[2:] for row in rows(found)] == [case[1:] for case in cases]
 
 
+def test_headers_of_several_paragraphs_are_found_among_other_text(table):
+    apache, gpl = ((TEXTS / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-3.0-or-later"))
+    narrow = "\n".join(apache.replace("http:", "https:").replace("License", "Licence").split())
+    # The files, the holder and the altered headers are made up for the test.
+    cases = [
+        (f"Copyright 2020 A. Person\n\n{apache}\nimport os", ["Apache-2.0"], "paragraph"),
+        (f"A tool.\n\n{gpl}\nUsage.\n\n{BSD}\nThe end.", ["BSD-3-Clause", "GPL-3.0-or-later"], "paragraph"),
+        (f"#!/bin/sh\n{textwrap.indent(gpl, '# ')}exit 0", ["GPL-3.0-or-later"], "line"),
+        (f"Intro.\n{narrow}\nMore.", ["Apache-2.0"], "line"),
+        (f"{gpl.replace('free software', 'paid software')}\nMore.", [], None),
+        (apache.replace("\n\n", "\n\nExcept on Sundays.\n\n"), [], None),
+    ]
+    found = scan_licences(table([(key, text) for key, (text, _, _) in enumerate(cases)], DOCS))
+    assert [row[2:] for row in rows(found)] == [case[1:] for case in cases]
+
+
 def test_own_licences_odd_rows_and_clashing_columns(table):
     known = table([("House", "Share it."), ("Blank", "..."), ("Lost", None)], "licence string, text string")
     texts = [(None, "SHARE it!"), (1, None), (2, ""), (3, "other"), (3, "other")]
