@@ -166,3 +166,13 @@ def test_early_stopping_counts_epochs_without_a_new_low():
     stopping = EarlyStopping(patience=2)
     history = [(stopping.improves(error), stopping.exhausted) for error in (3, 4, 2, 2, 5)]
     assert history == [(True, False), (False, False), (True, False), (False, False), (False, True)]
+
+
+def test_only_the_total_of_network_sized_sums_is_fetched(spark, monkeypatch):
+    fetched, cells = [], 250_000
+    with ExampleShards(examples(spark, FEATURES, LABELS), grain=25) as shards:
+        fetch = type(shards.table).toArrow
+        monkeypatch.setattr(type(shards.table), "toArrow", lambda df: fetched.append(fetch(df)) or fetched[-1])
+        (total,) = shards.sum(lambda shard: [np.full(cells, len(shard["key"]), np.float32)], cells)
+    assert shards.count == 4 and (total == 400).all()
+    assert sum(part.nbytes for part in fetched) < 1.1 * total.nbytes
