@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tabmill.learners import neighbours
+from tabmill.learners.base import sample_features
 from tabmill.learners.cells import ApproximateNeighbours
 from tabmill.learners.neighbours import NearestNeighbours
 from tabmill.learners.radius import count_within
@@ -97,3 +98,17 @@ def test_unlabelled_pictures_get_nearly_their_nearest_neighbours(spark, data_dir
         assert row.predicted == labelled["digit"][row.neighbour_ids].mode()[0]
         hits += list(listed <= distances.nsmallest(5).iloc[-1])
     assert np.mean(hits) >= 0.9
+
+
+def test_cells_are_fitted_without_every_task_offering_a_whole_sample(spark, monkeypatch):
+    data, offered = examples(spark, np.random.default_rng(0).normal(size=(40_000, 2)), np.zeros(40_000)), []
+    rank = type(data).orderBy
+    monkeypatch.setattr(type(data), "orderBy", lambda df, *keys: offered.append(df.count()) or rank(df, *keys))
+    index = ApproximateNeighbours().fit(data)
+    assert index.sizes.sum() == 40_000 and 0 < max(offered) < 2.5 * 16 * len(index.centres)
+
+
+@pytest.mark.parametrize("told", [2000, 10**9])
+def test_a_sample_is_the_same_whatever_number_of_rows_is_told(spark, told):
+    data = examples(spark, np.arange(2000)[:, None], np.zeros(2000))
+    np.testing.assert_array_equal(sample_features(data, 50, "seed", told), sample_features(data, 50, "seed"))
