@@ -86,3 +86,13 @@ def test_areas_of_scores_held_by_tasks_are_exact_with_any_ranges(spark, probes):
     *areas, lonely, absent = curves.areas(tallies, len(SCORES) + 2)
     assert lonely is None and absent is None and not tallies.where("range > 0").isEmpty()
     assert areas == pytest.approx([pairwise_auc(LABELS, scores) for scores in SCORES.values()], abs=1e-12)
+
+
+@pytest.mark.parametrize("kind", ["smooth", "tied"])
+def test_areas_of_large_groups_equal_the_plain_ones(spark, monkeypatch, kind):
+    monkeypatch.setattr(curves, "_SCORES_PER_RANGE", 100)
+    models = ["a", "b", None] * 500 + ["c", "c"]
+    cells = {"model": models, "label": [*LABELS, 1, 0], "score": [*SCORES[kind], 0.5, None]}
+    scores, arguments = spark.createDataFrame(pa.table(cells)), ("label", "score", ["model"])
+    packed, plain = (rate(scores, *arguments).orderBy("model") for rate in (curves.group_areas, metrics.roc_auc))
+    assert packed.collect() == plain.collect()
