@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tabmill.arrow import to_vector
 from tabmill.learners.ridge import Moments
-from tabmill.learners.shards import Shard, Shards, shard_count, sum_over_partitions
+from tabmill.learners.shards import BundledShards, Shard, Shards, shard_count, sum_over_partitions
 from tabmill.operators.sequences import WindowInputs, Windows
+from tabmill.scratch import materialize
 
 _WINDOWS_AT_ONCE = 2048
 _GRAIN = 1500
@@ -51,9 +52,9 @@ def window_shards(windows: Windows) -> Shards:
             "trains": to_vector(strands["split"].flatten()) == "train",
         }
 
-    strands = _for_learning(windows).withColumn("inputs", F.col("inputs").cast("array<array<float>>"))
+    strands = materialize(_for_learning(windows).withColumn("inputs", F.col("inputs").cast("array<array<float>>")))
     count, cells = strands.agg(F.sum(F.size("index")), F.sum(F.size(F.flatten("inputs")))).first()
-    return Shards(strands, shard_count(count or 0, cells or 0, _GRAIN), to_shard)
+    return BundledShards(strands, shard_count(count or 0, cells or 0, _GRAIN), to_shard)
 
 
 def linear_forecasts(windows: Windows, weights: np.ndarray) -> DataFrame:

@@ -140,7 +140,7 @@ class Trainer:
 
         tally, rows, *sums = shards.sum(run, sum(array.size for array in weights)) or [np.zeros((2, 2)), np.zeros(2)]
         used, left = rows.tolist()
-        return tally, [total / max(used, 1) for total in sums], left > 0
+        return tally, [total.astype(like.dtype) / max(used, 1) for total, like in zip(sums, weights)], left > 0
 
     def _score(self, shard: Shard, weights: Weights, wanted: bool) -> np.ndarray:
         errors = np.zeros(len(shard["label"]))
