@@ -1,6 +1,7 @@
 """Support-vector machines as linear models over explicit features, so that their cost is linear in the rows."""
 
 import dataclasses
+import functools
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -14,8 +15,10 @@ from tabmill.learners.base import Untrained, class_counts, sample_features
 from tabmill.learners.linear import (
     MAX_PASSES,
     SQUARED_HINGE,
+    Basis,
     Fit,
     LinearModels,
+    ProjectedBasis,
     fit_linear,
     insensitive_loss,
     linear_outputs,
@@ -26,6 +29,8 @@ from tabmill.operators import curves
 from tabmill.sources.tables import literal_table
 
 LANDMARKS = 64
+# A kernel is narrow if its median value among the landmarks is below this.
+_NARROW = 0.1
 
 
 def pick_landmarks(examples: DataFrame, count: int = LANDMARKS, seed: int = 0) -> np.ndarray:
@@ -44,7 +49,8 @@ class RadialBasis:
         self.centre = landmarks.mean(axis=0)
         anchors = landmarks - self.centre
         self.exponents = gamma * np.vstack([2 * anchors.T, -np.ones(len(anchors)), -(anchors * anchors).sum(axis=1)])
-        among = self._kernel_less_one(landmarks)
+        among = _kernel_less_one(self.centre, self.exponents, landmarks)
+        self.narrow = np.median(among) + 1 < _NARROW
         typical = among.mean(axis=0)
         strengths, axes = np.linalg.eigh(among - typical - typical[:, None] + typical.mean())
         kept = strengths > max(1e-10 * strengths.max(), 1e-200)
@@ -53,14 +59,20 @@ class RadialBasis:
         self.shift = (np.arange(size + 1) == size) - typical @ self.projection
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        terms = self._kernel_less_one(features) @ self.projection
+        terms = _kernel_less_one(self.centre, self.exponents, features) @ self.projection
         terms += self.shift
         return terms
 
-    def _kernel_less_one(self, features: np.ndarray) -> np.ndarray:
-        points = features - self.centre
-        powers = with_intercept(np.column_stack([points, np.einsum("rf,rf->r", points, points)])) @ self.exponents
-        return np.expm1(powers, out=powers)
+    def for_many_passes(self) -> Basis:
+        """The same terms in a form that is cheaper to fit, unless the kernel is narrow.
+
+        A narrow kernel leaves the rows far from all landmarks tied but for rounding, and another order of operations
+        would rank those differently.
+        """
+        if self.narrow:
+            return self
+        raw = functools.partial(_kernel_and_ones, self.centre, np.pad(self.exponents, [(0, 0), (0, 1)]))
+        return ProjectedBasis(raw, np.vstack([self.projection, self.shift]))
 
 
 @dataclasses.dataclass(frozen=True)
@@ -166,6 +178,7 @@ class KernelCrossValidation:
             return [[None] * self.folds for _ in points]
         folds, widths = range(self.folds), sorted({point["log_gamma"] for point in points})
         bases = [RadialBasis(self.landmarks[fold], 10.0**width, self.size) for width in widths for fold in folds]
+        bases = [basis.for_many_passes() for basis in bases]
         fits = [
             Fit(10.0 ** point["log_c"], widths.index(point["log_gamma"]) * self.folds + fold, fold)
             for point in points
@@ -194,6 +207,18 @@ class KernelCrossValidation:
         return literal_table(self.shards.table.sparkSession, self._fitted, schema)
 
 
+def _kernel_less_one(centre: np.ndarray, exponents: np.ndarray, features: np.ndarray) -> np.ndarray:
+    points = features - centre
+    powers = np.column_stack([points, np.einsum("rf,rf->r", points, points), np.ones(len(points))]) @ exponents
+    return np.expm1(powers, out=powers)
+
+
+def _kernel_and_ones(centre: np.ndarray, exponents: np.ndarray, features: np.ndarray) -> np.ndarray:
+    terms = _kernel_less_one(centre, exponents, features)
+    terms[:, -1] = 1.0
+    return terms
+
+
 def _as_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.col("features")[index] for index, name in enumerate(names)})
 

@@ -1,5 +1,7 @@
 """Linear, kernel, Bayes and network learners against optimality conditions and plain NumPy."""
 
+import dataclasses
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,21 @@ def test_radial_features_reproduce_kernel_distances_among_landmarks(gamma):
     np.testing.assert_allclose(np.square(terms[:, None] - terms).sum(axis=2), expected, rtol=1e-5)
 
 
+@pytest.mark.parametrize("gamma", [1e-7, 0.1])
+def test_wide_kernels_are_fitted_alike_from_their_training_rows_alone(spark, gamma):
+    points, fits, seen = FEATURES[:, :2], [Fit(c, held_out=0) for c in (0.1, 1000)], []
+    basis = RadialBasis(points[:20], gamma)
+    cheaper = basis.for_many_passes()
+    with ExampleShards(examples(spark, points, LABELS, fold=FOLDS)) as shards:
+        plain, fitted = (fit_linear(shards, fits, [own], SQUARED_HINGE, folds=2) for own in (basis, cheaper))
+    np.testing.assert_allclose(fitted.outputs(points), plain.outputs(points), atol=1e-7)
+
+    watched = dataclasses.replace(cheaper, raw=lambda features: seen.append(len(features)) or cheaper.raw(features))
+    shard = {"features": points, "label": LABELS, "fold": FOLDS}
+    dataclasses.replace(fitted, bases={0: watched}).sums(shard, SQUARED_HINGE)
+    assert sum(seen) == (FOLDS != 0).sum()
+
+
 def test_support_vector_regression_shrugs_off_outliers(spark):
     x = np.linspace(0, 10, 200)
     data = examples(spark, x[:, None], np.where(np.arange(200) % 20 == 0, 100.0, 2 * x + 1))
