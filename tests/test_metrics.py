@@ -96,3 +96,9 @@ def test_areas_of_large_groups_equal_the_plain_ones(spark, monkeypatch, kind):
     scores, arguments = spark.createDataFrame(pa.table(cells)), ("label", "score", ["model"])
     packed, plain = (rate(scores, *arguments).orderBy("model") for rate in (curves.group_areas, metrics.roc_auc))
     assert packed.collect() == plain.collect()
+
+
+def test_a_tally_is_smaller_than_its_scores_alone():
+    scores = np.random.default_rng(1).normal(size=20_000)
+    (batch,) = curves.tally([curves.Scores(np.arange(len(scores)) % 2, scores, np.zeros(1))])
+    assert batch.nbytes < scores.nbytes
