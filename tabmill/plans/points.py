@@ -15,6 +15,7 @@ from tabmill.learners.radius import count_within
 from tabmill.learners.ridge import fit_lines
 from tabmill.learners.softmax import fit_softmax
 from tabmill.learners.svm import SupportVectorClassifier, SupportVectorRegressor, typical_gamma
+from tabmill.learners.trees.grid import Grid, OnCounts
 from tabmill.operators import metrics
 from tabmill.operators.joins import stack, stack_results
 from tabmill.operators.selection import flag_best
@@ -116,21 +117,23 @@ def decision_region_atlas(
 ) -> DataFrame:
     """Store what eight kinds of classifier predict over a mesh around each problem's points.
 
-    The tree, the forest and the boosted trees all see each coordinate in ``max_bins`` bins.
+    The tree, the forest and the boosted trees all see each coordinate in ``max_bins`` bins. Once a problem has more
+    points than pairs of bins, they train on the points' counts per pair.
     """
 
     def chart(examples: DataFrame) -> DataFrame:
         x1, x2 = F.col("features")[0], F.col("features")[1]
         corners = examples.agg(F.min(x1) - 1, F.max(x1) + 1, F.min(x2) - 1, F.max(x2) + 1).first()
+        cells = Grid.around(examples, max_bins)
         learners = {
             "logistic": mllib.logistic(),
             "linear_svm": SupportVectorClassifier(),
             "rbf_svm": SupportVectorClassifier(gamma=typical_gamma(examples)),
             "knn": NearestNeighbours(),
             "naive_bayes": GaussianBayes(),
-            "tree": mllib.tree_classifier(bins=max_bins),
-            "forest": mllib.forest_classifier(bins=max_bins),
-            "boosted": mllib.boosted_classifier(bins=max_bins),
+            "tree": OnCounts(mllib.tree_classifier(bins=max_bins), cells),
+            "forest": OnCounts(mllib.forest_classifier(bins=max_bins), cells),
+            "boosted": OnCounts(mllib.boosted_classifier(bins=max_bins), cells),
         }
         grid = mesh(spark, [corners[:2], corners[2:]], MESH_STEPS)
         charted = predict_over_mesh(learners, examples, grid, metrics.accuracy("label", "prediction"))
