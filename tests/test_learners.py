@@ -4,6 +4,8 @@ import dataclasses
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabmill.learners import mllib
@@ -54,6 +56,21 @@ def test_every_linear_model_reaches_its_own_optimum(spark, loss, formula):
         assert objective(fit, weights) < min(objective(fit, weights + nudge) for nudge in [*nudges, *-nudges])
 
 
+@pytest.mark.parametrize(("spread", "rotated"), [(1.0, False), (0.0, False), (1e-5, True)])
+def test_only_a_nearly_constant_feature_is_rotated_and_the_optimum_is_reached(spark, table, spread, rotated):
+    features, names = FEATURES * [1, 1, spread / 1000], ["x1", "x2", "x3"]
+    cells = [(key, *features[key].tolist(), int(label)) for key, label in enumerate(LABELS)]
+    data = table(cells, "key long, x1 double, x2 double, x3 double, label int")
+    stages = [*mllib.logistic_input_stages(1.0, data, names), mllib.logistic_estimator(1.0, len(LABELS))]
+    scored = Pipeline(stages=stages).fit(data).transform(data)
+    lists = [vector_to_array(name).alias(name) for name in ("features", "probability")]
+    result = frame(scored.select("key", *lists), "key")
+    assert np.array_equal(np.stack(result["features"]), features) != rotated
+    with ExampleShards(examples(spark, features, LABELS, fold=FOLDS)) as shards:
+        margins = fit_linear(shards, [Fit(1.0)], [with_intercept], LOGISTIC, 2, tolerance=1e-18).outputs(features)
+    np.testing.assert_allclose(np.stack(result["probability"])[:, 1:], 1 / (1 + np.exp(-margins)), atol=1e-7)
+
+
 def test_both_logistic_learners_agree(spark):
     data = examples(spark, FEATURES[:, :2], LABELS)
     learners = TunedLogistic([0.5]), mllib.logistic(0.5)
